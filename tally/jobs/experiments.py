@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numeric import ratio
 from tally.functions.timefuncs import day_end, day_start
+from tally.jobs import _sql
 from tally.jobs._common import tables
 from tally.plans import experiments as plan
 from tally.session import output_dir
@@ -310,3 +311,145 @@ def bucket_ctr_tests(
     return plan.two_tests(plan.bucket_ctr(units, buckets, seed), "ctr", "exp_group", a, b).select(
         "test", F.col("n_a").cast("long"), F.col("n_b").cast("long"), "mean_a", "mean_b", "statistic", "p_value"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_UNITS = _sql.user_ctr_cte(START, END, GROUPS)
+_UNITS_AB = _sql.user_ctr_cte(START, END, (GROUP_A, GROUP_B))
+
+USER_CTR_SQL = f"WITH {_UNITS} SELECT exp_group, user_id, likes, views, ctr FROM units"
+
+GROUP_CTR_SQL = f"""WITH {_UNITS}
+SELECT exp_group, count(*) AS users, CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(views) AS BIGINT) AS views,
+       CASE WHEN sum(views) = 0 THEN NULL ELSE CAST(sum(likes) AS DOUBLE) / sum(views) END AS global_ctr,
+       avg(ctr) AS mean_user_ctr
+FROM units GROUP BY exp_group"""
+
+SMOOTHED_CTR_SQL = f"""WITH {_UNITS},
+prior AS (SELECT exp_group, CASE WHEN sum(views) = 0 THEN NULL ELSE CAST(sum(likes) AS DOUBLE) / sum(views) END AS p
+          FROM units GROUP BY exp_group)
+SELECT exp_group, user_id, likes, views, (likes + 5.0 * p) / (views + 5.0) AS smoothed_ctr
+FROM units JOIN prior USING (exp_group)"""
+
+LINEARIZED_LIKES_SQL = f"""WITH {_UNITS_AB},
+base AS (SELECT CASE WHEN sum(views) = 0 THEN NULL ELSE CAST(sum(likes) AS DOUBLE) / sum(views) END AS b
+         FROM units WHERE exp_group = {GROUP_A})
+SELECT exp_group, user_id, likes, views, likes - b * views AS linearized_likes FROM units, base"""
+
+_MOMENTS_AB = f"""mom AS (
+  SELECT count(ctr) FILTER (WHERE exp_group = {GROUP_A}) AS n_a, count(ctr) FILTER (WHERE exp_group = {GROUP_B}) AS n_b,
+         avg(ctr) FILTER (WHERE exp_group = {GROUP_A}) AS mean_a, avg(ctr) FILTER (WHERE exp_group = {GROUP_B}) AS mean_b,
+         var_samp(ctr) FILTER (WHERE exp_group = {GROUP_A}) AS var_a, var_samp(ctr) FILTER (WHERE exp_group = {GROUP_B}) AS var_b
+  FROM units)"""
+
+WELCH_TTEST_CTR_SQL = f"""WITH {_UNITS_AB}, {_MOMENTS_AB}, tt AS ({_sql.welch_select()})
+SELECT n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
+
+
+def _rank_stats_sql(values: str, a: str, b: str) -> str:
+    """CTEs cnt, run, st over a ``{values}`` CTE with columns (arm, v)."""
+    return f"""cnt AS (SELECT v, count(*) FILTER (WHERE arm = {a}) AS ca, count(*) FILTER (WHERE arm = {b}) AS cb
+             FROM {values} WHERE v IS NOT NULL AND arm IN ({a}, {b}) GROUP BY v),
+run AS (SELECT v, ca, cb, coalesce(sum(cb) OVER (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+        FROM cnt),
+st AS (SELECT CAST(coalesce(sum(ca), 0) AS BIGINT) AS n_a, CAST(coalesce(sum(cb), 0) AS BIGINT) AS n_b,
+              CAST(coalesce(sum(ca * below), 0) AS BIGINT) AS wins, CAST(coalesce(sum(ca * cb), 0) AS BIGINT) AS ties,
+              coalesce(sum(pow(ca + cb, 3) - (ca + cb)), 0) AS tie_term FROM run),
+mw AS (SELECT n_a, n_b, wins, ties, wins + ties / 2.0 AS u,
+              CAST(n_a AS DOUBLE) * n_b / 12.0 * (n_a + n_b + 1 - tie_term / ((n_a + n_b) * (n_a + n_b - 1.0))) AS var
+       FROM st),
+mwz AS (SELECT *, CASE WHEN n_a > 0 AND n_b > 0 AND n_a + n_b > 1 AND var > 0
+                       THEN (abs(u - CAST(n_a AS DOUBLE) * n_b / 2) - 0.5) / sqrt(var) END AS z FROM mw)"""
+
+
+_AB_VALUES = f"vals AS (SELECT exp_group AS arm, ctr AS v FROM units)"
+
+MANN_WHITNEY_CTR_SQL = f"""WITH {_UNITS_AB}, {_AB_VALUES}, {_rank_stats_sql('vals', str(GROUP_A), str(GROUP_B))}
+SELECT n_a, n_b, u, z, {_sql.normal_two_sided_p()} AS p_value FROM mwz"""
+
+PROB_SUPERIORITY_CTR_SQL = f"""WITH {_UNITS_AB}, {_AB_VALUES}, {_rank_stats_sql('vals', str(GROUP_A), str(GROUP_B))}
+SELECT wins, ties, n_a * n_b AS pairs,
+       CASE WHEN n_a * n_b = 0 THEN NULL ELSE CAST(wins AS DOUBLE) / (n_a * n_b) END AS p_a_greater,
+       CASE WHEN n_a * n_b = 0 THEN NULL ELSE CAST(ties AS DOUBLE) / (n_a * n_b) END AS tie_share
+FROM st"""
+
+CTR_HISTOGRAM_SQL = f"""WITH {_UNITS_AB},
+v AS (SELECT exp_group, ctr FROM units WHERE ctr IS NOT NULL),
+span AS (SELECT min(ctr) AS lo, max(ctr) AS hi, (max(ctr) - min(ctr)) / 20.0 AS width FROM v),
+binned AS (SELECT exp_group, CASE WHEN width = 0 THEN 1 ELSE least(CAST(floor((ctr - lo) / width) AS INTEGER) + 1, 20) END AS bin
+           FROM v, span),
+cells AS (SELECT g.exp_group, CAST(b.bin AS INTEGER) AS bin FROM (SELECT DISTINCT exp_group FROM v) g, range(1, 21) b(bin))
+SELECT c.exp_group, c.bin, lo + (c.bin - 1) * width AS lower, lo + c.bin * width AS upper,
+       CAST(count(binned.bin) AS BIGINT) AS users
+FROM cells c CROSS JOIN span LEFT JOIN binned ON binned.exp_group = c.exp_group AND binned.bin = c.bin
+GROUP BY c.exp_group, c.bin, lo, width"""
+
+EXPERIMENT_PAIRWISE_TESTS_SQL = f"""WITH {_sql.user_ctr_cte(START, END, ())},
+g AS (SELECT exp_group, count(ctr) AS n, avg(ctr) AS mean, var_samp(ctr) AS var FROM units GROUP BY exp_group),
+mom AS (SELECT a.exp_group AS group_a, b.exp_group AS group_b, a.n AS n_a, b.n AS n_b, a.mean AS mean_a, b.mean AS mean_b,
+               a.var AS var_a, b.var AS var_b FROM g a JOIN g b ON a.exp_group < b.exp_group),
+tt AS ({_sql.welch_select('group_a, group_b, ')})
+SELECT group_a, group_b, n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
+
+CTR_TESTS_BY_SEGMENT_SQL = f"""WITH {_sql.user_ctr_cte(START, END, (GROUP_A, GROUP_B), 'os, ', ' AND os IS NOT NULL')},
+mom AS (
+  SELECT os, count(ctr) FILTER (WHERE exp_group = {GROUP_A}) AS n_a, count(ctr) FILTER (WHERE exp_group = {GROUP_B}) AS n_b,
+         avg(ctr) FILTER (WHERE exp_group = {GROUP_A}) AS mean_a, avg(ctr) FILTER (WHERE exp_group = {GROUP_B}) AS mean_b,
+         var_samp(ctr) FILTER (WHERE exp_group = {GROUP_A}) AS var_a, var_samp(ctr) FILTER (WHERE exp_group = {GROUP_B}) AS var_b
+  FROM units GROUP BY os),
+tt AS ({_sql.welch_select('os, ')})
+SELECT os, n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
+
+LINEARIZED_TTEST_SQL = f"""WITH {_sql.user_ctr_cte(START, END, sorted({g for p in PAIRS for g in p}))},
+pairs AS (SELECT * FROM (VALUES {', '.join(f'({c}, {t})' for c, t in PAIRS)}) p(control, treatment)),
+base AS (SELECT control, treatment,
+                (SELECT CASE WHEN sum(views) = 0 THEN NULL ELSE CAST(sum(likes) AS DOUBLE) / sum(views) END
+                 FROM units WHERE exp_group = control) AS b FROM pairs),
+vals AS (
+  SELECT control, treatment, 'ctr' AS metric, exp_group = control AS is_a, ctr AS v
+  FROM base JOIN units ON exp_group IN (control, treatment)
+  UNION ALL
+  SELECT control, treatment, 'linearized_likes', exp_group = control, likes - b * views
+  FROM base JOIN units ON exp_group IN (control, treatment)),
+cells AS (SELECT control, treatment, metric FROM pairs, (VALUES ('ctr'), ('linearized_likes')) m(metric)),
+mom AS (
+  SELECT c.control, c.treatment, c.metric,
+         count(v) FILTER (WHERE is_a) AS n_a, count(v) FILTER (WHERE NOT is_a) AS n_b,
+         avg(v) FILTER (WHERE is_a) AS mean_a, avg(v) FILTER (WHERE NOT is_a) AS mean_b,
+         var_samp(v) FILTER (WHERE is_a) AS var_a, var_samp(v) FILTER (WHERE NOT is_a) AS var_b
+  FROM cells c LEFT JOIN vals USING (control, treatment, metric) GROUP BY c.control, c.treatment, c.metric),
+tt AS ({_sql.welch_select('control, treatment, metric, ')})
+SELECT control, treatment, metric, n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
+
+
+_SMOOTHED_VALUES = f"""prior AS (SELECT exp_group, CASE WHEN sum(views) = 0 THEN NULL ELSE CAST(sum(likes) AS DOUBLE) / sum(views) END AS p
+          FROM units GROUP BY exp_group),
+vals AS (SELECT exp_group AS arm, (likes + 5.0 * p) / (views + 5.0) AS v FROM units JOIN prior USING (exp_group))"""
+
+SMOOTHED_CTR_TESTS_SQL = f"""WITH {_UNITS_AB}, {_SMOOTHED_VALUES},
+mom AS (
+  SELECT count(v) FILTER (WHERE arm = {GROUP_A}) AS n_a, count(v) FILTER (WHERE arm = {GROUP_B}) AS n_b,
+         avg(v) FILTER (WHERE arm = {GROUP_A}) AS mean_a, avg(v) FILTER (WHERE arm = {GROUP_B}) AS mean_b,
+         var_samp(v) FILTER (WHERE arm = {GROUP_A}) AS var_a, var_samp(v) FILTER (WHERE arm = {GROUP_B}) AS var_b
+  FROM vals),
+tt AS ({_sql.welch_select()}),
+{_rank_stats_sql('vals', str(GROUP_A), str(GROUP_B))}
+SELECT 'welch' AS test, n_a, n_b, mean_a, mean_b, t AS statistic, {_sql.student_t_p()} AS p_value FROM tt
+UNION ALL
+SELECT 'mann_whitney', mwz.n_a, mwz.n_b, tt.mean_a, tt.mean_b, u, {_sql.normal_two_sided_p()} FROM mwz, tt"""
+
+REFERENCE_SQL = {
+    "user_ctr": USER_CTR_SQL,
+    "group_ctr": GROUP_CTR_SQL,
+    "smoothed_ctr": SMOOTHED_CTR_SQL,
+    "linearized_likes": LINEARIZED_LIKES_SQL,
+    "welch_ttest_ctr": WELCH_TTEST_CTR_SQL,
+    "mann_whitney_ctr": MANN_WHITNEY_CTR_SQL,
+    "prob_superiority_ctr": PROB_SUPERIORITY_CTR_SQL,
+    "ctr_histogram": CTR_HISTOGRAM_SQL,
+    "experiment_pairwise_tests": EXPERIMENT_PAIRWISE_TESTS_SQL,
+    "ctr_tests_by_segment": CTR_TESTS_BY_SEGMENT_SQL,
+    "linearized_ttest": LINEARIZED_TTEST_SQL,
+    "smoothed_ctr_tests": SMOOTHED_CTR_TESTS_SQL,
+}

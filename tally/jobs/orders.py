@@ -129,3 +129,145 @@ def ingest_delivery_orders(spark: SparkSession, tables_dir: str, out_dir: str |
     clean = spark.read.parquet(f"{root}/clean").withColumn("valid", F.lit(True))
     quarantine = spark.read.parquet(f"{root}/quarantine").withColumn("valid", F.lit(False))
     return clean.unionByName(quarantine)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ONE_PER_ID = "o AS (SELECT DISTINCT * FROM delivery_orders)"
+
+
+def _median_sql(end: str) -> str:
+    return f"""WITH {_ONE_PER_ID},
+d AS (SELECT (epoch_us({end}) - epoch_us(created_at)) / 1e6 AS s FROM o WHERE {end} IS NOT NULL AND created_at IS NOT NULL)
+SELECT count(*) AS orders_timed, median(s) AS median_seconds FROM d"""
+
+
+UNIQUE_CUSTOMERS_SQL = "SELECT count(DISTINCT user_id) AS customers FROM delivery_orders"
+AVERAGE_CHECK_SQL = f"""WITH {_ONE_PER_ID}
+SELECT count(*) AS orders, CAST(avg(item_total) AS DOUBLE) AS mean_item_total,
+       CAST(trunc(avg(item_total)) AS BIGINT) AS average_check FROM o"""
+ACTIVE_CUSTOMERS_SQL = """SELECT user_id, count(DISTINCT id) AS orders FROM delivery_orders
+GROUP BY user_id HAVING count(DISTINCT id) > 2"""
+ACTIVE_CUSTOMER_SHARE_SQL = """WITH c AS (SELECT user_id, count(DISTINCT id) AS n FROM delivery_orders WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT count(*) AS customers, CAST(count(*) FILTER (WHERE n > 2) AS BIGINT) AS active,
+       CASE WHEN count(*) = 0 THEN NULL ELSE CAST(100 * count(*) FILTER (WHERE n > 2) // count(*) AS BIGINT) END AS share_pct
+FROM c"""
+ORDER_STATE_COUNTS_SQL = """SELECT state, count(DISTINCT id) AS orders FROM delivery_orders WHERE state IS NOT NULL GROUP BY state"""
+DELIVERY_RATE_SQL = """SELECT count(DISTINCT id) FILTER (WHERE state = 'delivered') AS delivered, count(DISTINCT id) AS orders,
+       CASE WHEN count(DISTINCT id) = 0 THEN NULL
+            ELSE CAST(100 * count(DISTINCT id) FILTER (WHERE state = 'delivered') // count(DISTINCT id) AS BIGINT) END AS rate_pct
+FROM delivery_orders WHERE id IS NOT NULL"""
+MEDIAN_DELIVERY_TIME_SQL = _median_sql("shipped_at")
+MEDIAN_PROCESSING_TIME_SQL = _median_sql("starts_at")
+AVERAGE_DELIVERY_COST_SQL = f"""WITH {_ONE_PER_ID}
+SELECT count(*) AS priced_orders, CAST(avg(total_cost) AS DOUBLE) AS mean_cost,
+       CAST(trunc(avg(total_cost)) AS BIGINT) AS average_cost FROM o WHERE total_cost IS NOT NULL"""
+PAID_DELIVERY_SHARE_SQL = """SELECT count(DISTINCT id) FILTER (WHERE total_cost IS NOT NULL AND total_cost <> 0) AS paid,
+       count(DISTINCT id) AS orders,
+       CASE WHEN count(DISTINCT id) = 0 THEN NULL
+            ELSE CAST(100 * count(DISTINCT id) FILTER (WHERE total_cost IS NOT NULL AND total_cost <> 0) // count(DISTINCT id) AS BIGINT)
+       END AS share_pct
+FROM delivery_orders"""
+RETAILER_POPULARITY_SQL = """SELECT retailer_id, count(DISTINCT id) AS orders FROM delivery_orders
+WHERE retailer_id IS NOT NULL GROUP BY retailer_id"""
+CITY_RETAILER_POPULARITY_SQL = """SELECT city, retailer_id, count(DISTINCT id) AS orders FROM delivery_orders
+WHERE city IS NOT NULL AND retailer_id IS NOT NULL GROUP BY city, retailer_id"""
+CANCELLED_ITEMS_SQL = "SELECT item_id, count(*) AS cancellations FROM cancellations WHERE item_id IS NOT NULL GROUP BY item_id"
+REPLACED_ITEMS_SQL = "SELECT item_id, count(*) AS replacements FROM replacements WHERE item_id IS NOT NULL GROUP BY item_id"
+
+
+def _grid_sql(name: str, x: str, y: str) -> str:
+    return f"""SELECT '{name}' AS pair,
+       CASE WHEN x1 = x0 THEN 1 ELSE least(CAST(floor((x - x0) / ((x1 - x0) / 10.0)) AS INTEGER) + 1, 10) END AS x_bin,
+       CASE WHEN y1 = y0 THEN 1 ELSE least(CAST(floor((y - y0) / ((y1 - y0) / 10.0)) AS INTEGER) + 1, 10) END AS y_bin,
+       count(*) AS orders
+FROM (SELECT CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y FROM o WHERE {x} IS NOT NULL AND {y} IS NOT NULL) p,
+     (SELECT min(CAST({x} AS DOUBLE)) AS x0, max(CAST({x} AS DOUBLE)) AS x1, min(CAST({y} AS DOUBLE)) AS y0,
+             max(CAST({y} AS DOUBLE)) AS y1 FROM o WHERE {x} IS NOT NULL AND {y} IS NOT NULL) s
+GROUP BY ALL"""
+
+
+ORDER_BIVARIATE_GRID_SQL = f"""WITH {_ONE_PER_ID}
+{_grid_sql('value_quantity', 'item_total', 'total_quantity')}
+UNION ALL
+{_grid_sql('weight_fee', 'total_weight', 'total_cost')}"""
+
+
+def _corr_sql(x: str, y: str, name: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    xs, ys = f"CAST({x} AS DOUBLE)", f"CAST({y} AS DOUBLE)"
+    return (
+        f"(SELECT CASE WHEN count(*) >= 2 AND var_pop({xs}) > 0 AND var_pop({ys}) > 0 THEN corr({xs}, {ys}) END "
+        f"FROM o WHERE {both}) AS {name}"
+    )
+
+
+ORDER_CORRELATIONS_SQL = f"""WITH {_ONE_PER_ID}
+SELECT {_corr_sql('item_total', 'total_quantity', 'corr_value_quantity')},
+       {_corr_sql('total_weight', 'total_cost', 'corr_weight_fee')}"""
+PLATFORM_KPIS_SQL = """SELECT platform, count(DISTINCT user_id) AS customers, count(DISTINCT id) AS orders,
+       count(DISTINCT id) FILTER (WHERE state = 'abandoned') AS abandoned,
+       CAST(count(DISTINCT id) FILTER (WHERE state = 'abandoned') AS DOUBLE) / count(DISTINCT id) AS abandon_rate
+FROM delivery_orders WHERE platform IS NOT NULL GROUP BY platform"""
+PURCHASE_FREQUENCY_SQL = """SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month,
+       count(DISTINCT id) AS orders, count(DISTINCT user_id) AS buyers,
+       CAST(count(DISTINCT id) AS DOUBLE) / count(DISTINCT user_id) AS orders_per_buyer
+FROM delivery_orders WHERE state = 'delivered' GROUP BY 1"""
+SATISFACTION_SCORE_SQL = f"""WITH {_ONE_PER_ID}
+SELECT count(*) AS rated_orders, avg(rating) AS mean_rating FROM o WHERE rating IS NOT NULL"""
+POPULAR_ITEMS_SQL = """SELECT CAST(row_number() OVER (ORDER BY orders DESC, item_id) AS INTEGER) AS rank, item_id, orders
+FROM (SELECT item_id, count(DISTINCT order_id) AS orders FROM order_items GROUP BY item_id)
+ORDER BY orders DESC, item_id LIMIT 20"""
+MONTHLY_ORDER_KPIS_SQL = f"""WITH {_ONE_PER_ID}
+SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month, count(*) AS orders,
+       count(*) FILTER (WHERE state = 'delivered') AS delivered,
+       CAST(count(*) FILTER (WHERE state = 'delivered') AS DOUBLE) / count(*) AS delivery_rate,
+       count(DISTINCT user_id) AS customers, CAST(avg(item_total) AS DOUBLE) AS mean_item_total
+FROM o GROUP BY 1"""
+DELIVERY_KPI_SUMMARY_SQL = f"""WITH {_ONE_PER_ID},
+c AS (SELECT user_id, count(DISTINCT id) AS n FROM delivery_orders WHERE user_id IS NOT NULL GROUP BY user_id),
+m AS (SELECT count(*) AS orders, avg(item_total) AS chk, count(*) FILTER (WHERE state = 'delivered') AS delivered,
+             avg(total_cost) AS cost, count(*) FILTER (WHERE total_cost IS NOT NULL AND total_cost <> 0) AS paid,
+             median((epoch_us(shipped_at) - epoch_us(created_at)) / 1e6) FILTER (WHERE shipped_at IS NOT NULL) AS md,
+             median((epoch_us(starts_at) - epoch_us(created_at)) / 1e6) FILTER (WHERE starts_at IS NOT NULL) AS mp
+      FROM o),
+a AS (SELECT count(*) AS customers, count(*) FILTER (WHERE n > 2) AS active FROM c)
+SELECT customers, CAST(trunc(chk) AS BIGINT) AS average_check,
+       CASE WHEN customers = 0 THEN NULL ELSE CAST(100 * active // customers AS BIGINT) END AS active_share_pct,
+       CASE WHEN orders = 0 THEN NULL ELSE CAST(100 * delivered // orders AS BIGINT) END AS delivery_rate_pct,
+       md AS median_delivery_seconds, mp AS median_processing_seconds,
+       CAST(trunc(cost) AS BIGINT) AS average_cost,
+       CASE WHEN orders = 0 THEN NULL ELSE CAST(100 * paid // orders AS BIGINT) END AS paid_share_pct
+FROM m, a"""
+INGEST_DELIVERY_ORDERS_SQL = f"""WITH {_ONE_PER_ID}
+SELECT id, user_id, item_total, state, timezone('UTC', created_at) AS created_at, timezone('UTC', starts_at) AS starts_at,
+       timezone('UTC', shipped_at) AS shipped_at, total_cost, retailer_id, city, total_quantity, total_weight, platform, rating,
+       NOT coalesce((starts_at IS NOT NULL AND starts_at < created_at) OR (shipped_at IS NOT NULL AND shipped_at < created_at), false)
+         AS valid
+FROM o"""
+
+REFERENCE_SQL = {
+    "unique_customers": UNIQUE_CUSTOMERS_SQL,
+    "average_check": AVERAGE_CHECK_SQL,
+    "active_customers": ACTIVE_CUSTOMERS_SQL,
+    "active_customer_share": ACTIVE_CUSTOMER_SHARE_SQL,
+    "order_state_counts": ORDER_STATE_COUNTS_SQL,
+    "delivery_rate": DELIVERY_RATE_SQL,
+    "median_delivery_time": MEDIAN_DELIVERY_TIME_SQL,
+    "median_processing_time": MEDIAN_PROCESSING_TIME_SQL,
+    "average_delivery_cost": AVERAGE_DELIVERY_COST_SQL,
+    "paid_delivery_share": PAID_DELIVERY_SHARE_SQL,
+    "retailer_popularity": RETAILER_POPULARITY_SQL,
+    "city_retailer_popularity": CITY_RETAILER_POPULARITY_SQL,
+    "cancelled_items": CANCELLED_ITEMS_SQL,
+    "replaced_items": REPLACED_ITEMS_SQL,
+    "order_bivariate_grid": ORDER_BIVARIATE_GRID_SQL,
+    "order_correlations": ORDER_CORRELATIONS_SQL,
+    "platform_kpis": PLATFORM_KPIS_SQL,
+    "purchase_frequency": PURCHASE_FREQUENCY_SQL,
+    "satisfaction_score": SATISFACTION_SCORE_SQL,
+    "popular_items": POPULAR_ITEMS_SQL,
+    "monthly_order_kpis": MONTHLY_ORDER_KPIS_SQL,
+    "delivery_kpi_summary": DELIVERY_KPI_SUMMARY_SQL,
+    "ingest_delivery_orders": INGEST_DELIVERY_ORDERS_SQL,
+}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.numeric import ratio, truncate_to_long, truncated_percent
+from tally.functions.numeric import ratio, truncated_percent
 from tally.operators.ranking import exact_median
 from tally.operators.relational import equal_width_bin, one_per_key, top_k, value_counts
 
@@ -19,6 +19,19 @@ DELIVERED = "delivered"
 ABANDONED = "abandoned"
 
 
+def exact_mean(col: str) -> F.Column:
+    """Mean of a decimal column as a double: the exact decimal sum divided once by the count."""
+    return ratio(F.sum(col), F.count(col))
+
+
+def truncated_mean(col: str) -> F.Column:
+    """Mean of a money column truncated toward zero, exactly, from the sum in cents."""
+    cents = F.sum(F.col(col) * 100).cast("decimal(38,0)")
+    n = F.count(col).cast("decimal(38,0)")
+    whole = F.when(n > 0, F.floor(F.abs(cents) / (n * 100)))
+    return (F.signum(cents) * whole).cast("long")
+
+
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order id."""
     return one_per_key(orders, "id")
@@ -30,11 +43,10 @@ def unique_customers(orders: DataFrame) -> DataFrame:
 
 def average_check(orders: DataFrame) -> DataFrame:
     """Mean basket value over distinct orders (all states, zeros included) and its truncation."""
-    mean = F.avg("item_total")
     return distinct_orders(orders).agg(
         F.count(F.lit(1)).alias("orders"),
-        mean.cast("double").alias("mean_item_total"),
-        truncate_to_long(mean).alias("average_check"),
+        exact_mean("item_total").alias("mean_item_total"),
+        truncated_mean("item_total").alias("average_check"),
     )
 
 
@@ -113,11 +125,10 @@ def approx_median_delivery_time(orders: DataFrame, accuracy: int = 10000) -> Dat
 def average_delivery_cost(orders: DataFrame) -> DataFrame:
     """Mean non-null fee, free deliveries included, and its truncation."""
     priced = distinct_orders(orders.select("id", "total_cost")).where(F.col("total_cost").isNotNull())
-    mean = F.avg("total_cost")
     return priced.agg(
         F.count(F.lit(1)).alias("priced_orders"),
-        mean.cast("double").alias("mean_cost"),
-        truncate_to_long(mean).alias("average_cost"),
+        exact_mean("total_cost").alias("mean_cost"),
+        truncated_mean("total_cost").alias("average_cost"),
     )
 
 
@@ -246,7 +257,7 @@ def monthly_order_kpis(orders: DataFrame, delivered_state: str = DELIVERED) -> D
             F.count(F.lit(1)).alias("orders"),
             F.count_if(F.col("state") == delivered_state).alias("delivered"),
             F.count_distinct("user_id").alias("customers"),
-            F.avg("item_total").cast("double").alias("mean_item_total"),
+            exact_mean("item_total").alias("mean_item_total"),
         )
         .withColumn("delivery_rate", ratio("delivered", "orders"))
         .select("month", "orders", "delivered", "delivery_rate", "customers", "mean_item_total")
@@ -271,9 +282,9 @@ def kpi_summary(orders: DataFrame, delivered_state: str = DELIVERED, more_than:
     base = distinct_orders(orders)
     main = base.agg(
         F.count(F.lit(1)).alias("_orders"),
-        F.avg("item_total").alias("_mean_check"),
+        truncated_mean("item_total").alias("average_check"),
         F.count_if(F.col("state") == delivered_state).alias("_delivered"),
-        F.avg("total_cost").alias("_mean_cost"),
+        truncated_mean("total_cost").alias("average_cost"),
         F.count_if(F.col("total_cost").isNotNull() & (F.col("total_cost") != 0)).alias("_paid"),
     )
     per_customer = orders_per_customer(orders).agg(
@@ -288,12 +299,12 @@ def kpi_summary(orders: DataFrame, delivered_state: str = DELIVERED, more_than:
         .crossJoin(processing)
         .select(
             F.col("customers").cast("long"),
-            truncate_to_long("_mean_check").alias("average_check"),
+            "average_check",
             truncated_percent("_active", "customers").alias("active_share_pct"),
             truncated_percent("_delivered", "_orders").alias("delivery_rate_pct"),
             "median_delivery_seconds",
             "median_processing_seconds",
-            truncate_to_long("_mean_cost").alias("average_cost"),
+            "average_cost",
             truncated_percent("_paid", "_orders").alias("paid_share_pct"),
         )
     )
