@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.timefuncs import date_lit
+from tally.jobs import _sql
 from tally.jobs._common import tables
 from tally.plans import etl as plan
 from tally.session import output_dir
@@ -70,3 +71,64 @@ def daily_slices_load(
     return stored.where(F.col("day").between(date_lit(start), date_lit(end))).select(
         "day", "slice", "metric_values", *plan.COUNTERS
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_T = _sql.utc("time")
+_COUNTERS = ", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in plan.COUNTERS)
+_AGE = (
+    "CASE WHEN age > 0 AND age <= 18 THEN 'до 18' WHEN age > 18 AND age <= 32 THEN '18-32' "
+    "WHEN age > 32 AND age <= 40 THEN '32-45' WHEN age > 40 AND age <= 150 THEN '45+' END"
+)
+_GENDER = "CASE WHEN gender = 0 THEN 'М' WHEN gender = 1 THEN 'Ж' ELSE CAST(gender AS VARCHAR) END"
+
+
+def _profile_sql(start: str, end: str) -> str:
+    return f"""fd AS (
+  SELECT CAST({_T} AS DATE) AS day, user_id, age, gender, os,
+         count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE action = 'view') AS views
+  FROM feed_actions WHERE {_T} >= TIMESTAMP '{start}' AND {_T} < TIMESTAMP '{_sql.next_day(end)}' GROUP BY ALL),
+m AS (SELECT CAST({_T} AS DATE) AS day, * FROM message_actions
+      WHERE {_T} >= TIMESTAMP '{start}' AND {_T} < TIMESTAMP '{_sql.next_day(end)}'),
+sent AS (SELECT day, user_id, count(receiver_id) AS messages_sent, count(DISTINCT receiver_id) AS users_sent
+         FROM m GROUP BY day, user_id),
+recv AS (SELECT day, receiver_id AS user_id, count(*) AS messages_received, count(DISTINCT user_id) AS users_received
+         FROM m WHERE receiver_id IS NOT NULL GROUP BY day, receiver_id),
+md AS (SELECT * FROM sent JOIN recv USING (day, user_id)),
+profile AS (SELECT fd.day, fd.user_id, age, gender, os, likes, views, messages_received, messages_sent, users_received, users_sent
+            FROM fd LEFT JOIN md ON fd.day = md.day AND fd.user_id = md.user_id)"""
+
+
+def _slices_sql(start: str, end: str) -> str:
+    return f"""WITH {_profile_sql(start, end)},
+age_rows AS (SELECT day, {_AGE} AS metric_values, {_COUNTERS} FROM profile WHERE {_AGE} IS NOT NULL GROUP BY ALL),
+age_cells AS (SELECT DISTINCT day, label AS metric_values FROM profile,
+              (VALUES ('до 18'), ('18-32'), ('32-45'), ('45+')) l(label))
+SELECT day, 'gender' AS slice, {_GENDER} AS metric_values, {_COUNTERS} FROM profile WHERE gender IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT c.day, 'age', c.metric_values, {', '.join(f'coalesce({c}, 0)' for c in plan.COUNTERS)}
+FROM age_cells c LEFT JOIN age_rows r ON c.day = r.day AND c.metric_values = r.metric_values
+UNION ALL
+SELECT day, 'os', os, {_COUNTERS} FROM profile WHERE os IS NOT NULL GROUP BY ALL"""
+
+
+USER_FEED_DAILY_SQL = f"WITH {_profile_sql(DAY, DAY)} SELECT * FROM fd"
+USER_MESSAGING_DAILY_SQL = f"""WITH {_profile_sql(DAY, DAY)}
+SELECT day, user_id, messages_sent, users_sent, messages_received, users_received FROM md"""
+USER_DAILY_PROFILE_SQL = f"WITH {_profile_sql(DAY, DAY)} SELECT * FROM profile"
+SLICE_BY_AGE_SQL = f"""SELECT day, metric_values, {', '.join(plan.COUNTERS)} FROM ({_slices_sql(DAY, DAY)}) WHERE slice = 'age'"""
+SLICE_BY_GENDER_SQL = f"""SELECT day, metric_values, {', '.join(plan.COUNTERS)} FROM ({_slices_sql(DAY, DAY)})
+WHERE slice = 'gender'"""
+SLICE_BY_OS_SQL = f"""SELECT day, metric_values, {', '.join(plan.COUNTERS)} FROM ({_slices_sql(DAY, DAY)}) WHERE slice = 'os'"""
+DAILY_SLICES_LOAD_SQL = _slices_sql(LOAD_START, LOAD_END)
+
+REFERENCE_SQL = {
+    "user_feed_daily": USER_FEED_DAILY_SQL,
+    "user_messaging_daily": USER_MESSAGING_DAILY_SQL,
+    "user_daily_profile": USER_DAILY_PROFILE_SQL,
+    "slice_by_age": SLICE_BY_AGE_SQL,
+    "slice_by_gender": SLICE_BY_GENDER_SQL,
+    "slice_by_os": SLICE_BY_OS_SQL,
+    "daily_slices_load": DAILY_SLICES_LOAD_SQL,
+}
