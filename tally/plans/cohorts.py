@@ -193,12 +193,16 @@ def cohort_cumulative_revenue(events: DataFrame, payments: DataFrame) -> DataFra
     most (span in days) rows.
     """
     reg = registrations(events)
+    # One row per payer and day before the join, so a very active payer is one row, not a hot key.
+    daily = payments.groupBy("player_id", epoch_seconds_date("event_timestamp").alias("_pay_day")).agg(
+        F.sum("inapp_size").alias("_amount")
+    )
     paid = (
-        payments.join(reg, on="player_id", how="inner")
-        .withColumn("day_offset", F.datediff(epoch_seconds_date("event_timestamp"), F.col("cohort_day")))
+        daily.join(reg, on="player_id", how="inner")
+        .withColumn("day_offset", F.datediff(F.col("_pay_day"), F.col("cohort_day")))
         .where(F.col("day_offset") >= 0)
         .groupBy("cohort_day", "day_offset")
-        .agg(F.sum("inapp_size").alias("_revenue"))
+        .agg(F.sum("_amount").alias("_revenue"))
     )
     offsets = paid.groupBy("cohort_day").agg(F.max("day_offset").alias("_last")).select(
         "cohort_day", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("day_offset")
@@ -220,32 +224,37 @@ def payer_overlap_probability(events: DataFrame, payments: DataFrame) -> DataFra
 
     N installing players of whom K paid; a cohort of n players holds k payers.
     p_exact = C(K,k) C(N-K,n-k) / C(N,n) via log-gamma; p_at_least sums the
-    terms for k..min(n, K), one generated row per term.
+    terms for k..min(n, K), each from the previous one by the ratio of
+    consecutive terms, inside the cohort's row (no row is generated per term).
     """
     reg = registrations(events)
     payers = payments.select("player_id").distinct().withColumn("_paid", F.lit(1))
     players = reg.join(payers, on="player_id", how="left")
-    totals = players.agg(
-        F.count(F.lit(1)).alias("_N"), F.count_if(F.col("_paid").isNotNull()).alias("_K")
-    )
+    totals = players.agg(F.count(F.lit(1)).alias("_N"), F.count_if(F.col("_paid").isNotNull()).alias("_K"))
     seg = players.groupBy(F.col("cohort_day").alias("segment")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("_paid").isNotNull()).alias("k")
     )
     seg = seg.crossJoin(F.broadcast(totals))
-    N, K, n = F.col("_N").cast("double"), F.col("_K").cast("double"), F.col("n").cast("double")
-
-    def log_term(j):
-        return log_choose(K, j) + log_choose(N - K, n - j) - log_choose(N, n)
-
-    terms = seg.select(
-        "segment", "_N", "_K", "n", "k", F.explode(F.sequence(F.col("k"), F.least(F.col("n"), F.col("_K")))).alias("_j")
-    ).withColumn("_p", F.exp(log_term(F.col("_j").cast("double"))))
-    at_least = terms.groupBy("segment").agg(F.sum("_p").alias("p_at_least"))
-    exact = seg.withColumn("p_exact", F.exp(log_term(F.col("k").cast("double"))))
-    return exact.join(at_least, on="segment", how="left").select(
+    N, K, n, k = (F.col(c).cast("double") for c in ("_N", "_K", "n", "k"))
+    top = F.least(F.col("n"), F.col("_K"))
+
+    def step(acc, j):
+        # P(j + 1) = P(j) * (K - j)(n - j) / ((j + 1)(N - K - n + j + 1))
+        j = j.cast("double")
+        term = acc["term"] * (K - j) * (n - j) / ((j + 1.0) * (N - K - n + j + 1.0))
+        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
+
+    tail = F.aggregate(
+        F.sequence(F.col("k"), top - 1),
+        F.struct(F.col("p_exact").alias("term"), F.col("p_exact").alias("total")),
+        step,
+        lambda acc: acc["total"],
+    )
+    exact = seg.withColumn("p_exact", F.exp(log_choose(K, k) + log_choose(N - K, n - k) - log_choose(N, n)))
+    return exact.select(
         "segment",
         F.col("n").cast("long"),
         F.col("k").cast("long"),
         "p_exact",
-        F.least(F.coalesce(F.col("p_at_least"), F.lit(0.0)), F.lit(1.0)).alias("p_at_least"),
+        F.least(F.when(F.col("k") < top, tail).otherwise(F.col("p_exact")), F.lit(1.0)).alias("p_at_least"),
     )
