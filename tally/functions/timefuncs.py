@@ -67,3 +67,20 @@ def date_lit(day: str | dt.date) -> Column:
 def date_grid(start: str | dt.date, end: str | dt.date, name: str = "day") -> Column:
     """Exploded inclusive sequence of dates; use in a select on a one-row DataFrame."""
     return F.explode(F.sequence(date_lit(start), date_lit(end))).alias(name)
+
+
+def parse_timestamp(text: Column | str, pattern: str | None = None, strict: bool = True) -> Column:
+    """Parse timestamp text (ISO by default, else ``pattern``).
+
+    ``strict`` raises on malformed text under ANSI mode, as an export loader
+    should; ``strict=False`` turns malformed text into null instead.
+    """
+    col = _col(text)
+    if strict:
+        return F.to_timestamp(col, pattern) if pattern else F.to_timestamp(col)
+    return F.try_to_timestamp(col, F.lit(pattern)) if pattern else F.try_to_timestamp(col)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """end - start in seconds, with microsecond fractions."""
+    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))).cast("double") / 1e6

@@ -73,6 +73,36 @@ def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(width == 0, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
 
 
+def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Counts of non-null ``value`` in ``bins`` equal-width bins with edges shared by all ``by`` groups.
+
+    One row per group with values and per bin 1..bins, empty bins included:
+    by..., bin, lower, upper, count. The span is a one-row aggregate joined by
+    broadcast; the cell grid has (groups x bins) rows.
+    """
+    by = list(by)
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    span = vals.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    counts = (
+        vals.crossJoin(F.broadcast(span))
+        .withColumn("bin", equal_width_bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins))
+        .groupBy(*by, "bin")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    bin_grid = grid(df, "bin", list(range(1, bins + 1)))
+    # the groups that have values; without groups, one row when there is any value
+    groups = vals.select(*by).distinct() if by else vals.select(F.lit(1).alias("_any")).limit(1)
+    cells = groups.crossJoin(F.broadcast(bin_grid)).crossJoin(F.broadcast(span)).drop("_any")
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    return cells.join(counts, on=[*by, "bin"], how="left").select(
+        *by,
+        F.col("bin").cast("int").alias("bin"),
+        (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("_lo") + F.col("bin") * width).alias("upper"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"),
+    )
+
+
 def grid(spark_df: DataFrame, name: str, values: Sequence[object]) -> DataFrame:
     """A one-column DataFrame of fixed values, sharing the session of ``spark_df``."""
     spark = spark_df.sparkSession

@@ -18,7 +18,7 @@ from tally.functions.numeric import ratio
 from tally.functions.stats import normal_two_sided_p, welch_columns, welch_p
 from tally.functions.timefuncs import day_end, day_start
 from tally.operators.ranking import dense_index, running_total_before
-from tally.operators.relational import equal_width_bin, grid
+from tally.operators.relational import histogram
 
 LIKE, VIEW = "like", "view"
 
@@ -274,23 +274,8 @@ def ctr_histogram(units: DataFrame, bins: int = 20) -> DataFrame:
 
     One row per group with values and per bin 1..bins, empty bins included.
     """
-    vals = units.where(F.col("ctr").isNotNull()).select("exp_group", F.col("ctr").cast("double").alias("v"))
-    span = vals.agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-    binned = vals.crossJoin(F.broadcast(span)).withColumn(
-        "bin", equal_width_bin(F.col("v"), F.col("_lo"), F.col("_hi"), bins)
-    )
-    counts = binned.groupBy("exp_group", "bin").agg(F.count(F.lit(1)).alias("_n"))
-    groups = vals.select("exp_group").distinct()
-    cells = groups.crossJoin(F.broadcast(grid(units, "bin", list(range(1, bins + 1))))).crossJoin(
-        F.broadcast(span)
-    )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    return cells.join(counts, on=["exp_group", "bin"], how="left").select(
-        F.col("exp_group").cast("int").alias("exp_group"),
-        F.col("bin").cast("int").alias("bin"),
-        (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
-        (F.col("_lo") + F.col("bin") * width).alias("upper"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("users"),
+    return histogram(units, "ctr", bins, by=["exp_group"]).select(
+        F.col("exp_group").cast("int").alias("exp_group"), "bin", "lower", "upper", F.col("count").alias("users")
     )
 
 
@@ -346,9 +331,10 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 3000, seed: int = 0) -
     Columns: replicate, exp_group, ctr.
     """
     spark = units.sparkSession
-    users = units.select("exp_group", "user_id", "likes", "views").repartition(
-        spark.sparkContext.defaultParallelism, "user_id"
-    )
+    # Spread users over the shuffle partitions first: a small or coalesced input
+    # would otherwise expand on very few tasks.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    users = units.select("exp_group", "user_id", "likes", "views").repartition(partitions, "user_id")
     weight = poisson_weight(unit_uniform(seed, F.col("exp_group"), F.col("user_id"), F.col("replicate")))
     expanded = users.select(
         "exp_group",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.numeric import ratio, truncated_percent
+from tally.functions.timefuncs import seconds_between
 from tally.operators.ranking import exact_median
 from tally.operators.relational import equal_width_bin, one_per_key, top_k, value_counts
 
@@ -86,11 +87,6 @@ def delivery_rate(orders: DataFrame, delivered_state: str = DELIVERED) -> DataFr
     )
 
 
-def seconds_between(start: str, end: str) -> F.Column:
-    """end - start in seconds, with microsecond fractions."""
-    return (F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))).cast("double") / 1e6
-
-
 def _durations(orders: DataFrame, start: str, end: str) -> DataFrame:
     return (
         distinct_orders(orders.select("id", start, end))

@@ -27,7 +27,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (spark.conf.get("spark.master", "") or "").startswith("local")
+
+
+def _rdd_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the conf.
+        return None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,14 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be configured (a folder every executor can reach).
     In local mode, when it is unset, a fresh folder is made and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _rdd_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tally-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    try:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the conf.
+        pass
     return root
 
 

@@ -24,8 +24,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV export with a header row, with a declared schema when one is given."""
-    reader = spark.read.option("header", True)
+    """Read a CSV export with a header row, with a declared schema when one is given.
+
+    Text is read as stored: leading and trailing spaces are kept.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
