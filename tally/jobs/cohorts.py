@@ -71,6 +71,15 @@ def payer_overlap_probability(spark: SparkSession, tables_dir: str) -> DataFrame
     return plan.payer_overlap_probability(events, payments)
 
 
+def retention_curve(spark: SparkSession, tables_dir: str, start=START, end=END, max_day: int = 30) -> DataFrame:
+    return plan.retention_curve(_events(spark, tables_dir), start, end, max_day)
+
+
+def cohort_revenue_per_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events, payments = tables(spark, tables_dir, "player_events", "payments")
+    return plan.cohort_revenue_per_player(events, payments)
+
+
 def ingest_player_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load game events once each, with their UTC date, into a date-partitioned table.
 
@@ -173,7 +182,25 @@ FROM seg, tot"""
 INGEST_PLAYER_EVENTS_SQL = f"""SELECT DISTINCT player_id, event_timestamp, event_name, {_DAY} AS event_date
 FROM player_events"""
 
+RETENTION_CURVE_SQL = f"""WITH {_PD},
+inst AS (SELECT DISTINCT player_id, day AS install_day FROM pd
+         WHERE event_name = 'install' AND day BETWEEN DATE '{START}' AND DATE '{END}'),
+logins AS (SELECT DISTINCT player_id, day AS login_day FROM pd WHERE event_name = 'login'),
+sizes AS (SELECT install_day, count(*) AS installs FROM inst GROUP BY 1),
+ret AS (SELECT install_day, CAST(date_diff('day', install_day, login_day) AS INTEGER) AS day_n, count(*) AS returned
+        FROM inst JOIN logins USING (player_id)
+        WHERE date_diff('day', install_day, login_day) BETWEEN 1 AND 30 GROUP BY 1, 2)
+SELECT s.install_day, CAST(n AS INTEGER) AS day_n, s.installs, CAST(coalesce(returned, 0) AS BIGINT) AS returned,
+       CAST(coalesce(returned, 0) AS DOUBLE) / s.installs AS retention
+FROM sizes s CROSS JOIN range(1, 31) r(n) LEFT JOIN ret ON ret.install_day = s.install_day AND ret.day_n = n"""
+COHORT_REVENUE_PER_PLAYER_SQL = f"""WITH curve AS ({COHORT_CUMULATIVE_REVENUE_SQL}), {_REG},
+sizes AS (SELECT cohort_day, count(*) AS players FROM reg GROUP BY 1)
+SELECT cohort_day, day_offset, players, cumulative_revenue, CAST(cumulative_revenue AS DOUBLE) / players AS revenue_per_player
+FROM curve JOIN sizes USING (cohort_day)"""
+
 REFERENCE_SQL = {
+    "retention_curve": RETENTION_CURVE_SQL,
+    "cohort_revenue_per_player": COHORT_REVENUE_PER_PLAYER_SQL,
     "cohort_installs": COHORT_INSTALLS_SQL,
     "returning_players": RETURNING_PLAYERS_SQL,
     "retention": RETENTION_SQL,

@@ -258,3 +258,52 @@ def payer_overlap_probability(events: DataFrame, payments: DataFrame) -> DataFra
         "p_exact",
         F.least(F.when(F.col("k") < top, tail).otherwise(F.col("p_exact")), F.lit(1.0)).alias("p_at_least"),
     )
+
+
+def retention_curve(events: DataFrame, start, end, max_day: int = 30) -> DataFrame:
+    """Distinct day-N retention for N = 1..max_day of each install day in [start, end].
+
+    Installing players of a day are matched to their login days 1..max_day
+    later: one join on the player over (player, day) rows, so each install day
+    pairs with at most ``max_day`` login days. Rows: install_day, day_n,
+    installs, returned, retention; every N is present for every install day
+    with installs.
+    """
+    start, end = as_date(start), as_date(end)
+    days = player_days(events, start, end + dt.timedelta(days=max_day))
+    installs = days.where(F.col("install_rows") > 0).select("player_id", F.col("day").alias("install_day"))
+    installs = installs.where(F.col("install_day").between(F.lit(start), F.lit(end)))
+    logins = days.where(F.col("login_rows") > 0).select("player_id", F.col("day").alias("login_day"))
+    returns = (
+        installs.join(logins, on="player_id", how="inner")
+        .withColumn("day_n", F.datediff("login_day", "install_day"))
+        .where(F.col("day_n").between(1, max_day))
+        .groupBy("install_day", "day_n")
+        .agg(F.count(F.lit(1)).alias("returned"))
+    )
+    sizes = installs.groupBy("install_day").agg(F.count(F.lit(1)).alias("installs"))
+    cells = sizes.select("install_day", "installs", F.explode(F.sequence(F.lit(1), F.lit(max_day))).alias("day_n"))
+    return cells.join(returns, on=["install_day", "day_n"], how="left").select(
+        "install_day",
+        F.col("day_n").cast("int"),
+        F.col("installs").cast("long"),
+        F.coalesce(F.col("returned"), F.lit(0)).cast("long").alias("returned"),
+        ratio(F.coalesce(F.col("returned"), F.lit(0)), "installs").alias("retention"),
+    )
+
+
+def cohort_revenue_per_player(events: DataFrame, payments: DataFrame) -> DataFrame:
+    """Cumulative revenue per registered player by days since registration (the ARPU curve).
+
+    Rows as in ``cohort_cumulative_revenue``, with the cohort's number of
+    registered players and revenue_per_player = cumulative_revenue / players.
+    """
+    curve = cohort_cumulative_revenue(events, payments)
+    players = registrations(events).groupBy("cohort_day").agg(F.count(F.lit(1)).alias("players"))
+    return curve.join(players, on="cohort_day", how="inner").select(
+        "cohort_day",
+        "day_offset",
+        F.col("players").cast("long"),
+        "cumulative_revenue",
+        ratio("cumulative_revenue", "players").alias("revenue_per_player"),
+    )
