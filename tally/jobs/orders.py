@@ -107,11 +107,20 @@ def monthly_order_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.monthly_order_kpis(_orders(spark, tables_dir))
 
 
+KPI_COLUMNS = ["id", "user_id", "item_total", "state", "created_at", "starts_at", "shipped_at", "total_cost"]
+
+
 def delivery_kpi_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Headline KPI row of the order export, written to a table and read back."""
-    row = plan.kpi_summary(_orders(spark, tables_dir))
-    path = write_table(row, output_dir(spark, "delivery_kpis", out_dir))
-    return spark.read.parquet(path)
+    """Headline KPI row of the order export, written to a table and read back.
+
+    The export is deduplicated once into a staged table of the KPI columns;
+    the several passes of the KPIs (aggregates, two exact medians) then scan
+    that compact table instead of deduplicating the raw export again.
+    """
+    root = output_dir(spark, "delivery_kpis", out_dir)
+    staged = write_table(plan.distinct_orders(_orders(spark, tables_dir).select(*KPI_COLUMNS)), f"{root}/orders")
+    row = plan.kpi_summary(spark.read.parquet(staged), unique_ids=True)
+    return spark.read.parquet(write_table(row, f"{root}/kpis"))
 
 
 def ingest_delivery_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -86,13 +86,18 @@ def _sums() -> list:
     return [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNTERS]
 
 
-def _age_grid(profile: DataFrame, age_rows: DataFrame) -> DataFrame:
-    """All four age bands for every day that has profile rows, zeros where a band is empty."""
-    spark = profile.sparkSession
+def _age_grid(age_rows: DataFrame) -> DataFrame:
+    """All four age bands for every day of ``age_rows``, zeros where a band is empty.
+
+    ``age_rows`` holds the sums per (day, band) including the rows whose age
+    falls in no band (band null), so its days are exactly the days with
+    profile rows, without a second pass over the profile.
+    """
+    spark = age_rows.sparkSession
     labels = spark.createDataFrame([(label,) for label in AGE_LABELS], ["metric_values"])
-    days = profile.select("day").distinct()
-    cells = days.crossJoin(F.broadcast(labels))
-    return cells.join(age_rows, on=["day", "metric_values"], how="left").select(
+    cells = age_rows.select("day").distinct().crossJoin(F.broadcast(labels))
+    banded = age_rows.where(F.col("metric_values").isNotNull())
+    return cells.join(banded, on=["day", "metric_values"], how="left").select(
         "day", "metric_values", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTERS]
     )
 
@@ -100,13 +105,8 @@ def _age_grid(profile: DataFrame, age_rows: DataFrame) -> DataFrame:
 def slice_by_age(profile: DataFrame) -> DataFrame:
     """Six counters summed per day and age band; all bands present, ages outside (0, 150] dropped."""
     band = bin_right_closed(F.col("age"), AGE_EDGES, AGE_LABELS)
-    rows = (
-        profile.withColumn("metric_values", band)
-        .where(F.col("metric_values").isNotNull())
-        .groupBy("day", "metric_values")
-        .agg(*_sums())
-    )
-    return _age_grid(profile, rows)
+    rows = profile.groupBy("day", band.alias("metric_values")).agg(*_sums())
+    return _age_grid(rows)
 
 
 def slice_by_gender(profile: DataFrame) -> DataFrame:
@@ -144,14 +144,12 @@ def daily_slices(profile: DataFrame) -> DataFrame:
         [["day", "_age"], ["day", "_gender"], ["day", "_os"]], "day", "_age", "_gender", "_os"
     ).agg(*_sums(), F.grouping_id().alias("_gid"))
     # grouping_id bits follow (day, _age, _gender, _os); a set's own key is the unset bit.
-    age_rows = sets.where((F.col("_gid") == 3) & F.col("_age").isNotNull()).select(
-        "day", F.col("_age").alias("metric_values"), *COUNTERS
-    )
+    age_rows = sets.where(F.col("_gid") == 3).select("day", F.col("_age").alias("metric_values"), *COUNTERS)
     gender_rows = sets.where((F.col("_gid") == 5) & F.col("_gender").isNotNull()).select(
         "day", F.lit("gender").alias("slice"), F.col("_gender").alias("metric_values"), *COUNTERS
     )
     os_rows = sets.where((F.col("_gid") == 6) & F.col("_os").isNotNull()).select(
         "day", F.lit("os").alias("slice"), F.col("_os").alias("metric_values"), *COUNTERS
     )
-    age = _age_grid(profile, age_rows).select("day", F.lit("age").alias("slice"), "metric_values", *COUNTERS)
+    age = _age_grid(age_rows).select("day", F.lit("age").alias("slice"), "metric_values", *COUNTERS)
     return gender_rows.unionByName(age).unionByName(os_rows)

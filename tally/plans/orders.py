@@ -87,17 +87,20 @@ def delivery_rate(orders: DataFrame, delivered_state: str = DELIVERED) -> DataFr
     )
 
 
-def _durations(orders: DataFrame, start: str, end: str) -> DataFrame:
-    return (
-        distinct_orders(orders.select("id", start, end))
-        .where(F.col(start).isNotNull() & F.col(end).isNotNull())
-        .select(seconds_between(start, end).alias("seconds"))
+def _durations(orders: DataFrame, start: str, end: str, unique_ids: bool = False) -> DataFrame:
+    rows = orders.select("id", start, end)
+    rows = rows if unique_ids else distinct_orders(rows)
+    return rows.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
+        seconds_between(start, end).alias("seconds")
     )
 
 
-def median_duration(orders: DataFrame, start: str, end: str) -> DataFrame:
-    """orders_timed and the exact interpolated median of end - start (negatives kept)."""
-    return exact_median(_durations(orders, start, end), "seconds").select(
+def median_duration(orders: DataFrame, start: str, end: str, unique_ids: bool = False) -> DataFrame:
+    """orders_timed and the exact interpolated median of end - start (negatives kept).
+
+    ``unique_ids`` says the input already has one row per id (a staged table).
+    """
+    return exact_median(_durations(orders, start, end, unique_ids), "seconds").select(
         F.col("n").alias("orders_timed"), F.col("median").alias("median_seconds")
     )
 
@@ -268,14 +271,18 @@ def flag_time_order(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders).withColumn("valid", ~F.coalesce(backwards, F.lit(False)))
 
 
-def kpi_summary(orders: DataFrame, delivered_state: str = DELIVERED, more_than: int = 2) -> DataFrame:
+def kpi_summary(
+    orders: DataFrame, delivered_state: str = DELIVERED, more_than: int = 2, unique_ids: bool = False
+) -> DataFrame:
     """One row of headline KPIs over distinct orders.
 
     Counts, means and shares come from one aggregate over the deduplicated
     orders plus one over orders per customer; the two medians use the
-    distributed exact median.
+    distributed exact median. ``unique_ids`` says the input already has one
+    row per id (for instance a staged, deduplicated table), which saves the
+    deduplicating shuffle in each of these passes.
     """
-    base = distinct_orders(orders)
+    base = orders if unique_ids else distinct_orders(orders)
     main = base.agg(
         F.count(F.lit(1)).alias("_orders"),
         truncated_mean("item_total").alias("average_check"),
@@ -287,8 +294,12 @@ def kpi_summary(orders: DataFrame, delivered_state: str = DELIVERED, more_than:
         F.count("user_id").alias("customers"),
         F.count_if(F.col("user_id").isNotNull() & (F.col("orders") > more_than)).alias("_active"),
     )
-    delivery = median_delivery_time(orders).select(F.col("median_seconds").alias("median_delivery_seconds"))
-    processing = median_processing_time(orders).select(F.col("median_seconds").alias("median_processing_seconds"))
+    delivery = median_duration(base, "created_at", "shipped_at", True).select(
+        F.col("median_seconds").alias("median_delivery_seconds")
+    )
+    processing = median_duration(base, "created_at", "starts_at", True).select(
+        F.col("median_seconds").alias("median_processing_seconds")
+    )
     return (
         per_customer.crossJoin(main)
         .crossJoin(delivery)
