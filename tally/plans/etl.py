@@ -91,15 +91,27 @@ def _age_grid(age_rows: DataFrame) -> DataFrame:
 
     ``age_rows`` holds the sums per (day, band) including the rows whose age
     falls in no band (band null), so its days are exactly the days with
-    profile rows, without a second pass over the profile.
+    profile rows. One aggregate per day spreads the bands into columns
+    (rows of no band match no label), and ``inline`` turns them back into
+    one row per band: no grid table and no second pass.
     """
-    spark = age_rows.sparkSession
-    labels = spark.createDataFrame([(label,) for label in AGE_LABELS], ["metric_values"])
-    cells = age_rows.select("day").distinct().crossJoin(F.broadcast(labels))
-    banded = age_rows.where(F.col("metric_values").isNotNull())
-    return cells.join(banded, on=["day", "metric_values"], how="left").select(
-        "day", "metric_values", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTERS]
+    wide = age_rows.groupBy("day").agg(
+        *[
+            F.sum(F.when(F.col("metric_values") == label, F.col(c))).alias(f"_{i}_{c}")
+            for i, label in enumerate(AGE_LABELS)
+            for c in COUNTERS
+        ]
     )
+    bands = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("metric_values"),
+                *[F.coalesce(F.col(f"_{i}_{c}"), F.lit(0)).cast("long").alias(c) for c in COUNTERS],
+            )
+            for i, label in enumerate(AGE_LABELS)
+        ]
+    )
+    return wide.select("day", F.inline(bands))
 
 
 def slice_by_age(profile: DataFrame) -> DataFrame:
