@@ -73,6 +73,16 @@ def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(width == 0, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
 
 
+def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Add the columns of ``row``, a table of exactly one row, to every row of ``df``.
+
+    ``row`` is a global aggregate (totals, a pooled rate, a span, quantile
+    cuts): its size does not grow with the data, so it is broadcast and
+    ``df`` is neither shuffled nor multiplied.
+    """
+    return df.crossJoin(F.broadcast(row))
+
+
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts of non-null ``value`` in ``bins`` equal-width bins with edges shared by all ``by`` groups.
 

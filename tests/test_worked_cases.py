@@ -278,3 +278,13 @@ def test_poisson_bootstrap_weights_have_mean_one(spark):
     stats = w.agg(F.avg("w").alias("m"), F.var_samp("w").alias("v")).first()
     assert abs(stats.m - 1) < 0.03 and abs(stats.v - 1) < 0.05
     assert not math.isnan(stats.m)
+
+
+def test_exact_median_with_a_hot_value(spark):
+    # 40% of the rows share one value next to the middle, and the count is even
+    values = [5.0] * 400 + [float(i) for i in range(300)] + [float(1000 + i) for i in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    ordered = sorted(values)
+    r = exact_median(df, "s", accuracy=50).first()
+    assert r.n == 1000
+    assert r.median == (ordered[499] + ordered[500]) / 2
