@@ -94,7 +94,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
     span = vals.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     counts = (
-        vals.crossJoin(F.broadcast(span))
+        with_row(vals, span)
         .withColumn("bin", equal_width_bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins))
         .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -102,7 +102,8 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     bin_grid = grid(df, "bin", list(range(1, bins + 1)))
     # the groups that have values; without groups, one row when there is any value
     groups = vals.select(*by).distinct() if by else vals.select(F.lit(1).alias("_any")).limit(1)
-    cells = groups.crossJoin(F.broadcast(bin_grid)).crossJoin(F.broadcast(span)).drop("_any")
+    # the output grid: every group with values times the fixed bins
+    cells = with_row(groups.crossJoin(F.broadcast(bin_grid)), span).drop("_any")
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     return cells.join(counts, on=[*by, "bin"], how="left").select(
         *by,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tally.functions.numeric import ratio, truncate_to_long
 from tally.functions.stats import log_choose, normal_upper_p
 from tally.functions.timefuncs import as_date, date_grid, epoch_seconds_date
+from tally.operators.relational import with_row
 
 INSTALL, LOGIN = "install", "login"
 
@@ -234,7 +235,7 @@ def payer_overlap_probability(events: DataFrame, payments: DataFrame) -> DataFra
     seg = players.groupBy(F.col("cohort_day").alias("segment")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("_paid").isNotNull()).alias("k")
     )
-    seg = seg.crossJoin(F.broadcast(totals))
+    seg = with_row(seg, totals)
     N, K, n, k = (F.col(c).cast("double") for c in ("_N", "_K", "n", "k"))
     top = F.least(F.col("n"), F.col("_K"))
 

@@ -18,7 +18,7 @@ from tally.functions.numeric import ratio
 from tally.functions.stats import normal_two_sided_p, welch_columns, welch_p
 from tally.functions.timefuncs import day_end, day_start
 from tally.operators.ranking import dense_index, running_total_before
-from tally.operators.relational import histogram
+from tally.operators.relational import histogram, with_row
 
 LIKE, VIEW = "like", "view"
 
@@ -72,7 +72,7 @@ def smoothed_ctr(units: DataFrame, alpha: float = 5.0, prior_group: int | None =
         joined = units.join(F.broadcast(priors), on="exp_group", how="left")
     else:
         prior = _pooled(units.where(F.col("exp_group") == prior_group), "_prior").select("_prior")
-        joined = units.crossJoin(F.broadcast(prior))
+        joined = with_row(units, prior)
     smoothed = (F.col("likes") + F.lit(float(alpha)) * F.col("_prior")) / (
         F.col("views") + F.lit(float(alpha))
     )
@@ -93,7 +93,7 @@ def linearized_likes(units: DataFrame, control: int, treatment: int, baseline: s
         joined = rows.join(F.broadcast(base), on="exp_group", how="left")
     elif baseline == "control":
         base = _pooled(rows.where(F.col("exp_group") == control), "_base").select("_base")
-        joined = rows.crossJoin(F.broadcast(base))
+        joined = with_row(rows, base)
     else:
         raise ValueError("baseline must be 'control' or 'own'")
     value = F.col("likes") - F.col("_base") * F.col("views")
@@ -217,7 +217,7 @@ def two_tests(values: DataFrame, value: str, arm: str, a, b, by: Sequence[str] =
     if by:
         rank = rank.join(means, on=by, how="left")
     else:
-        rank = rank.crossJoin(means)
+        rank = with_row(rank, means)
     rank = rank.select(
         *by,
         F.lit("mann_whitney").alias("test"),
@@ -294,6 +294,7 @@ def resample_users(units: DataFrame, n: int = 500, replicates: int = 1000, seed:
     pop = units.where(F.col("ctr").isNotNull()).select("exp_group", "user_id", "ctr")
     indexed = dense_index(pop, ["exp_group"], "user_id")
     sizes = indexed.select("exp_group", "size").distinct()
+    # replicates x n draw positions for each group: the output size, set by parameters
     draws = (
         spark.range(int(replicates) * int(n))
         .select(
@@ -392,7 +393,7 @@ def per_user_metrics(units: DataFrame, control: int, treatment: int, alpha: floa
     rows = units.where(F.col("exp_group").isin(control, treatment))
     pooled = _pooled(rows, "_prior")
     base = pooled.where(F.col("exp_group") == control).select(F.col("_prior").alias("_base"))
-    wide = rows.join(F.broadcast(pooled), on="exp_group", how="left").crossJoin(F.broadcast(base))
+    wide = with_row(rows.join(F.broadcast(pooled), on="exp_group", how="left"), base)
     alpha = F.lit(float(alpha))
     smoothed = F.when(
         F.col("_prior").isNotNull(),

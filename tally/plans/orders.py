@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tally.functions.numeric import ratio, truncated_percent
 from tally.functions.timefuncs import seconds_between
 from tally.operators.ranking import exact_median
-from tally.operators.relational import equal_width_bin, one_per_key, top_k, value_counts
+from tally.operators.relational import equal_width_bin, one_per_key, top_k, value_counts, with_row
 
 DELIVERED = "delivered"
 ABANDONED = "abandoned"
@@ -178,7 +178,7 @@ def bivariate_grid(orders: DataFrame, pairs: dict[str, tuple[str, str]], bins: i
             F.min("_x").alias("_x0"), F.max("_x").alias("_x1"), F.min("_y").alias("_y0"), F.max("_y").alias("_y1")
         )
         cells = (
-            pts.crossJoin(F.broadcast(span))
+            with_row(pts, span)
             .select(
                 F.lit(name).alias("pair"),
                 equal_width_bin(F.col("_x"), F.col("_x0"), F.col("_x1"), bins).alias("x_bin"),
@@ -301,9 +301,7 @@ def kpi_summary(
         F.col("median_seconds").alias("median_processing_seconds")
     )
     return (
-        per_customer.crossJoin(main)
-        .crossJoin(delivery)
-        .crossJoin(processing)
+        with_row(with_row(with_row(per_customer, main), delivery), processing)
         .select(
             F.col("customers").cast("long"),
             "average_check",

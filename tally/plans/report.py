@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numeric import round_ratio_half_even
 from tally.functions.timefuncs import as_date, day_end, day_start
-from tally.operators.relational import join_by_rank, top_k
+from tally.operators.relational import join_by_rank, top_k, with_row
 
 
 def _upto(df: DataFrame, report_day) -> DataFrame:
@@ -191,7 +191,7 @@ def report_summary(feed: DataFrame, messages: DataFrame, report_day, k: int = 20
     )
     one = feed.sparkSession.range(1).select(F.lit(first).alias("period_start"))
     return (
-        one.crossJoin(totals)
+        with_row(one, totals)
         .join(post, F.lit(True), "left")
         .join(sender, F.lit(True), "left")
         .select(
