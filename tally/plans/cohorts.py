@@ -264,21 +264,23 @@ def payer_overlap_probability(events: DataFrame, payments: DataFrame) -> DataFra
 def retention_curve(events: DataFrame, start, end, max_day: int = 30) -> DataFrame:
     """Distinct day-N retention for N = 1..max_day of each install day in [start, end].
 
-    Installing players of a day are matched to their login days 1..max_day
-    later: one join on the player over (player, day) rows, so each install day
-    pairs with at most ``max_day`` login days. Rows: install_day, day_n,
-    installs, returned, retention; every N is present for every install day
-    with installs.
+    Each install row (player, day) expands to the ``max_day`` days after it and
+    is matched on (player, day) with the player's login days, which are
+    distinct per player and day: the join emits at most ``max_day`` rows per
+    install row, however many days a player is active. Rows: install_day,
+    day_n, installs, returned, retention; every N is present for every install
+    day with installs.
     """
     start, end = as_date(start), as_date(end)
     days = player_days(events, start, end + dt.timedelta(days=max_day))
     installs = days.where(F.col("install_rows") > 0).select("player_id", F.col("day").alias("install_day"))
     installs = installs.where(F.col("install_day").between(F.lit(start), F.lit(end)))
     logins = days.where(F.col("login_rows") > 0).select("player_id", F.col("day").alias("login_day"))
+    targets = installs.select(
+        "player_id", "install_day", F.explode(F.sequence(F.lit(1), F.lit(max_day))).alias("day_n")
+    ).withColumn("login_day", F.date_add("install_day", F.col("day_n")))
     returns = (
-        installs.join(logins, on="player_id", how="inner")
-        .withColumn("day_n", F.datediff("login_day", "install_day"))
-        .where(F.col("day_n").between(1, max_day))
+        targets.join(logins, on=["player_id", "login_day"], how="left_semi")
         .groupBy("install_day", "day_n")
         .agg(F.count(F.lit(1)).alias("returned"))
     )
