@@ -77,7 +77,7 @@ def daily_slices_load(
 
 _T = _sql.utc("time")
 _COUNTERS = ", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in plan.COUNTERS)
-_AGE = (
+AGE_BAND_SQL = (
     "CASE WHEN age > 0 AND age <= 18 THEN 'до 18' WHEN age > 18 AND age <= 32 THEN '18-32' "
     "WHEN age > 32 AND age <= 40 THEN '32-45' WHEN age > 40 AND age <= 150 THEN '45+' END"
 )
@@ -102,7 +102,7 @@ profile AS (SELECT fd.day, fd.user_id, age, gender, os, likes, views, messages_r
 
 def _slices_sql(start: str, end: str) -> str:
     return f"""WITH {_profile_sql(start, end)},
-age_rows AS (SELECT day, {_AGE} AS metric_values, {_COUNTERS} FROM profile WHERE {_AGE} IS NOT NULL GROUP BY ALL),
+age_rows AS (SELECT day, {AGE_BAND_SQL} AS metric_values, {_COUNTERS} FROM profile WHERE {AGE_BAND_SQL} IS NOT NULL GROUP BY ALL),
 age_cells AS (SELECT DISTINCT day, label AS metric_values FROM profile,
               (VALUES ('до 18'), ('18-32'), ('32-45'), ('45+')) l(label))
 SELECT day, 'gender' AS slice, {_GENDER} AS metric_values, {_COUNTERS} FROM profile WHERE gender IS NOT NULL GROUP BY ALL

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tally.functions.numeric import ratio
 from tally.functions.timefuncs import day_end, day_start
 from tally.jobs import _sql
+from tally.jobs.etl import AGE_BAND_SQL
 from tally.jobs._common import tables
+from tally.operators.relational import bin_right_closed
 from tally.plans import experiments as plan
+from tally.plans.etl import AGE_EDGES, AGE_LABELS
 from tally.session import output_dir
 from tally.sources import write_table
 
@@ -195,6 +198,45 @@ def ctr_tests_by_segment(
     )
 
 
+def ctr_tests_by_age_band(
+    spark: SparkSession, tables_dir: str, start=START, end=END, a=GROUP_A, b=GROUP_B
+) -> DataFrame:
+    """Welch and rank tests of user CTR between two groups within each age band of the slice report.
+
+    The bands are those of the daily slices; ages outside them are left out.
+    Per-user counters come from the band's own rows, so a user whose stated
+    age moved across a band edge during the period is a unit in both bands.
+    One row per band and test; the statistic is t for 'welch' and U for
+    'mann_whitney'.
+    """
+    (feed,) = tables(spark, tables_dir, "feed_actions")
+    units = (
+        feed.where(
+            (F.col("time") >= day_start(start)) & (F.col("time") < day_end(end)) & F.col("exp_group").isin(a, b)
+        )
+        .select(
+            bin_right_closed(F.col("age"), AGE_EDGES, AGE_LABELS).alias("age_band"), "exp_group", "user_id", "action"
+        )
+        .where(F.col("age_band").isNotNull())
+        .groupBy("age_band", "exp_group", "user_id")
+        .agg(
+            F.count_if(F.col("action") == "like").alias("likes"),
+            F.count_if(F.col("action") == "view").alias("views"),
+        )
+        .withColumn("ctr", ratio("likes", "views"))
+    )
+    return plan.two_tests(units, "ctr", "exp_group", a, b, by=["age_band"]).select(
+        "age_band",
+        "test",
+        F.col("n_a").cast("long"),
+        F.col("n_b").cast("long"),
+        "mean_a",
+        "mean_b",
+        "statistic",
+        "p_value",
+    )
+
+
 def experiment_pairwise_tests(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     """Welch test of user CTR for every pair of groups present in the date range."""
     (feed,) = tables(spark, tables_dir, "feed_actions")
@@ -347,16 +389,20 @@ WELCH_TTEST_CTR_SQL = f"""WITH {_UNITS_AB}, {_MOMENTS_AB}, tt AS ({_sql.welch_se
 SELECT n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
 
 
-def _rank_stats_sql(values: str, a: str, b: str) -> str:
-    """CTEs cnt, run, st over a ``{values}`` CTE with columns (arm, v)."""
-    return f"""cnt AS (SELECT v, count(*) FILTER (WHERE arm = {a}) AS ca, count(*) FILTER (WHERE arm = {b}) AS cb
-             FROM {values} WHERE v IS NOT NULL AND arm IN ({a}, {b}) GROUP BY v),
-run AS (SELECT v, ca, cb, coalesce(sum(cb) OVER (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+def _rank_stats_sql(values: str, a: str, b: str, key: str | None = None) -> str:
+    """CTEs cnt, run, st over a ``{values}`` CTE with columns (arm, v), per ``key`` when given."""
+    k = f"{key}, " if key else ""
+    part = f"PARTITION BY {key} " if key else ""
+    group = f" GROUP BY {key}" if key else ""
+    return f"""cnt AS (SELECT {k}v, count(*) FILTER (WHERE arm = {a}) AS ca, count(*) FILTER (WHERE arm = {b}) AS cb
+             FROM {values} WHERE v IS NOT NULL AND arm IN ({a}, {b}) GROUP BY {k}v),
+run AS (SELECT {k}v, ca, cb,
+               coalesce(sum(cb) OVER ({part}ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
         FROM cnt),
-st AS (SELECT CAST(coalesce(sum(ca), 0) AS BIGINT) AS n_a, CAST(coalesce(sum(cb), 0) AS BIGINT) AS n_b,
+st AS (SELECT {k}CAST(coalesce(sum(ca), 0) AS BIGINT) AS n_a, CAST(coalesce(sum(cb), 0) AS BIGINT) AS n_b,
               CAST(coalesce(sum(ca * below), 0) AS BIGINT) AS wins, CAST(coalesce(sum(ca * cb), 0) AS BIGINT) AS ties,
-              coalesce(sum(pow(ca + cb, 3) - (ca + cb)), 0) AS tie_term FROM run),
-mw AS (SELECT n_a, n_b, wins, ties, wins + ties / 2.0 AS u,
+              coalesce(sum(pow(ca + cb, 3) - (ca + cb)), 0) AS tie_term FROM run{group}),
+mw AS (SELECT {k}n_a, n_b, wins, ties, wins + ties / 2.0 AS u,
               CAST(n_a AS DOUBLE) * n_b / 12.0 * (n_a + n_b + 1 - tie_term / ((n_a + n_b) * (n_a + n_b - 1.0))) AS var
        FROM st),
 mwz AS (SELECT *, CASE WHEN n_a > 0 AND n_b > 0 AND n_a + n_b > 1 AND var > 0
@@ -401,6 +447,21 @@ mom AS (
 tt AS ({_sql.welch_select('os, ')})
 SELECT os, n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
 
+CTR_TESTS_BY_AGE_BAND_SQL = f"""WITH {_sql.user_ctr_cte(
+    START, END, (GROUP_A, GROUP_B), f'{AGE_BAND_SQL} AS age_band, ', f' AND ({AGE_BAND_SQL}) IS NOT NULL')},
+vals AS (SELECT age_band, exp_group AS arm, ctr AS v FROM units),
+mom AS (
+  SELECT age_band, count(v) FILTER (WHERE arm = {GROUP_A}) AS n_a, count(v) FILTER (WHERE arm = {GROUP_B}) AS n_b,
+         avg(v) FILTER (WHERE arm = {GROUP_A}) AS mean_a, avg(v) FILTER (WHERE arm = {GROUP_B}) AS mean_b,
+         var_samp(v) FILTER (WHERE arm = {GROUP_A}) AS var_a, var_samp(v) FILTER (WHERE arm = {GROUP_B}) AS var_b
+  FROM vals GROUP BY age_band),
+tt AS ({_sql.welch_select('age_band, ')}),
+{_rank_stats_sql('vals', str(GROUP_A), str(GROUP_B), 'age_band')}
+SELECT age_band, 'welch' AS test, n_a, n_b, mean_a, mean_b, t AS statistic, {_sql.student_t_p()} AS p_value FROM tt
+UNION ALL
+SELECT age_band, 'mann_whitney', mwz.n_a, mwz.n_b, tt.mean_a, tt.mean_b, u, {_sql.normal_two_sided_p()}
+FROM mwz JOIN tt USING (age_band)"""
+
 LINEARIZED_TTEST_SQL = f"""WITH {_sql.user_ctr_cte(START, END, sorted({g for p in PAIRS for g in p}))},
 pairs AS (SELECT * FROM (VALUES {', '.join(f'({c}, {t})' for c, t in PAIRS)}) p(control, treatment)),
 base AS (SELECT control, treatment,
@@ -450,6 +511,7 @@ REFERENCE_SQL = {
     "ctr_histogram": CTR_HISTOGRAM_SQL,
     "experiment_pairwise_tests": EXPERIMENT_PAIRWISE_TESTS_SQL,
     "ctr_tests_by_segment": CTR_TESTS_BY_SEGMENT_SQL,
+    "ctr_tests_by_age_band": CTR_TESTS_BY_AGE_BAND_SQL,
     "linearized_ttest": LINEARIZED_TTEST_SQL,
     "smoothed_ctr_tests": SMOOTHED_CTR_TESTS_SQL,
 }
