@@ -77,18 +77,19 @@ def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
     """Add the columns of ``row``, a table of exactly one row, to every row of ``df``.
 
     ``row`` is a global aggregate (totals, a pooled rate, a span, quantile
-    cuts): its size does not grow with the data, so it is broadcast and
-    ``df`` is neither shuffled nor multiplied.
+    cuts). Each of its columns becomes a scalar subquery; the optimizer merges
+    the subqueries over one aggregate, so the row is computed once and its
+    values are placed in the projection of ``df``: no join, no shuffle of ``df``.
     """
-    return df.crossJoin(F.broadcast(row))
+    return df.select("*", *[row.select(c).scalar().alias(c) for c in row.columns])
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts of non-null ``value`` in ``bins`` equal-width bins with edges shared by all ``by`` groups.
 
     One row per group with values and per bin 1..bins, empty bins included:
-    by..., bin, lower, upper, count. The span is a one-row aggregate joined by
-    broadcast; the cell grid has (groups x bins) rows.
+    by..., bin, lower, upper, count. The span is a one-row aggregate attached
+    as scalar subqueries; the cell grid has (groups x bins) rows.
     """
     by = list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
@@ -99,11 +100,12 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
         .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    bin_grid = grid(df, "bin", list(range(1, bins + 1)))
     # the groups that have values; without groups, one row when there is any value
     groups = vals.select(*by).distinct() if by else vals.select(F.lit(1).alias("_any")).limit(1)
-    # the output grid: every group with values times the fixed bins
-    cells = with_row(groups.crossJoin(F.broadcast(bin_grid)), span).drop("_any")
+    # the output grid: every group with values, expanded to the fixed bins 1..bins
+    cells = with_row(
+        groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(int(bins)))).alias("bin")), span
+    )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     return cells.join(counts, on=[*by, "bin"], how="left").select(
         *by,
@@ -114,12 +116,6 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     )
 
 
-def grid(spark_df: DataFrame, name: str, values: Sequence[object]) -> DataFrame:
-    """A one-column DataFrame of fixed values, sharing the session of ``spark_df``."""
-    spark = spark_df.sparkSession
-    return spark.createDataFrame([(v,) for v in values], [name])
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping duplicates."""
     out = dfs[0]
