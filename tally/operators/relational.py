@@ -77,19 +77,21 @@ def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
     """Add the columns of ``row``, a table of exactly one row, to every row of ``df``.
 
     ``row`` is a global aggregate (totals, a pooled rate, a span, quantile
-    cuts). Each of its columns becomes a scalar subquery; the optimizer merges
-    the subqueries over one aggregate, so the row is computed once and its
-    values are placed in the projection of ``df``: no join, no shuffle of ``df``.
+    cuts): its size does not grow with the data, so it is broadcast and
+    ``df`` is neither shuffled nor multiplied. (Scalar subqueries would also
+    express this, but when one-row aggregates are built from each other, as in
+    ``exact_median``, their nested subqueries re-run the scans; the broadcast
+    is computed once.)
     """
-    return df.select("*", *[row.select(c).scalar().alias(c) for c in row.columns])
+    return df.crossJoin(F.broadcast(row))
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts of non-null ``value`` in ``bins`` equal-width bins with edges shared by all ``by`` groups.
 
     One row per group with values and per bin 1..bins, empty bins included:
-    by..., bin, lower, upper, count. The span is a one-row aggregate attached
-    as scalar subqueries; the cell grid has (groups x bins) rows.
+    by..., bin, lower, upper, count. The span is a one-row aggregate joined by
+    broadcast; the cell grid has (groups x bins) rows.
     """
     by = list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))

@@ -293,15 +293,15 @@ def resample_users(units: DataFrame, n: int = 500, replicates: int = 1000, seed:
     spark: SparkSession = units.sparkSession
     pop = units.where(F.col("ctr").isNotNull()).select("exp_group", "user_id", "ctr")
     indexed = dense_index(pop, ["exp_group"], "user_id")
-    sizes = indexed.select("exp_group", "size").distinct()
-    # One row per (group, replicate), spread over the shuffle partitions and
-    # expanded there to its n draw positions: groups x replicates x n rows,
-    # the output size, set by parameters.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    draws = (
-        sizes.select("exp_group", "size", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("replicate"))
-        .repartition(parts, "exp_group", "replicate")
-        .select("exp_group", "size", "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(n)))).alias("draw"))
+    # (group, size) of every group as one short array: one entry per group
+    sizes = indexed.groupBy("exp_group").agg(F.max("size").alias("size"))
+    size_list = sizes.agg(F.collect_list(F.struct("exp_group", "size")).alias("_sizes"))
+    # replicates x n draw positions from a parallel range (whose size the
+    # planner knows), each expanded to the groups: the output size, set by parameters
+    draws = spark.range(int(replicates) * int(n)).select(
+        (F.floor(F.col("id") / n) + 1).cast("int").alias("replicate"),
+        (F.pmod(F.col("id"), F.lit(n)) + 1).cast("int").alias("draw"),
+        F.inline(size_list.scalar()),
     )
     draws = draws.withColumn(
         "idx", uniform_index(seed, F.col("size"), F.col("exp_group"), F.col("replicate"), F.col("draw"))
