@@ -28,3 +28,15 @@ def test_no_python_udfs_in_hot_paths(spark):
     ):
         text = _plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_resampling_draws_attach_group_sizes_without_a_join(spark):
+    text = _plan(experiments.resample_users(spark, data_dir()))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "Range (" in text
+
+
+def test_age_band_tests_read_only_needed_columns(spark):
+    text = _plan(experiments.ctr_tests_by_age_band(spark, data_dir()))
+    assert "ReadSchema: struct<user_id:bigint,action:string,time:timestamp,exp_group:int,age:int>" in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
