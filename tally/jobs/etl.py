@@ -81,7 +81,7 @@ AGE_BAND_SQL = (
     "CASE WHEN age > 0 AND age <= 18 THEN 'до 18' WHEN age > 18 AND age <= 32 THEN '18-32' "
     "WHEN age > 32 AND age <= 40 THEN '32-45' WHEN age > 40 AND age <= 150 THEN '45+' END"
 )
-_GENDER = "CASE WHEN gender = 0 THEN 'М' WHEN gender = 1 THEN 'Ж' ELSE CAST(gender AS VARCHAR) END"
+GENDER_LABEL_SQL = "CASE WHEN gender = 0 THEN 'М' WHEN gender = 1 THEN 'Ж' ELSE CAST(gender AS VARCHAR) END"
 
 
 def _profile_sql(start: str, end: str) -> str:
@@ -105,7 +105,7 @@ def _slices_sql(start: str, end: str) -> str:
 age_rows AS (SELECT day, {AGE_BAND_SQL} AS metric_values, {_COUNTERS} FROM profile WHERE {AGE_BAND_SQL} IS NOT NULL GROUP BY ALL),
 age_cells AS (SELECT DISTINCT day, label AS metric_values FROM profile,
               (VALUES ('до 18'), ('18-32'), ('32-45'), ('45+')) l(label))
-SELECT day, 'gender' AS slice, {_GENDER} AS metric_values, {_COUNTERS} FROM profile WHERE gender IS NOT NULL GROUP BY ALL
+SELECT day, 'gender' AS slice, {GENDER_LABEL_SQL} AS metric_values, {_COUNTERS} FROM profile WHERE gender IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT c.day, 'age', c.metric_values, {', '.join(f'coalesce({c}, 0)' for c in plan.COUNTERS)}
 FROM age_cells c LEFT JOIN age_rows r ON c.day = r.day AND c.metric_values = r.metric_values

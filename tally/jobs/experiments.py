@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.numeric import ratio
 from tally.functions.timefuncs import day_end, day_start
 from tally.jobs import _sql
-from tally.jobs.etl import AGE_BAND_SQL
+from tally.jobs.etl import AGE_BAND_SQL, GENDER_LABEL_SQL
 from tally.jobs._common import tables
-from tally.operators.relational import bin_right_closed
+from tally.operators.relational import bin_right_closed, recode
 from tally.plans import experiments as plan
-from tally.plans.etl import AGE_EDGES, AGE_LABELS
+from tally.plans.etl import AGE_EDGES, AGE_LABELS, GENDER_LABELS
 from tally.session import output_dir
 from tally.sources import write_table
 
@@ -198,35 +198,32 @@ def ctr_tests_by_segment(
     )
 
 
-def ctr_tests_by_age_band(
-    spark: SparkSession, tables_dir: str, start=START, end=END, a=GROUP_A, b=GROUP_B
+def _segment_tests(
+    spark: SparkSession, tables_dir: str, segment: Column, name: str, start, end, a, b
 ) -> DataFrame:
-    """Welch and rank tests of user CTR between two groups within each age band of the slice report.
+    """Welch and rank tests of user CTR between groups ``a`` and ``b`` within each value of ``segment``.
 
-    The bands are those of the daily slices; ages outside them are left out.
-    Per-user counters come from the band's own rows, so a user whose stated
-    age moved across a band edge during the period is a unit in both bands.
-    One row per band and test; the statistic is t for 'welch' and U for
-    'mann_whitney'.
+    Rows whose segment is null are left out. Per-user counters come from the
+    segment's own rows, so a user seen in two segments is a unit in both.
+    One row per segment value and test; the statistic is t for 'welch' and
+    U for 'mann_whitney'.
     """
     (feed,) = tables(spark, tables_dir, "feed_actions")
     units = (
         feed.where(
             (F.col("time") >= day_start(start)) & (F.col("time") < day_end(end)) & F.col("exp_group").isin(a, b)
         )
-        .select(
-            bin_right_closed(F.col("age"), AGE_EDGES, AGE_LABELS).alias("age_band"), "exp_group", "user_id", "action"
-        )
-        .where(F.col("age_band").isNotNull())
-        .groupBy("age_band", "exp_group", "user_id")
+        .select(segment.alias(name), "exp_group", "user_id", "action")
+        .where(F.col(name).isNotNull())
+        .groupBy(name, "exp_group", "user_id")
         .agg(
             F.count_if(F.col("action") == "like").alias("likes"),
             F.count_if(F.col("action") == "view").alias("views"),
         )
         .withColumn("ctr", ratio("likes", "views"))
     )
-    return plan.two_tests(units, "ctr", "exp_group", a, b, by=["age_band"]).select(
-        "age_band",
+    return plan.two_tests(units, "ctr", "exp_group", a, b, by=[name]).select(
+        name,
         "test",
         F.col("n_a").cast("long"),
         F.col("n_b").cast("long"),
@@ -237,6 +234,30 @@ def ctr_tests_by_age_band(
     )
 
 
+def ctr_tests_by_age_band(
+    spark: SparkSession, tables_dir: str, start=START, end=END, a=GROUP_A, b=GROUP_B
+) -> DataFrame:
+    """Welch and rank tests of user CTR between two groups within each age band of the slice report.
+
+    The bands are those of the daily slices; ages outside them are left out.
+    A user whose stated age moved across a band edge during the period is a
+    unit in both bands.
+    """
+    band = bin_right_closed(F.col("age"), AGE_EDGES, AGE_LABELS)
+    return _segment_tests(spark, tables_dir, band, "age_band", start, end, a, b)
+
+
+def ctr_tests_by_gender(
+    spark: SparkSession, tables_dir: str, start=START, end=END, a=GROUP_A, b=GROUP_B
+) -> DataFrame:
+    """Welch and rank tests of user CTR between two groups within each gender label of the slice report.
+
+    Genders are labelled as in the daily slices; null genders are left out.
+    """
+    label = F.when(F.col("gender").isNotNull(), recode(F.col("gender"), GENDER_LABELS))
+    return _segment_tests(spark, tables_dir, label, "gender", start, end, a, b)
+
+
 def experiment_pairwise_tests(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     """Welch test of user CTR for every pair of groups present in the date range."""
     (feed,) = tables(spark, tables_dir, "feed_actions")
@@ -447,20 +468,26 @@ mom AS (
 tt AS ({_sql.welch_select('os, ')})
 SELECT os, n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
 
-CTR_TESTS_BY_AGE_BAND_SQL = f"""WITH {_sql.user_ctr_cte(
-    START, END, (GROUP_A, GROUP_B), f'{AGE_BAND_SQL} AS age_band, ', f' AND ({AGE_BAND_SQL}) IS NOT NULL')},
-vals AS (SELECT age_band, exp_group AS arm, ctr AS v FROM units),
+def _segment_tests_sql(segment: str, name: str) -> str:
+    """Welch and rank tests per value of the SQL expression ``segment``, named ``name``."""
+    return f"""WITH {_sql.user_ctr_cte(
+    START, END, (GROUP_A, GROUP_B), f'{segment} AS {name}, ', f' AND ({segment}) IS NOT NULL')},
+vals AS (SELECT {name}, exp_group AS arm, ctr AS v FROM units),
 mom AS (
-  SELECT age_band, count(v) FILTER (WHERE arm = {GROUP_A}) AS n_a, count(v) FILTER (WHERE arm = {GROUP_B}) AS n_b,
+  SELECT {name}, count(v) FILTER (WHERE arm = {GROUP_A}) AS n_a, count(v) FILTER (WHERE arm = {GROUP_B}) AS n_b,
          avg(v) FILTER (WHERE arm = {GROUP_A}) AS mean_a, avg(v) FILTER (WHERE arm = {GROUP_B}) AS mean_b,
          var_samp(v) FILTER (WHERE arm = {GROUP_A}) AS var_a, var_samp(v) FILTER (WHERE arm = {GROUP_B}) AS var_b
-  FROM vals GROUP BY age_band),
-tt AS ({_sql.welch_select('age_band, ')}),
-{_rank_stats_sql('vals', str(GROUP_A), str(GROUP_B), 'age_band')}
-SELECT age_band, 'welch' AS test, n_a, n_b, mean_a, mean_b, t AS statistic, {_sql.student_t_p()} AS p_value FROM tt
+  FROM vals GROUP BY {name}),
+tt AS ({_sql.welch_select(f'{name}, ')}),
+{_rank_stats_sql('vals', str(GROUP_A), str(GROUP_B), name)}
+SELECT {name}, 'welch' AS test, n_a, n_b, mean_a, mean_b, t AS statistic, {_sql.student_t_p()} AS p_value FROM tt
 UNION ALL
-SELECT age_band, 'mann_whitney', mwz.n_a, mwz.n_b, tt.mean_a, tt.mean_b, u, {_sql.normal_two_sided_p()}
-FROM mwz JOIN tt USING (age_band)"""
+SELECT {name}, 'mann_whitney', mwz.n_a, mwz.n_b, tt.mean_a, tt.mean_b, u, {_sql.normal_two_sided_p()}
+FROM mwz JOIN tt USING ({name})"""
+
+
+CTR_TESTS_BY_AGE_BAND_SQL = _segment_tests_sql(AGE_BAND_SQL, "age_band")
+CTR_TESTS_BY_GENDER_SQL = _segment_tests_sql(f"CASE WHEN gender IS NOT NULL THEN {GENDER_LABEL_SQL} END", "gender")
 
 LINEARIZED_TTEST_SQL = f"""WITH {_sql.user_ctr_cte(START, END, sorted({g for p in PAIRS for g in p}))},
 pairs AS (SELECT * FROM (VALUES {', '.join(f'({c}, {t})' for c, t in PAIRS)}) p(control, treatment)),
@@ -512,6 +539,7 @@ REFERENCE_SQL = {
     "experiment_pairwise_tests": EXPERIMENT_PAIRWISE_TESTS_SQL,
     "ctr_tests_by_segment": CTR_TESTS_BY_SEGMENT_SQL,
     "ctr_tests_by_age_band": CTR_TESTS_BY_AGE_BAND_SQL,
+    "ctr_tests_by_gender": CTR_TESTS_BY_GENDER_SQL,
     "linearized_ttest": LINEARIZED_TTEST_SQL,
     "smoothed_ctr_tests": SMOOTHED_CTR_TESTS_SQL,
 }
