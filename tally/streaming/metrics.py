@@ -4,9 +4,12 @@ The feed and the messenger are read as two streams, tagged and unioned, and
 aggregated into tumbling 15-minute windows under one event-time watermark
 (the largest time read across both streams minus the allowed delay). A
 window is emitted once, in append mode, after the watermark passes its end;
-rows older than the watermark may be dropped. Exact distinct counts use
-``size(collect_set(...))`` because streams do not support distinct
-aggregates; that state holds the distinct users of each open window only.
+rows older than the watermark may be dropped. Streams do not support
+distinct aggregates, so exact distinct users come from two chained
+aggregations: first one row per (window, source, user) with its counters,
+then per window the number of those rows and the sums. The first state is
+keyed by user and spread over all tasks, so a busy window never puts its
+whole user set into one state row.
 """
 
 from __future__ import annotations
@@ -52,19 +55,28 @@ def stream_bucket_metrics(
         )
     )
     is_feed, is_msg = F.col("_feed"), ~F.col("_feed")
-    agg = (
+    width = f"{minutes} minutes"
+    # one row per (window, source, user); rows without a user form their own row
+    per_user = (
         tagged.withWatermark("time", delay)
-        .groupBy(F.window("time", f"{minutes} minutes").alias("_w"))
+        .groupBy(F.window("time", width).alias("_w"), "_feed", "user_id")
         .agg(
-            F.size(F.collect_set(F.when(is_feed, F.col("user_id")))).alias("uniq_users"),
-            F.count_if(is_feed & (F.col("action") == "like")).alias("likes"),
-            F.count_if(is_feed & (F.col("action") == "view")).alias("views"),
-            F.count_if(is_feed).alias("_feed_rows"),
-            F.size(F.collect_set(F.when(is_msg, F.col("user_id")))).alias("uniq_message_users"),
-            F.count(F.when(is_msg, F.col("receiver_id"))).alias("messages_amount"),
-            F.count_if(is_msg).alias("_message_rows"),
+            F.count_if(F.col("action") == "like").alias("_likes"),
+            F.count_if(F.col("action") == "view").alias("_views"),
+            F.count("receiver_id").alias("_receivers"),
+            F.count(F.lit(1)).alias("_rows"),
         )
     )
+    # the same window again, from the first window's event time; users counted once each
+    agg = per_user.groupBy(F.window(F.window_time("_w"), width).alias("_w")).agg(
+        F.count(F.when(is_feed, F.col("user_id"))).alias("uniq_users"),
+        F.coalesce(F.sum(F.when(is_feed, F.col("_likes"))), F.lit(0)).alias("likes"),
+        F.coalesce(F.sum(F.when(is_feed, F.col("_views"))), F.lit(0)).alias("views"),
+        F.coalesce(F.sum(F.when(is_feed, F.col("_rows"))), F.lit(0)).alias("_feed_rows"),
+        F.count(F.when(is_msg, F.col("user_id"))).alias("uniq_message_users"),
+        F.coalesce(F.sum(F.when(is_msg, F.col("_receivers"))), F.lit(0)).alias("messages_amount"),
+        F.coalesce(F.sum(F.when(is_msg, F.col("_rows"))), F.lit(0)).alias("_message_rows"),
+    )
     return agg.where((F.col("_feed_rows") > 0) & (F.col("_message_rows") > 0)).select(
         F.col("_w.start").alias("bucket_start"),
         F.to_date(F.col("_w.start")).alias("date"),
