@@ -40,3 +40,13 @@ def test_age_band_tests_read_only_needed_columns(spark):
     text = _plan(experiments.ctr_tests_by_age_band(spark, data_dir()))
     assert "ReadSchema: struct<user_id:bigint,action:string,time:timestamp,exp_group:int,age:int>" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_stream_metrics_hold_no_per_window_user_sets(spark):
+    from tally.streaming.metrics import read_stream, stream_bucket_metrics
+
+    d = data_dir()
+    df = stream_bucket_metrics(read_stream(spark, d, "feed_actions"), read_stream(spark, d, "message_actions"))
+    text = df._jdf.queryExecution().analyzed().toString()
+    assert "collect_set" not in text
+    assert text.count("Aggregate [") >= 2
