@@ -177,9 +177,12 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def keep_good_documents(docs: DataFrame, text_column: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text passes, with their columns as they were."""
-    name = free_name(docs, "counts")
-    passed = text_counts(docs, text_column, name).where(~base_failed(F.col(name)))
-    good = fit_rules(passed.select(votes(F.col(name)).alias("votes"))).probability_good(votes(F.col(name)))
+    name = free_name(docs, "judged")
+    judged = F.struct(base_failed(F.col(name)).alias("failed"), votes(F.col(name)).alias("votes"))
+    # Stored first: a filter on the counts would repeat all the work behind them.
+    docs = stored(text_counts(docs, text_column, name).withColumn(name, judged), "judged-documents")
+    passed = docs.where(~F.col(f"{name}.failed"))
+    good = fit_rules(passed.select(f"{name}.votes")).probability_good(F.col(f"{name}.votes"))
     return passed.where(good >= least).drop(name)
 
 
