@@ -2,17 +2,19 @@
 
 Every distinct text gets one MinHash label per tree; texts are sorted into the trees'
 prefix tries, and texts that share a long enough prefix in any tree are candidates.
-Each candidate pair is then verified on the exact shingle sets. Copies of a text are
-folded into one entry before the search, so a text repeated a million times costs one
-entry and no pairs; a crowded trie node is worked on in blocks by many tasks.
+Candidates that hang together form a group, whose pairs are then verified on the exact
+shingle sets. Copies of a text are folded into one entry before the search, so a text
+repeated a million times costs one entry; a crowded trie node or group is worked on in
+blocks by many tasks, which report counts and connections rather than pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tally.llm.shingles import hash_shingles, in_chunks, mix
 
 LONGEST_PREFIX = 8
 NODE_BLOCK = 2048
+SET_BLOCK = 256
 
 
 def prefix_length(threshold: float, trees: int, target_recall: float) -> int:
@@ -38,17 +41,21 @@ def prefix_length(threshold: float, trees: int, target_recall: float) -> int:
 
 
 def _minhash(texts: list[str | None], words: int, size: int) -> np.ndarray:
-    """MinHash signatures, one row of ``size`` 32-bit values per text; all ones without words."""
+    """MinHash signatures, one row of ``size`` bytes per text; all ones without words.
+
+    The low byte of each minimum is kept. Different minima agree in it once in 256 times,
+    which adds a few candidates and loses none.
+    """
     random = np.random.Generator(np.random.PCG64(11))
     factors = random.integers(1, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
-    out = np.full((len(texts), size), 0xFFFFFFFF, np.uint32)
+    out = np.full((len(texts), size), 0xFF, np.uint8)
     for begin, end in in_chunks(texts, 1 << 19):
         hashes, offsets = hash_shingles(texts[begin:end], words)
         has_words = np.flatnonzero(np.diff(offsets))
         if len(has_words):
             for k in range(size):
                 values = ((hashes * factors[k]) >> np.uint64(32)).astype(np.uint32)
-                out[begin + has_words, k] = np.minimum.reduceat(values, offsets[has_words])
+                out[begin + has_words, k] = np.minimum.reduceat(values, offsets[has_words]).astype(np.uint8)
     return out
 
 
@@ -68,60 +75,109 @@ def _signer(words: int, trees: int, depth: int):
 def _node_maker(trees: int, depth: int):
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32)
+            signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8)
             labels = signatures.reshape(-1, trees, depth).astype(np.uint64)
             node = np.broadcast_to(np.arange(trees, dtype=np.uint64), labels.shape[:2]).copy()
             for level in range(depth):
                 node = mix(node * np.uint64(0x100000001B3) + labels[:, :, level])
             keys = batch.column("text_key").take(pa.array(np.repeat(np.arange(len(labels)), trees)))
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.array(node.view(np.int64).ravel()), pa.array(np.tile(np.arange(trees, dtype=np.int32), len(labels)))],
-                ["text_key", "node", "tree"],
-            )
+            yield pa.RecordBatch.from_arrays([keys, pa.array(node.view(np.int64).ravel())], ["text_key", "node"])
 
     return nodes
 
 
-def _matcher(trees: int, depth: int, least_agreement: float):
-    """Pairs inside each trie node whose signatures agree enough, each reported by its first common tree."""
-
-    def match_runs(table: pa.Table) -> pa.RecordBatch:
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, trees, depth)
-        tree, side = table.column("tree").to_numpy(), table.column("side").to_numpy()
-        units = np.stack([table.column(name).to_numpy() for name in ("node", "low", "high")])
-        across = units[1] != units[2]
-        run_end = np.append(np.flatnonzero((units[:, 1:] != units[:, :-1]).any(0)) + 1, table.num_rows)
-        last = run_end[np.searchsorted(run_end, np.arange(table.num_rows), side="right")]
-        left, right = [], []
-        active, step = np.arange(table.num_rows), 0
-        while len(active):
-            step += 1
-            active = active[active + step < last[active]]
-            for part in np.array_split(active, len(active) // 20000 + 1):
-                i = part[~across[part] | (side[part] != side[part + step])]
-                same = signatures[i] == signatures[i + step]
-                good = (same.mean((1, 2)) >= least_agreement) & (same.all(2).argmax(1) == tree[i])
-                left.append(i[good])
-                right.append(i[good] + step)
-        keys = table.column("text_key")
-        pairs = [keys.take(pa.array(np.concatenate(x or [np.empty(0, np.int64)]))).combine_chunks() for x in (left, right)]
-        return pa.Table.from_arrays(pairs, ["a", "b"])
+def _components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` entries the first entry that the pairs connect it with."""
+    root, before = np.arange(size), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        low = np.minimum(root[left], root[right])
+        np.minimum.at(root, root[left], low)
+        np.minimum.at(root, root[right], low)
+        root = root[root]
+    return root
+
+
+def _in_units(judge: Callable[[pa.Table], pa.Table], names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``judge`` to whole runs of rows with equal values in ``names``; the rows come sorted by them."""
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None  # the last node may go on in the next batch
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []  # the last run may go on in the next batch
+        last = None
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([waiting, table]) if waiting is not None else table
-            units = np.stack([table.column(name).to_numpy() for name in ("node", "low", "high")])
-            breaks = np.flatnonzero((units[:, 1:] != units[:, :-1]).any(0))
-            cut = int(breaks[-1]) + 1 if len(breaks) else 0
-            if cut:
-                yield from match_runs(table.slice(0, cut)).to_batches()
-            waiting = table.slice(cut)
-        if waiting is not None and waiting.num_rows:
-            yield from match_runs(waiting).to_batches()
+            if not batch.num_rows:
+                continue
+            keys = [batch.column(name) for name in names]
+            change = np.zeros(batch.num_rows - 1, bool)
+            for key in keys:
+                change |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
+            first = tuple(key[0].as_py() for key in keys)
+            for begin, end in zip(cuts, cuts[1:]):
+                if waiting and (begin or first != last):
+                    yield from judge(pa.Table.from_batches(waiting)).to_batches()
+                    waiting = []
+                waiting.append(batch.slice(begin, end - begin))
+            last = tuple(key[-1].as_py() for key in keys)
+        if waiting:
+            yield from judge(pa.Table.from_batches(waiting)).to_batches()
+
+    return run
+
+
+def _alike(signatures: np.ndarray, side: np.ndarray, across: bool, least_agreement: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows, of different sides if ``across``, whose signatures agree enough."""
+    for row in range(len(signatures) - 1):
+        other = np.arange(row + 1, len(signatures))
+        if across:
+            other = other[side[other] != side[row]]
+        other = other[(signatures[other] == signatures[row]).mean(1) >= least_agreement]
+        if len(other):
+            yield np.full(len(other), row), other
+
+
+def _grouper(size: int, least_agreement: float):
+    """Ties the texts of a trie node that may be similar to the first of them."""
+
+    def group(table: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, size)
+        across = table.column("low")[0] != table.column("high")[0]
+        pairs = list(_alike(signatures, table.column("side").to_numpy(), across, least_agreement))
+        left, right = (np.concatenate([pair[k] for pair in pairs] or [np.empty(0, np.int64)]) for k in (0, 1))
+        root = _components(table.num_rows, left, right)
+        tied = np.flatnonzero(root != np.arange(len(root)))
+        keys = table.column("text_key")
+        return pa.table([keys.take(pa.array(tied)), keys.take(pa.array(root[tied]))], ["a", "b"])
+
+    return group
+
+
+def _linker(size: int, threshold: float, least_agreement: float):
+    """Compares the shingle sets in a block: what each text is linked with, and the first text that links lead to."""
+
+    def link(table: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, size)
+        sets = [np.frombuffer(value.as_buffer(), np.int64) for value in table.column("shingles")]
+        copies = table.column("copies").to_numpy()
+        across = table.column("low")[0] != table.column("high")[0]
+        near, left, right = np.zeros(len(sets), np.int64), [], []
+        for rows, others in _alike(signatures, table.column("side").to_numpy(), across, least_agreement):
+            row = rows[0]
+            joined = np.concatenate([sets[k] for k in others])
+            place = np.minimum(np.searchsorted(sets[row], joined), len(sets[row]) - 1)
+            lengths = np.array([len(sets[k]) for k in others])
+            common = np.add.reduceat(sets[row][place] == joined, np.cumsum(lengths) - lengths, dtype=np.int64)
+            linked = others[common >= threshold * (len(sets[row]) + lengths - common)]
+            near[row] += copies[linked].sum()
+            near[linked] += copies[row]
+            left.append(np.full(len(linked), row))
+            right.append(linked)
+        root = _components(len(sets), *(np.concatenate(x or [np.empty(0, np.int64)]) for x in (left, right)))
+        some = np.flatnonzero(near)
+        keys = table.column("text_key")
+        return pa.table([keys.take(pa.array(some)), keys.take(pa.array(root[some])), pa.array(near[some])], ["a", "b", "near"])
 
-    return match
+    return link
 
 
 def _set_maker(words: int):
@@ -130,42 +186,44 @@ def _set_maker(words: int):
             texts, found = batch.column("text").to_pylist(), []
             for begin, end in in_chunks(texts):
                 hashes, offsets = hash_shingles(texts[begin:end], words)
-                found += [np.unique(hashes[a:b]).tobytes() for a, b in zip(offsets, offsets[1:])]
+                found += [np.unique(hashes[a:b].view(np.int64)).tobytes() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(found, pa.binary())], ["text_key", "shingles"])
 
     return sets
 
 
-def _verifier(threshold: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for left, right in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                a, b = np.frombuffer(left.as_buffer(), np.int64), np.frombuffer(right.as_buffer(), np.int64)
-                both = np.concatenate((a, b))
-                both.sort()
-                common = np.count_nonzero(both[1:] == both[:-1])
-                good.append(common >= threshold * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+def _in_blocks(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Split each ``key``'s rows into blocks of about ``size`` and pair every block with itself and each other one.
 
-    return verify
+    Adds ``side`` (the row's block), ``low`` and ``high`` (the pair's blocks). ``rows`` has
+    the columns ``text_key`` and ``members``, the number of rows with its key. Rows come
+    sorted, each pair of blocks in one task.
+    """
+    blocks = F.ceil(F.col("members") / size).cast("int")
+    sides = rows.withColumn("side", F.pmod(F.hash("text_key"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    units = sides.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other", "members")
+    return units.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
 
 
-def similar_texts(
+def linked_texts(
     texts: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
     trees: int = 20,
     target_recall: float = 0.9995,
 ) -> tuple[DataFrame, DataFrame]:
-    """Distinct texts, and the pairs among them whose word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Distinct texts, and which of them are linked: whose word shingles have a Jaccard similarity of ``threshold`` or more.
 
     ``texts`` has the columns ``id`` and ``text``. The first result has a row per
     distinct text: ``text_key`` (128-bit digest), ``first_id`` (smallest id) and
-    ``copies``. The second has ``a`` and ``b``, the keys of two different texts, each
-    pair once. Texts without words are in no pair.
+    ``copies``. The second has rows for each text with links: ``a`` (its key), ``near``
+    (rows of ``texts`` with other texts that it is linked to; to be summed) and ``b`` (the
+    key of a text that links lead to, or its own). All pairs are compared, but none is
+    written out, so a thousand texts that are all alike cost a thousand rows. Texts
+    without words have no links.
     """
     depth = prefix_length(threshold, trees, target_recall)
+    size = trees * depth
     keyed = texts.select("id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
     signed = keyed.mapInArrow(_signer(words, trees, depth), f"text_key binary, id {id_type}, signature binary")
@@ -176,62 +234,45 @@ def similar_texts(
         "distinct-texts",
     )
 
-    no_words = bytes([255]) * (4 * trees * depth)
-    searched = distinct.where(F.col("signature") != F.lit(no_words)).select("text_key", "signature")
-    nodes = searched.mapInArrow(_node_maker(trees, depth), "text_key binary, node bigint, tree int")
-    shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / NODE_BLOCK).cast("int")
-    side = F.pmod(F.hash("text_key"), blocks)
-    members = (
-        nodes.join(shared, "node")
-        .select("text_key", "node", "tree", side.alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("text_key", "node", "tree", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    )
+    searched = distinct.where(F.col("signature") != F.lit(bytes([255]) * size)).select("text_key", "signature", "copies")
+    nodes = searched.mapInArrow(_node_maker(trees, depth), "text_key binary, node bigint")
+    shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     # Four standard errors below the threshold, so that the estimate loses no pair that counts.
-    least_agreement = threshold - 4 * (threshold * (1 - threshold) / (trees * depth)) ** 0.5
-    candidates = stored(
-        members.join(searched, "text_key")
-        .repartition("node", "low", "high")
-        .sortWithinPartitions("node", "low", "high")
-        .mapInArrow(_matcher(trees, depth, least_agreement), "a binary, b binary"),
-        "candidate-pairs",
+    least_agreement = threshold - 4 * (threshold * (1 - threshold) / size) ** 0.5
+    in_nodes = nodes.join(shared, "node").join(searched.drop("copies"), "text_key")
+    ties = _in_blocks(in_nodes, "node", NODE_BLOCK).mapInArrow(
+        _in_units(_grouper(size, least_agreement), ["node", "low", "high"]), "a binary, b binary"
     )
+    groups = stored(connected_components(ties).withColumnsRenamed({"node": "text_key", "root": "group"}), "candidate-groups")
 
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    sets = stored(
+    # The groups grow with the corpus, so they are never broadcast.
+    sets = (
         keyed.select("text_key", "text")
-        .join(wanted, "text_key", "left_semi")
+        .join(groups.select("text_key").hint("merge"), "text_key", "left_semi")
         .mapInArrow(_set_maker(words), "text_key binary, shingles binary")
         .groupBy("text_key")
-        .agg(F.first("shingles").alias("shingles")),
-        "shingle-sets",
+        .agg(F.first("shingles").alias("shingles"))
     )
-    pairs = (
-        candidates.join(sets.withColumnsRenamed({"text_key": "a", "shingles": "shingles_a"}), "a")
-        .join(sets.withColumnsRenamed({"text_key": "b", "shingles": "shingles_b"}), "b")
-        .mapInArrow(_verifier(threshold), "a binary, b binary")
+    members = groups.join(groups.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "group")
+    links = _in_blocks(members.join(searched, "text_key").join(sets, "text_key"), "group", SET_BLOCK).mapInArrow(
+        _in_units(_linker(size, threshold, least_agreement), ["group", "low", "high"]), "a binary, b binary, near bigint"
     )
-    return distinct.drop("signature"), stored(pairs, "similar-pairs")
+    return distinct.drop("signature"), stored(links, "links")
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
     """One row per document with the class of near-duplicates that it belongs to.
 
-    Two documents are linked when their texts are equal or pass ``similar_texts``;
+    Two documents are linked when their texts are equal or pass ``linked_texts``;
     classes are what links connect. Columns: the id, ``class_id`` (smallest id of the
     class), ``class_size`` and ``n_links`` (documents linked to this one). Null and
     empty texts are equal to each other and to nothing else. Repeated rows count as
     separate documents. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    distinct, pairs = similar_texts(texts, **search)
-    both_ways = pairs.union(pairs.select("b", "a"))
-    neighbours = (
-        both_ways.join(distinct.select(F.col("text_key").alias("b"), "copies"), "b")
-        .groupBy(F.col("a").alias("text_key"))
-        .agg(F.sum("copies").alias("near"))
-    )
-    roots = connected_components(pairs).withColumnRenamed("node", "text_key")
+    distinct, links = linked_texts(texts, **search)
+    neighbours = links.groupBy(F.col("a").alias("text_key")).agg(F.sum("near").alias("near"))
+    roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "text_key")
     placed = (
         distinct.join(neighbours, "text_key", "left")
         .join(roots, "text_key", "left")
