@@ -16,12 +16,13 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def floor_div(num: Column | str, den: Column | str) -> Column:
-    """Exact floor(num / den) of two whole numbers; null when den is 0."""
-    num, den = _col(num), _col(den)
-    return F.when(
-        den != 0,
-        F.floor(num.cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long"),
-    )
+    """Exact floor(num / den) of two whole numbers that aren't negative; null when den is 0.
+
+    Whole-number division: dividing decimals would round to a few places first, which
+    turns a quotient just below a whole number into that number.
+    """
+    num, den = _col(num).cast("decimal(38,0)"), _col(den).cast("decimal(38,0)")
+    return F.when(den != 0, F.call_function("div", num, den))
 
 
 def truncated_percent(num: Column | str, den: Column | str) -> Column:

@@ -49,10 +49,22 @@ def as_timestamp(value: str | dt.datetime) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def instant(moment: dt.datetime) -> Column:
+    """A moment in UTC as a timestamp, whatever the time zone of the machine or the session.
+
+    A plain datetime is taken as UTC. The expression folds to a literal, so filters on
+    it reach the scan.
+    """
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def day_start(day: str | dt.date) -> Column:
-    """Midnight (UTC) starting ``day``, as a timestamp literal."""
+    """Midnight (UTC) starting ``day``, as a timestamp."""
     d = as_date(day)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp")
+    return instant(dt.datetime(d.year, d.month, d.day))
 
 
 def day_end(day: str | dt.date) -> Column:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.timefuncs import date_lit
+from tally.functions.timefuncs import as_date, date_lit, day_end, day_start, utc_date
 from tally.jobs import _sql
 from tally.jobs._common import tables
 from tally.plans import etl as plan
 from tally.session import output_dir
-from tally.sources import overwrite_partitions
+from tally.sources import empty_partitions, overwrite_partitions
 from tally.sources.schemas import DAILY_SLICES
 
 # The day of a nightly run, and a three-day backfill range.
@@ -62,11 +64,18 @@ def daily_slices_load(
     """Build the slices of each day in [start, end] and load them into a day-partitioned table.
 
     Only the loaded days' partitions are replaced, so a retried or repeated
-    load gives the same table and other days stay untouched.
+    load gives the same table and other days stay untouched. A loaded day without feed
+    rows is left without rows.
     """
     slices = plan.daily_slices(_profile(spark, tables_dir, start, end))
     path = output_dir(spark, "daily_slices", table_dir)
     overwrite_partitions(slices, path, ["day"])
+    (feed,) = tables(spark, tables_dir, "feed_actions")
+    found = feed.where((F.col("time") >= day_start(start)) & (F.col("time") < day_end(end))).select(utc_date("time").alias("day"))
+    with_rows = {row.day for row in found.distinct().collect()}
+    first, last = as_date(start), as_date(end)
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    empty_partitions(slices, path, "day", [day for day in days if day not in with_rows])
     stored = spark.read.schema(DAILY_SLICES).parquet(path)
     return stored.where(F.col("day").between(date_lit(start), date_lit(end))).select(
         "day", "slice", "metric_values", *plan.COUNTERS

@@ -155,15 +155,19 @@ def ab_test_ctr_report(
     """Whole A/B analysis: CTR, smoothed CTR and linearized likes, each with Welch and rank tests.
 
     The three per-user metrics are stacked into one long table, so each test
-    runs once, grouped by metric. The result table is written and read back.
+    runs once, grouped by metric. All six rows are there, even for a range without users.
+    The result table is written and read back.
     """
     units = _units(spark, tables_dir, start, end, (a, b))
     long = plan.per_user_metrics(units, a, b, alpha)
-    result = plan.two_tests(long, "value", "exp_group", a, b, by=["metric"]).select(
+    names = [(metric, test) for metric in ("ctr", "smoothed_ctr", "linearized_likes") for test in ("welch", "mann_whitney")]
+    expected = spark.createDataFrame(names, "metric string, test string")
+    tests = plan.two_tests(long, "value", "exp_group", a, b, by=["metric"])
+    result = expected.join(tests, ["metric", "test"], "left").select(
         "metric",
         "test",
-        F.col("n_a").cast("long"),
-        F.col("n_b").cast("long"),
+        F.coalesce("n_a", F.lit(0)).cast("long").alias("n_a"),
+        F.coalesce("n_b", F.lit(0)).cast("long").alias("n_b"),
         "mean_a",
         "mean_b",
         "statistic",

@@ -9,7 +9,7 @@ from tally.jobs import _sql
 from tally.jobs._common import tables
 from tally.plans import monitoring as plan
 from tally.session import output_dir
-from tally.sources import append_table
+from tally.sources import overwrite_partitions
 
 # The moment an alert run looks at: the last evening of the sample month.
 AS_OF = "2026-03-30 23:00:00"
@@ -37,14 +37,18 @@ def iqr_bands(spark: SparkSession, tables_dir: str, as_of=AS_OF, a: float = 4.0,
 def metric_alerts(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, a: float = 4.0, n: int = 6, out_dir: str | None = None
 ) -> DataFrame:
-    """Alert run: judge the latest closed bucket of each metric and append the rows to an alerts table."""
+    """Alert run: judge the latest closed bucket of each metric and store the rows under ``as_of``.
+
+    A repeated run for the same moment replaces its own rows.
+    """
     feed, messages = tables(spark, tables_dir, "feed_actions", "message_actions")
     wide = plan.interval_metrics(feed, messages, as_of)
     rows = plan.latest_alerts(plan.iqr_bands(plan.metrics_long(wide), a, n))
     path = output_dir(spark, "metric_alerts", out_dir)
-    append_table(rows.withColumn("as_of", F.lit(str(as_of))), path)
+    overwrite_partitions(rows.withColumn("as_of", F.lit(str(as_of))), path, ["as_of"])
     return (
-        spark.read.parquet(path)
+        spark.read.schema(rows.withColumn("as_of", F.lit("")).schema)
+        .parquet(path)
         .where(F.col("as_of") == str(as_of))
         .select("metric", "bucket_start", "value", "previous_value", "change", "low", "up", "is_alert", "message")
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tally.functions.timefuncs import parse_timestamp
 from tally.jobs._common import tables
 from tally.plans import orders as plan
 from tally.session import output_dir
-from tally.sources import write_table
+from tally.sources import EXACT_CSV, SCHEMAS, write_table
 
 
 def _orders(spark, tables_dir) -> DataFrame:
@@ -126,18 +128,32 @@ def delivery_kpi_summary(spark: SparkSession, tables_dir: str, out_dir: str | No
 def ingest_delivery_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the order export once per id; orders whose times run backwards go to a quarantine table.
 
-    Writes ``clean`` (valid orders) and ``quarantine`` (the rest) under the
-    output folder and returns both, flagged by ``valid``.
+    Writes one table, in which the folder ``valid=true`` holds the valid orders and
+    ``valid=false`` the others, and returns it.
     """
-    root = output_dir(spark, "delivery_orders", out_dir)
+    path = output_dir(spark, "delivery_orders", out_dir)
     flagged = plan.flag_time_order(_orders(spark, tables_dir))
-    staged = write_table(flagged, f"{root}/staged")
-    stored = spark.read.parquet(staged)
-    write_table(stored.where(F.col("valid")).drop("valid"), f"{root}/clean")
-    write_table(stored.where(~F.col("valid")).drop("valid"), f"{root}/quarantine")
-    clean = spark.read.parquet(f"{root}/clean").withColumn("valid", F.lit(True))
-    quarantine = spark.read.parquet(f"{root}/quarantine").withColumn("valid", F.lit(False))
-    return clean.unionByName(quarantine)
+    flagged.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    return spark.read.schema(flagged.schema).parquet(path).select(*flagged.columns)
+
+
+# What the CSV reader is to take for null in place of the empty text: no character of any script.
+NOTHING = "\uffff"
+
+
+def load_order_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load an order export from CSV text with a header into a typed table, and return the table.
+
+    Types are declared. Timestamps are ISO text with their offset. A value that doesn't
+    fit its column makes the load fail. Unquoted nothing is null and quoted nothing is
+    empty text; white space, quotes, backslashes and line breaks stay as they are.
+    """
+    fields = SCHEMAS["delivery_orders"].fields
+    times = [field.name for field in fields if field.dataType.typeName() == "timestamp"]
+    text = StructType([StructField(f.name, StringType()) if f.name in times else f for f in fields])
+    rows = spark.read.schema(text).options(**EXACT_CSV).options(mode="FAILFAST", nullValue=NOTHING).csv(csv_path)
+    typed = rows.withColumns({name: parse_timestamp(name) for name in times})
+    return spark.read.schema(typed.schema).parquet(write_table(typed, output_dir(spark, "loaded_orders", out_dir)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

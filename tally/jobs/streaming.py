@@ -9,17 +9,12 @@ from tally.session import output_dir, prepare
 from tally.streaming.alerts import JUDGED_COLUMNS, run_alert_stream
 from tally.streaming.metrics import DEFAULT_DELAY, run_metrics_stream
 
-STREAM_TIMEOUT_SECONDS = 1800
 JUDGED_SCHEMA = "metric string, bucket_start timestamp, value double, low double, up double, is_alert boolean"
 
 
 def _finish(query) -> None:
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    """Wait until a stream has read all that is there, however long it takes; its failure is raised here."""
+    query.awaitTermination()
 
 
 def stream_interval_metrics(

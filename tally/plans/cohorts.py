@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.numeric import ratio, truncate_to_long
+from tally.functions.numeric import ratio, truncated_percent
 from tally.functions.stats import log_choose, normal_upper_p
 from tally.functions.timefuncs import as_date, date_grid, epoch_seconds_date
 from tally.operators.relational import with_row
@@ -121,7 +121,7 @@ def retention(
         )
     )
     return pooled.withColumn("retention", ratio("returned", "installs")).withColumn(
-        "retention_pct", truncate_to_long(F.col("retention") * 100)
+        "retention_pct", truncated_percent("returned", "installs")
     )
 
 
@@ -144,7 +144,7 @@ def two_proportion_ztest(ret: DataFrame, a: str, b: str) -> DataFrame:
         F.max(F.when(F.col("period") == b, F.col("returned"))).alias("returned_b"),
     )
     ia, ib = F.col("installs_a").cast("double"), F.col("installs_b").cast("double")
-    pooled = (F.col("returned_a") + F.col("returned_b")).cast("double") / (ia + ib)
+    pooled = ratio(F.col("returned_a") + F.col("returned_b"), ia + ib)
     valid = (F.col("installs_a") > 0) & (F.col("installs_b") > 0) & (pooled > 0) & (pooled < 1)
     z = F.when(
         valid,
@@ -224,9 +224,11 @@ def payer_overlap_probability(events: DataFrame, payments: DataFrame) -> DataFra
     """Hypergeometric chance of each registration cohort's payer count, exactly and at least.
 
     N installing players of whom K paid; a cohort of n players holds k payers.
-    p_exact = C(K,k) C(N-K,n-k) / C(N,n) via log-gamma; p_at_least sums the
-    terms for k..min(n, K), each from the previous one by the ratio of
-    consecutive terms, inside the cohort's row (no row is generated per term).
+    p_exact = C(K,k) C(N-K,n-k) / C(N,n) via log-gamma. p_at_least comes from the
+    smaller tail, whose terms are summed from k outward, each from the previous one
+    by their ratio, inside the cohort's row: the terms for k..min(n, K) above the
+    mean, else 1 minus those for 0..k-1. Terms 40 standard deviations out are below any
+    double's precision, so the sum stops there, at a few terms per root of the cohort's size.
     """
     reg = registrations(events)
     payers = payments.select("player_id").distinct().withColumn("_paid", F.lit(1))
@@ -237,27 +239,30 @@ def payer_overlap_probability(events: DataFrame, payments: DataFrame) -> DataFra
     )
     seg = with_row(seg, totals)
     N, K, n, k = (F.col(c).cast("double") for c in ("_N", "_K", "n", "k"))
-    top = F.least(F.col("n"), F.col("_K"))
-
-    def step(acc, j):
-        # P(j + 1) = P(j) * (K - j)(n - j) / ((j + 1)(N - K - n + j + 1))
-        j = j.cast("double")
-        term = acc["term"] * (K - j) * (n - j) / ((j + 1.0) * (N - K - n + j + 1.0))
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
-
-    tail = F.aggregate(
-        F.sequence(F.col("k"), top - 1),
-        F.struct(F.col("p_exact").alias("term"), F.col("p_exact").alias("total")),
-        step,
-        lambda acc: acc["total"],
-    )
+    mean = n * K / N
+    deviation = F.sqrt(mean * (1.0 - K / N) * (N - n) / F.greatest(N - 1.0, F.lit(1.0)))
+    reach = (40.0 * deviation + 40.0).cast("long")
+    upper = F.col("k") >= mean
+    first, last = F.greatest(F.lit(0), F.col("_K") + F.col("n") - F.col("_N")), F.least(F.col("n"), F.col("_K"))
+    steps = F.least(reach, F.when(upper, last - F.col("k")).otherwise(F.col("k") - first))
+
+    def step(total, i):
+        # P(j + 1) = P(j) * (K - j)(n - j) / ((j + 1)(N - K - n + j + 1)), and the same downward
+        j = F.when(upper, F.col("k") + i - 1).otherwise(F.col("k") - i).cast("double")
+        up = F.when((j + 1.0) * (N - K - n + j + 1.0) != 0, (K - j) * (n - j) / ((j + 1.0) * (N - K - n + j + 1.0)))
+        term = total["term"] * F.when(upper, up).otherwise(1.0 / up)
+        return F.struct(term.alias("term"), (total["sum"] + term).alias("sum"))
+
+    start = F.struct(F.col("p_exact").alias("term"), F.lit(0.0).alias("sum"))
+    outward = F.when(steps > 0, F.aggregate(F.sequence(F.lit(1).cast("long"), steps), start, step, lambda total: total["sum"])).otherwise(0.0)
+    at_least = F.when(upper, F.col("p_exact") + outward).otherwise(1.0 - outward)
     exact = seg.withColumn("p_exact", F.exp(log_choose(K, k) + log_choose(N - K, n - k) - log_choose(N, n)))
     return exact.select(
         "segment",
         F.col("n").cast("long"),
         F.col("k").cast("long"),
         "p_exact",
-        F.least(F.when(F.col("k") < top, tail).otherwise(F.col("p_exact")), F.lit(1.0)).alias("p_at_least"),
+        F.greatest(F.lit(0.0), F.least(at_least, F.lit(1.0))).alias("p_at_least"),
     )
 
 

@@ -140,28 +140,20 @@ def slice_by_os(profile: DataFrame) -> DataFrame:
 
 
 def daily_slices(profile: DataFrame) -> DataFrame:
-    """The age, gender and OS slices of every day in ``profile``, from one grouping-sets aggregate.
+    """The age, gender and OS slices of every day in ``profile``, from one aggregate.
 
-    Columns: day, slice, metric_values and the six counters. One shuffle
-    serves all three slices; the age slice is then completed with empty bands.
+    Columns: day, slice, metric_values and the six counters. Each profile row becomes
+    one entry for its gender, one for its OS and one for every age band, with zeros in
+    the bands that it isn't in, so that all bands are present. Entries are combined
+    before the shuffle.
     """
-    keyed = profile.select(
-        "day",
-        bin_right_closed(F.col("age"), AGE_EDGES, AGE_LABELS).alias("_age"),
-        F.when(F.col("gender").isNotNull(), recode(F.col("gender"), GENDER_LABELS)).alias("_gender"),
-        F.col("os").alias("_os"),
-        *COUNTERS,
-    )
-    sets = keyed.groupingSets(
-        [["day", "_age"], ["day", "_gender"], ["day", "_os"]], "day", "_age", "_gender", "_os"
-    ).agg(*_sums(), F.grouping_id().alias("_gid"))
-    # grouping_id bits follow (day, _age, _gender, _os); a set's own key is the unset bit.
-    age_rows = sets.where(F.col("_gid") == 3).select("day", F.col("_age").alias("metric_values"), *COUNTERS)
-    gender_rows = sets.where((F.col("_gid") == 5) & F.col("_gender").isNotNull()).select(
-        "day", F.lit("gender").alias("slice"), F.col("_gender").alias("metric_values"), *COUNTERS
-    )
-    os_rows = sets.where((F.col("_gid") == 6) & F.col("_os").isNotNull()).select(
-        "day", F.lit("os").alias("slice"), F.col("_os").alias("metric_values"), *COUNTERS
-    )
-    age = _age_grid(age_rows).select("day", F.lit("age").alias("slice"), "metric_values", *COUNTERS)
-    return gender_rows.unionByName(age).unionByName(os_rows)
+    band = bin_right_closed(F.col("age"), AGE_EDGES, AGE_LABELS)
+
+    def entry(name: str, value: F.Column, counts: F.Column | None = None) -> F.Column:
+        counters = [F.col(c) if counts is None else F.when(counts, F.col(c)).otherwise(0) for c in COUNTERS]
+        return F.struct(F.lit(name).alias("slice"), value.alias("metric_values"), *[c.cast("long").alias(n) for c, n in zip(counters, COUNTERS)])
+
+    entries = [entry("gender", F.when(F.col("gender").isNotNull(), recode(F.col("gender"), GENDER_LABELS))), entry("os", F.col("os"))]
+    entries += [entry("age", F.lit(label), band == label) for label in AGE_LABELS]
+    rows = profile.select("day", F.inline(F.array(*entries))).where(F.col("metric_values").isNotNull())
+    return rows.groupBy("day", "slice", "metric_values").agg(*_sums())

@@ -60,6 +60,17 @@ def _pooled(units: DataFrame, name: str) -> DataFrame:
     return units.groupBy("exp_group").agg(ratio(F.sum("likes"), F.sum("views")).alias(name))
 
 
+def _pooled_of(units: DataFrame, group: int, name: str) -> DataFrame:
+    """One row with a group's pooled CTR, null when the group is absent."""
+    return units.where(F.col("exp_group") == group).agg(ratio(F.sum("likes"), F.sum("views")).alias(name))
+
+
+def _smoothed(alpha: float) -> F.Column:
+    """Shrunk toward ``_prior``; the prior itself where there is nothing to weigh."""
+    likes, views = F.col("likes") + F.lit(float(alpha)) * F.col("_prior"), F.col("views") + F.lit(float(alpha))
+    return F.coalesce(F.when(F.col("_prior").isNotNull(), F.try_divide(likes, views)), F.col("_prior"))
+
+
 def smoothed_ctr(units: DataFrame, alpha: float = 5.0, prior_group: int | None = None) -> DataFrame:
     """(likes + alpha * prior) / (views + alpha), with prior the pooled CTR of the user's own group.
 
@@ -71,12 +82,9 @@ def smoothed_ctr(units: DataFrame, alpha: float = 5.0, prior_group: int | None =
         priors = _pooled(units, "_prior")
         joined = units.join(F.broadcast(priors), on="exp_group", how="left")
     else:
-        prior = _pooled(units.where(F.col("exp_group") == prior_group), "_prior").select("_prior")
+        prior = _pooled_of(units, prior_group, "_prior")
         joined = with_row(units, prior)
-    smoothed = (F.col("likes") + F.lit(float(alpha)) * F.col("_prior")) / (
-        F.col("views") + F.lit(float(alpha))
-    )
-    return joined.withColumn("smoothed_ctr", F.when(F.col("_prior").isNotNull(), smoothed)).drop("_prior")
+    return joined.withColumn("smoothed_ctr", _smoothed(alpha)).drop("_prior")
 
 
 def linearized_likes(units: DataFrame, control: int, treatment: int, baseline: str = "control") -> DataFrame:
@@ -92,7 +100,7 @@ def linearized_likes(units: DataFrame, control: int, treatment: int, baseline: s
         base = _pooled(rows, "_base")
         joined = rows.join(F.broadcast(base), on="exp_group", how="left")
     elif baseline == "control":
-        base = _pooled(rows.where(F.col("exp_group") == control), "_base").select("_base")
+        base = _pooled_of(rows, control, "_base")
         joined = with_row(rows, base)
     else:
         raise ValueError("baseline must be 'control' or 'own'")
@@ -107,14 +115,15 @@ def welch_test(values: DataFrame, value: str, arm: str, a, b, by: Sequence[str]
     """Welch's two-sided t-test of ``value`` between arms ``a`` and ``b`` (per ``by`` group).
 
     Columns: by..., n_a, n_b, mean_a, mean_b, t, df, p_value. Nulls in
-    ``value`` are left out. One aggregate computes both arms' moments.
+    ``value`` aren't counted, but a ``by`` group that has nothing else keeps its row.
+    One aggregate computes both arms' moments.
     """
     v = F.col(value).cast("double")
-    rows = values.where(F.col(arm).isin(a, b) & v.isNotNull())
+    rows = values.where(F.col(arm).isin(a, b))
     in_a, in_b = F.col(arm) == F.lit(a), F.col(arm) == F.lit(b)
     moments = rows.groupBy(*by).agg(
-        F.count_if(in_a).alias("n_a"),
-        F.count_if(in_b).alias("n_b"),
+        F.count(F.when(in_a, v)).alias("n_a"),
+        F.count(F.when(in_b, v)).alias("n_b"),
         F.avg(F.when(in_a, v)).alias("mean_a"),
         F.avg(F.when(in_b, v)).alias("mean_b"),
         F.var_samp(F.when(in_a, v)).alias("_var_a"),
@@ -145,10 +154,11 @@ def rank_counts(values: DataFrame, value: str, arm: str, a, b, by: Sequence[str]
     """
     by = list(by)
     v = F.col(value).cast("double")
-    rows = values.where(F.col(arm).isin(a, b) & v.isNotNull()).select(*by, v.alias("_v"), F.col(arm))
+    rows = values.where(F.col(arm).isin(a, b)).select(*by, v.alias("_v"), F.col(arm))
+    valued = F.col("_v").isNotNull()
     counts = rows.groupBy(*by, "_v").agg(
-        F.count_if(F.col(arm) == F.lit(a)).alias("_ca"),
-        F.count_if(F.col(arm) == F.lit(b)).alias("_cb"),
+        F.count_if(valued & (F.col(arm) == F.lit(a))).alias("_ca"),
+        F.count_if(valued & (F.col(arm) == F.lit(b))).alias("_cb"),
     )
     counts = running_total_before(counts, by, "_v", ["_cb"])
     c = (F.col("_ca") + F.col("_cb")).cast("double")
@@ -166,7 +176,7 @@ def with_mann_whitney(stats: DataFrame) -> DataFrame:
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     n = na + nb
     u = F.col("wins").cast("double") + F.col("ties").cast("double") / 2.0
-    var = na * nb / 12.0 * (n + 1.0 - F.col("_tie_term") / (n * (n - 1.0)))
+    var = na * nb / 12.0 * (n + 1.0 - F.try_divide(F.col("_tie_term"), n * (n - 1.0)))
     valid = (F.col("n_a") > 0) & (F.col("n_b") > 0) & (n > 1) & (var > 0)
     z = F.when(valid, (F.abs(u - na * nb / 2.0) - 0.5) / F.sqrt(var))
     return (
@@ -388,26 +398,20 @@ def per_user_metrics(units: DataFrame, control: int, treatment: int, alpha: floa
     smoothed_ctr shrinks toward each group's own pooled rate; linearized_likes
     uses the control's pooled rate for both groups. Both rates come from one
     small per-group table joined by broadcast, so the user rows are read once.
-    Null values are dropped.
+    Null values stay, so that a metric without any value still shows.
     """
     rows = units.where(F.col("exp_group").isin(control, treatment))
     pooled = _pooled(rows, "_prior")
-    base = pooled.where(F.col("exp_group") == control).select(F.col("_prior").alias("_base"))
+    base = _pooled_of(rows, control, "_base")
     wide = with_row(rows.join(F.broadcast(pooled), on="exp_group", how="left"), base)
-    alpha = F.lit(float(alpha))
-    smoothed = F.when(
-        F.col("_prior").isNotNull(),
-        (F.col("likes") + alpha * F.col("_prior")) / (F.col("views") + alpha),
-    )
     linear = F.col("likes") - F.col("_base") * F.col("views")
-    long = wide.unpivot(
+    return wide.unpivot(
         ["exp_group", "user_id"],
         [
             F.col("ctr").cast("double").alias("ctr"),
-            smoothed.cast("double").alias("smoothed_ctr"),
+            _smoothed(alpha).cast("double").alias("smoothed_ctr"),
             linear.cast("double").alias("linearized_likes"),
         ],
         "metric",
         "value",
     )
-    return long.where(F.col("value").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.numeric import ratio
-from tally.functions.timefuncs import as_timestamp, bucket_start, hour_minute
+from tally.functions.timefuncs import as_timestamp, bucket_start, hour_minute, instant
 from tally.operators.windows import latest_rows, previous_value, rolling_mean, rolling_quantile, series_window
 
 BUCKET_MINUTES = 15
@@ -44,9 +44,9 @@ def monitoring_window(as_of, minutes: int = BUCKET_MINUTES) -> tuple[dt.datetime
 
 def _in_window(df: DataFrame, start, end) -> DataFrame:
     if start is not None:
-        df = df.where(F.col("time") >= F.lit(start).cast("timestamp"))
+        df = df.where(F.col("time") >= instant(start))
     if end is not None:
-        df = df.where(F.col("time") < F.lit(end).cast("timestamp"))
+        df = df.where(F.col("time") < instant(end))
     return df
 
 
@@ -126,8 +126,8 @@ def interval_metrics_gap_filled(
     buckets = spark.range(1).select(
         F.explode(
             F.sequence(
-                F.lit(start).cast("timestamp"),
-                F.lit(last).cast("timestamp"),
+                instant(start),
+                instant(last),
                 F.expr(f"INTERVAL {minutes} MINUTES"),
             )
         ).alias("bucket_start")
@@ -198,7 +198,7 @@ def latest_alerts(bands: DataFrame) -> DataFrame:
         F.lit(": current value "),
         F.coalesce(F.format_number(F.col("value"), 2), F.lit("n/a")),
         F.lit(", change from previous "),
-        F.coalesce(F.format_string("%.2f%%", F.col("change") * 100), F.lit("n/a")),
+        F.when(F.col("change").isNotNull(), F.format_string("%.2f%%", F.col("change") * 100)).otherwise(F.lit("n/a")),
         F.when(F.col("is_alert"), F.lit(" - ALERT")).otherwise(F.lit("")),
     )
     return (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.numeric import ratio, truncated_percent
+from tally.functions.numeric import floor_div, ratio, truncated_percent
 from tally.functions.timefuncs import seconds_between
 from tally.operators.ranking import exact_median
 from tally.operators.relational import equal_width_bin, one_per_key, top_k, value_counts, with_row
@@ -29,8 +29,7 @@ def truncated_mean(col: str) -> F.Column:
     """Mean of a money column truncated toward zero, exactly, from the sum in cents."""
     cents = F.sum(F.col(col) * 100).cast("decimal(38,0)")
     n = F.count(col).cast("decimal(38,0)")
-    whole = F.when(n > 0, F.floor(F.abs(cents) / (n * 100)))
-    return (F.signum(cents) * whole).cast("long")
+    return F.signum(cents).cast("long") * floor_div(F.abs(cents), n * 100)
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Declared schemas, table readers and result writers."""
 
 from tally.sources.schemas import SCHEMAS
-from tally.sources.tables import read_csv, read_table
+from tally.sources.tables import EXACT_CSV, read_csv, read_table
 from tally.sources.sinks import (
     append_table,
+    empty_partitions,
     overwrite_partitions,
     write_csv,
     write_table,
 )
 
 __all__ = [
+    "EXACT_CSV",
     "SCHEMAS",
     "append_table",
+    "empty_partitions",
     "overwrite_partitions",
     "read_csv",
     "read_table",

@@ -45,7 +45,7 @@ def test_ingest_delivery_orders_splits_valid_and_quarantine(spark, scratch):
     result = orders.ingest_delivery_orders(spark, d, out_dir=out)
     ids = read_table(spark, d, "delivery_orders").select("id").distinct().count()
     assert result.count() == ids == result.select("id").distinct().count()
-    assert spark.read.parquet(f"{out}/quarantine").count() == result.where(~F.col("valid")).count()
+    assert spark.read.parquet(f"{out}/valid=false").count() == result.where(~F.col("valid")).count()
 
 
 def test_weekly_report_writes_csv_and_totals_add_up(spark, scratch):
