@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = 3
-SEEDS = 3
-LANES = 16 * SEEDS
+WORDS = 10
+LANES = 5
 
-# A 64-bit word holds four lanes, 16 bits apart. A run of words adds 0 to 15 to each. The
-# two top bits stay clear, so that sums never overflow; lanes are read modulo 2^14.
-_NIBBLES = 0x000F000F000F000F
+# A 64-bit word holds five lanes, 12 bits apart. A run of words adds 0 or 1 to each. The
+# two top bits stay clear, so that sums never overflow; lanes are read modulo 2^12.
+_WIDTH = 12
+_UNITS = sum(1 << _WIDTH * k for k in range(LANES))
 _WORD = (1 << 62) - 1
-_LANE = 1 << 14
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -46,20 +46,17 @@ def fingerprint(text: Column) -> Column:
     tells different documents apart. The rest are the lanes. All sums are modulo 2^62.
     """
     text = F.coalesce(text, F.lit(""))
-    names = [f"w{k}" for k in range(4 * SEEDS)]
+    names = [f"w{k}" for k in range(WORDS)]
 
     def add_run(total: Column, run: Column) -> Column:
-        hashes = [run if seed == 0 else F.xxhash64(run, F.lit(seed)) for seed in range(SEEDS)]
-        parts = [F.shiftrightunsigned(h, 4 * k).bitwiseAND(F.lit(_NIBBLES)) for h in hashes for k in range(4)]
-        return F.struct((total["n"] + 1).alias("n"), *[_add(total[name], part).alias(name) for name, part in zip(names, parts)])
+        parts = [F.shiftrightunsigned(run, k).bitwiseAND(F.lit(_UNITS)) for k in range(WORDS)]
+        sums = [_add(total[name], part).alias(name) for name, part in zip(names, parts)]
+        return F.struct((total["runs"] + 1).alias("runs"), total["exact"].alias("exact"), *sums)
 
     zero = F.lit(0).cast("long")
     exact = F.aggregate(F.split(text, "\n"), zero, lambda total, line: _add(total, F.xxhash64(line).bitwiseAND(F.lit(_WORD))))
-    lanes = F.aggregate(
-        paragraph_runs(text), F.struct(zero.alias("n"), *[zero.alias(name) for name in names]), add_run,
-        lambda total: F.array(total["n"], *[total[name] for name in names]),
-    )
-    return F.concat(F.slice(lanes, 1, 1), F.array(exact), F.slice(lanes, 2, 4 * SEEDS))
+    start = F.struct(zero.alias("runs"), exact.alias("exact"), *[zero.alias(name) for name in names])
+    return F.aggregate(paragraph_runs(text), start, add_run, lambda total: F.array(*[total[name] for name in ["runs", "exact", *names]]))
 
 
 def combine(a: Column, b: Column) -> Column:
@@ -80,11 +77,14 @@ def likeness(a: Column, b: Column) -> Column:
     """
 
     def lanes(of: Column) -> Column:
-        words = F.slice(of, 3, 4 * SEEDS)
-        around = lambda word, k: (
-            F.pmod(2 * F.shiftrightunsigned(word, 16 * k).bitwiseAND(F.lit(_LANE - 1)) - 15 * of[0] + _LANE, F.lit(2 * _LANE)) - _LANE
-        ).cast("double")
-        return F.flatten(F.transform(words, lambda word: F.array(*[around(word, k) for k in range(4)])))
+        size = 1 << _WIDTH
+
+        def around(word: Column, k: int) -> Column:
+            lane = F.shiftrightunsigned(word, _WIDTH * k).bitwiseAND(F.lit(size - 1))
+            carried = F.floor(of[0] / size) if k else F.lit(0)  # twice what the lane below has passed on
+            return (F.pmod(2 * lane - of[0] - carried + size, F.lit(2 * size)) - size).cast("double")
+
+        return F.flatten(F.transform(F.slice(of, 3, WORDS), lambda word: F.array(*[around(word, k) for k in range(LANES)])))
 
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda x, y: x + y)
     product = lambda x, y: total(F.zip_with(x, y, lambda u, v: u * v))
