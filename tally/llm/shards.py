@@ -20,6 +20,7 @@ from tally.session import output_dir
 
 BUCKET_BYTES = 8 << 20
 ROW_BYTES = 16
+BROADCAST_BUCKETS = 1_000_000
 
 
 def shard_of(key: Column, shards: int, seed: int = 7) -> Column:
@@ -81,6 +82,8 @@ def write_shards(
     written = spark.read.schema(shuffled.schema).parquet(path)
     sizes = written.groupBy("shard", bucket).agg(F.count(F.lit(1)).alias("slot"))
     sizes = sizes.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct(bucket, "slot"))).alias("slot"))
+    if shards * buckets <= BROADCAST_BUCKETS:  # else the written rows are shuffled to meet their shard's sizes
+        sizes = F.broadcast(sizes)
     before = F.aggregate(F.filter("slot", lambda x: x[bucket] < F.col(bucket)), F.lit(0).cast("long"), lambda total, x: total + x["slot"])
     return written.join(sizes, "shard").withColumn("slot", before + F.col(place)).select(*docs.columns, "shard", "slot")
 
