@@ -32,13 +32,13 @@ def word_features(word: str, lexicons: Sequence[set[str]] = ()) -> list[str]:
     if not word:
         return []
     marked = f"<{word}>"
-    features = [f"^{word[:n]}" for n in (1, 2, 3)] + [f"{word[-n:]}$" for n in (1, 2, 3, 4)]
-    features += [marked[i : i + n] for n in (2, 3) for i in range(min(len(marked), 40) - n + 1)]
+    features = [marked[i : i + 3] for i in range(max(1, len(marked) - 2))]
+    features += ["^" + word[:1], "^" + word[:3], word[-1:] + "$", word[-4:] + "$"]
     features += [f"lexicon {k}" for k, words in enumerate(lexicons) if word in words]
-    return list(dict.fromkeys(features))
+    return features
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModel:
     """Labels, feature weights (the row after the last feature is zero), transition weights and word lists."""
 
@@ -51,9 +51,10 @@ class LanguageModel:
     def emissions(self, words: Sequence[str]) -> np.ndarray:
         """Scores of each bare word for each label."""
         flat, begin = [], []
+        number, unknown = self.features.get, len(self.features)
         for word in words:
             begin.append(len(flat))
-            flat += [self.features[f] for f in word_features(word, self.lexicons) if f in self.features] or [len(self.features)]
+            flat += [number(feature, unknown) for feature in word_features(word, self.lexicons)] or [unknown]
         return np.add.reduceat(self.weights[flat], begin) if begin else np.empty((0, len(self.labels)), np.float32)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -68,6 +69,12 @@ class _Words(dict):
         return np.fromiter((self[word] for text in texts for word in text), np.int64, sum(map(len, texts)))
 
 
+@lru_cache(1)
+def _words_of(model: LanguageModel) -> _Words:
+    """One table of words per process and model, which all its tasks share."""
+    return _Words(model)
+
+
 def _judge(texts: list[str | None], words: _Words) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and the mean probability of its words for it."""
     split = [(text or "").lower().split() for text in texts]
@@ -98,7 +105,7 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = _Words(shared.value)
+        words = _words_of(shared.value)
         for batch in batches:
             texts, langs, scores = batch.tolist(), [], [np.empty(0)]
             for begin, end in in_chunks(texts, 1 << 22):
