@@ -15,10 +15,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm._tables import read_text_table, stored
+from tally.llm._tables import free_name, read_text_table, stored
 from tally.llm.components import connected_components
 from tally.llm.shingles import hash_shingles, in_chunks, mix
 
@@ -205,6 +205,11 @@ def _in_blocks(rows: DataFrame, key: str, size: int) -> DataFrame:
     return units.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
 
 
+def _text_key(text: Column) -> Column:
+    """The digest of a text; a null counts as an empty text."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def linked_texts(
     texts: DataFrame,
     words: int = 5,
@@ -224,7 +229,7 @@ def linked_texts(
     """
     depth = prefix_length(threshold, trees, target_recall)
     size = trees * depth
-    keyed = texts.select("id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"), "text")
+    keyed = texts.select("id", _text_key(F.col("text")).alias("text_key"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
     signed = keyed.mapInArrow(_signer(words, trees, depth), f"text_key binary, id {id_type}, signature binary")
     distinct = stored(
@@ -260,16 +265,13 @@ def linked_texts(
     return distinct.drop("signature"), stored(links, "links")
 
 
-def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
-    """One row per document with the class of near-duplicates that it belongs to.
+def _text_classes(texts: DataFrame, **search) -> DataFrame:
+    """One row per distinct text of ``texts`` (``id``, ``text``) with its class.
 
-    Two documents are linked when their texts are equal or pass ``linked_texts``;
-    classes are what links connect. Columns: the id, ``class_id`` (smallest id of the
-    class), ``class_size`` and ``n_links`` (documents linked to this one). Null and
-    empty texts are equal to each other and to nothing else. Repeated rows count as
-    separate documents. Other columns of ``docs`` are not read.
+    ``stays`` marks the text that stands for its class: the one with the smallest
+    ``first_id``, and of several with that id the one with the smallest ``text_key``.
+    Texts that have only null ids come last.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     distinct, links = linked_texts(texts, **search)
     neighbours = links.groupBy(F.col("a").alias("text_key")).agg(F.sum("near").alias("near"))
     roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "text_key")
@@ -278,29 +280,50 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         .join(roots, "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
     )
-    classes = placed.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    of_text = stored(
+    in_order = F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "text_key")
+    classes = placed.groupBy("root").agg(F.min(in_order).alias("first"), F.sum("copies").alias("class_size"))
+    return stored(
         placed.join(classes, "root").select(
-            "text_key", "class_id", "class_size", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links")
+            "text_key",
+            "first_id",
+            F.col("first.first_id").alias("class_id"),
+            "class_size",
+            (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
+            (F.col("text_key") == F.col("first.text_key")).alias("stays"),
         ),
         "text-classes",
     )
+
+
+def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
+    """One row per document with the class of near-duplicates that it belongs to.
+
+    Two documents are linked when their texts are equal or pass ``linked_texts``;
+    classes are what links connect. Columns: the id, ``class_id`` (smallest id of the
+    class), ``class_size`` and ``n_links`` (documents linked to this one). Null and
+    empty texts are equal to each other and to nothing else. Repeated rows count as
+    separate documents. Other columns of ``docs`` are not read.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return (
-        texts.select("id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
-        .join(of_text, "text_key")
+        texts.select("id", _text_key(F.col("text")).alias("text_key"))
+        .join(_text_classes(texts, **search), "text_key")
         .select(F.col("id").alias(id_column), "class_id", "class_size", "n_links")
     )
 
 
 def keep_one_per_class(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
-    """The documents without their near-duplicates: of each class, the one with the smallest id stays.
+    """The documents without their near-duplicates: of each class, one row with the smallest id stays.
 
-    All columns are kept. Rows that repeat an id and a text leave one row.
+    All columns are kept. Ids may be null or shared by different texts: every class
+    leaves exactly one row.
     """
-    classes = near_duplicate_classes(docs, id_column, text_column, **search)
-    first = classes.where(F.col(id_column).eqNullSafe(F.col("class_id"))).select(F.col(id_column).alias("_kept_id")).distinct()
-    kept = docs.join(first, docs[id_column].eqNullSafe(first["_kept_id"]), "left_semi")
-    return kept.dropDuplicates([id_column])
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    key, kept_key, kept_id = (free_name(docs, name) for name in ("text_key", "kept_key", "kept_id"))
+    first = _text_classes(texts, **search).where("stays").select(F.col("text_key").alias(kept_key), F.col("first_id").alias(kept_id))
+    # Joined by id too, so that the copies of one text are spread over the tasks.
+    same = (F.col(key) == F.col(kept_key)) & F.col(id_column).eqNullSafe(F.col(kept_id))
+    return docs.withColumn(key, _text_key(F.col(text_column))).join(first, same, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

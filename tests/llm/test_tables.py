@@ -141,6 +141,13 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, spark):
     assert ngram_join.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    texts = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (None, None), (7, prose(3)), (7, prose(4)), (7, prose(4)), (8, prose(3)), (None, prose(4))]
+    kept = ngram_join.keep_one_per_class(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    expected = [(None, prose(1)), (None, prose(2)), (None, None), (7, prose(3)), (7, prose(4))]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
+
+
 def test_quality_counts_equal_plain_counts(documents):
     import re
 
