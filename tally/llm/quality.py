@@ -20,7 +20,10 @@ SPACE = r"\x20\x09-\x0D"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 WINDOW = 8
 
-MOST_FALSE_OBJECTIONS = 0.0005
+# What is expected of a rule before any text is seen: the share of good texts that it
+# objects to, and how many good texts that expectation is worth.
+FALSE_OBJECTIONS = 0.0005
+FALSE_OBJECTIONS_WEIGHT = 1000
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct", "n_short", "n_upper", "n_shouts"]
 
@@ -122,7 +125,7 @@ class RuleModel:
 
 # One round: the probability that each pattern of votes is of a bad text, then each rule's
 # share of objections among its votes on bad and on good texts. The added constants are
-# a prior worth a hundred texts, which keeps every share between 0 and 1 on small tables.
+# priors, which keep every share between 0 and 1 on small tables.
 _ROUND = """
 transform(array(transform(patterns, p -> struct(p.n AS n, p.votes AS votes,
     1 / (1 + exp(-(ln(state.share / (1 - state.share)) + aggregate(sequence(0, {last}), 0D, (total, r) -> total + CASE
@@ -130,30 +133,34 @@ transform(array(transform(patterns, p -> struct(p.n AS n, p.votes AS votes,
         WHEN p.votes[r] > 0 THEN ln((1 - state.bad[r]) / (1 - state.good[r])) ELSE 0D END)))) AS bad))), judged -> struct(
     (10 + aggregate(judged, 0D, (total, p) -> total + p.n * p.bad)) / (100 + aggregate(judged, 0D, (total, p) -> total + p.n)) AS share,
     transform(sequence(0, {last}), r ->
-        (30 + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] < 0, p.n * p.bad, 0D)))
-        / (100 + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] != 0, p.n * p.bad, 0D)))) AS bad,
-    transform(sequence(0, {last}), r -> least({most},
-        (0.01D + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] < 0, p.n * (1 - p.bad), 0D)))
-        / (100 + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] != 0, p.n * (1 - p.bad), 0D))))) AS good))[0]
+        (9 + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] < 0, p.n * p.bad, 0D)))
+        / (30 + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] != 0, p.n * p.bad, 0D)))) AS bad,
+    transform(sequence(0, {last}), r ->
+        ({false_objections}D + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] < 0, p.n * (1 - p.bad), 0D)))
+        / ({weight} + aggregate(judged, 0D, (total, p) -> total + IF(p.votes[r] != 0, p.n * (1 - p.bad), 0D)))) AS good))[0]
 """
 
 
-def fit_rules(voted: DataFrame, votes_column: str = "votes", rules: int = 8, rounds: int = 40) -> RuleModel:
-    """Estimate the rules' reliability from all texts, without labels.
+def fit_rules(voted: DataFrame, rules: int = 8, rounds: int = 40) -> RuleModel:
+    """Estimate the rules' reliability from all distinct texts, without labels.
 
-    The rules' limits are far from ordinary prose, so a rule is taken to object to at
-    most ``MOST_FALSE_OBJECTIONS`` of the good texts. Without that bound, the estimate
-    may call the most common fault normal and split off the others.
+    ``voted`` has the columns ``votes`` and ``text_hash``. Copies of a text count once, so
+    that a fault doesn't weigh more because one text with it was copied often.
+    The rules' limits are far from ordinary prose, so few objections to good texts are
+    expected (``FALSE_OBJECTIONS``). Without that prior, the estimate may call the most
+    common fault normal and split off the others; enough texts overrule it.
     Texts count by their pattern of votes. There are at most 3 ^ ``rules`` patterns
     however many texts there are, so one row holds them all, and the rounds of
     expectation-maximisation run inside one expression over it. An empty table gives
     the prior.
     """
-    patterns = voted.groupBy(F.col(votes_column).alias("votes")).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    start = f"struct(0.1D AS share, array_repeat(0.3D, {rules}) AS bad, array_repeat({MOST_FALSE_OBJECTIONS}D, {rules}) AS good)"
+    texts = voted.select("votes", "text_hash").distinct()
+    patterns = texts.groupBy("votes").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    each_round = _ROUND.format(last=rules - 1, false_objections=FALSE_OBJECTIONS * FALSE_OBJECTIONS_WEIGHT, weight=FALSE_OBJECTIONS_WEIGHT)
+    start = f"struct(0.1D AS share, array_repeat(0.3D, {rules}) AS bad, array_repeat({FALSE_OBJECTIONS}D, {rules}) AS good)"
     state = (
         patterns.agg(F.sort_array(F.collect_list(F.struct("votes", "n"))).alias("patterns"))
-        .select(F.expr(f"aggregate(sequence(1, {rounds}), {start}, (state, round) -> {_ROUND.format(last=rules - 1, most=f'{MOST_FALSE_OBJECTIONS}D')})").alias("state"))
+        .select(F.expr(f"aggregate(sequence(1, {rounds}), {start}, (state, round) -> {each_round})").alias("state"))
         .first()["state"]
     )
     return RuleModel(state["share"], tuple(state["bad"]), tuple(state["good"]))
@@ -166,7 +173,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``probability_good`` and ``kept``. Null and empty texts fail for want of words.
     """
     judged = text_counts(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "text", "counts")
-    judged = stored(judged.select("id", "counts", votes(F.col("counts")).alias("votes")), "text-counts")
+    judged = stored(judged.select("id", "counts", votes(F.col("counts")).alias("votes"), F.xxhash64("text").alias("text_hash")), "text-counts")
     failed = base_failed(F.col("counts"))
     good = fit_rules(judged.where(~failed)).probability_good(F.col("votes"))
     return judged.select(
@@ -178,11 +185,13 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def keep_good_documents(docs: DataFrame, text_column: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text passes, with their columns as they were."""
     name = free_name(docs, "judged")
-    judged = F.struct(base_failed(F.col(name)).alias("failed"), votes(F.col(name)).alias("votes"))
+    judged = F.struct(
+        base_failed(F.col(name)).alias("failed"), votes(F.col(name)).alias("votes"), F.xxhash64(text_column).alias("text_hash")
+    )
     # Stored first: a filter on the counts would repeat all the work behind them.
     docs = stored(text_counts(docs, text_column, name).withColumn(name, judged), "judged-documents")
     passed = docs.where(~F.col(f"{name}.failed"))
-    good = fit_rules(passed.select(f"{name}.votes")).probability_good(F.col(f"{name}.votes"))
+    good = fit_rules(passed.select(f"{name}.votes", f"{name}.text_hash")).probability_good(F.col(f"{name}.votes"))
     return passed.where(good >= least).drop(name)
 
 

@@ -171,6 +171,18 @@ def test_quality_filter_agrees_with_labels(spark, documents):
     assert quality.keep_good_documents(documents.limit(0)).count() == 0
 
 
+def test_copies_of_a_clean_text_change_no_verdict(spark, documents):
+    """Some good texts repeat a few passages, to which one rule objects."""
+    labels = read_text_table(spark, data_dir("odd"), "labels").where("quality = 1")
+    before = {row.doc_id: row for row in quality.judge_documents(documents).join(labels, "doc_id").collect()}
+    disputed = [key for key, row in before.items() if -1 in row.votes and not row.base_failed]
+    assert disputed and all(before[key].kept for key in disputed)
+    copied = documents.where(F.col("doc_id") == disputed[0]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300)))).drop("copy")
+    after = quality.judge_documents(documents.union(copied)).join(labels, "doc_id").collect()
+    assert len(after) == len(before) + 300
+    assert all((row.kept, row.probability_good) == (before[row.doc_id].kept, before[row.doc_id].probability_good) for row in after)
+
+
 def test_fingerprints_add_up(spark):
     texts = [("a b c d\ne f g", "e f g\na b c d", "a b c d", "e f g")]
     row = spark.createDataFrame(texts, "text string, turned string, first string, second string").select(
