@@ -48,14 +48,17 @@ class LanguageModel:
     transitions: np.ndarray
     lexicons: list[set[str]]
 
-    def emissions(self, words: Sequence[str]) -> np.ndarray:
-        """Scores of each bare word for each label."""
+    def emissions(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each bare word for each label, and whether the model knows all of the word's features."""
         flat, begin = [], []
         number, unknown = self.features.get, len(self.features)
         for word in words:
             begin.append(len(flat))
             flat += [number(feature, unknown) for feature in word_features(word, self.lexicons)] or [unknown]
-        return np.add.reduceat(self.weights[flat], begin) if begin else np.empty((0, len(self.labels)), np.float32)
+        if not begin:
+            return np.empty((0, len(self.labels)), np.float32), np.empty(0, bool)
+        flat = np.array(flat)
+        return np.add.reduceat(self.weights[flat], begin), np.logical_and.reduceat(flat != unknown, begin)
 
 
 def word_probabilities(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

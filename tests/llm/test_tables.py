@@ -213,6 +213,17 @@ def test_languages_of_held_out_documents(documents):
     assert languages.keep_known_languages(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("foreign", ["en", "de"])
+def test_text_in_a_language_without_labels_goes(documents, foreign):
+    unlabelled = documents.withColumn("true_lang", F.col("lang")).withColumn("lang", F.when(F.col("lang") != foreign, F.col("lang")))
+    long_enough = "true_lang IS NOT NULL AND size(split(text, ' ')) >= 20 AND text RLIKE '[a-z]{3}'"
+    kept = languages.keep_known_languages(unlabelled).where(long_enough).groupBy("true_lang").count().collect()
+    given = {row.true_lang: row["count"] for row in documents.withColumn("true_lang", F.col("lang")).where(long_enough).groupBy("true_lang").count().collect()}
+    shares = {row.true_lang: row["count"] / given[row.true_lang] for row in kept}
+    assert shares.pop(foreign, 0) < 0.05
+    assert len(shares) == len(given) - 1 and min(shares.values()) > 0.99
+
+
 def test_main_text_leaves_out_what_is_around_it(spark):
     pages = read_text_table(spark, data_dir("odd"), "pages")
     article = "<h1>A title</h1><p>First words of the text, enough of them to be a paragraph of its own.</p><p>Second.</p>"
