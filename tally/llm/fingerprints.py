@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = 3
-WORDS = 10
-LANES = 5
+WORDS = 16
+LANES = 3
 
-# A 64-bit word holds five lanes, 12 bits apart. A run of words adds 0 or 1 to each. The
-# two top bits stay clear, so that sums never overflow; lanes are read modulo 2^12.
-_WIDTH = 12
+# A 64-bit word holds three lanes, 20 bits apart. A run of words adds 0 or 1 to each, so
+# lanes are exact for texts of up to a million words, even if they repeat a single run.
+# The two top bits stay clear, so that sums never overflow.
+_WIDTH = 20
 _UNITS = sum(1 << _WIDTH * k for k in range(LANES))
 _WORD = (1 << 62) - 1
 

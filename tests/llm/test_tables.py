@@ -203,6 +203,13 @@ def test_fingerprints_of_edited_texts_lie_close(spark):
     assert empty.near == 1
 
 
+def test_long_text_of_one_line_is_like_its_greater_part(spark):
+    line = prose(1, 36)
+    df = spark.createDataFrame([("\n".join([line] * 400), "\n".join([line] * 300))], "a string, b string")
+    likeness = fingerprints.likeness(*[fingerprints.fingerprint(F.col(name)) for name in "ab"])
+    assert df.select(likeness).first()[0] > 0.99
+
+
 def test_languages_of_held_out_documents(documents):
     model = languages.fit_languages(documents)
     guess = languages.predicted_language(F.col("text"), model)
