@@ -1,10 +1,10 @@
-"""Near-duplicate texts: a Jaccard self-join on word shingles through a MinHash LSH forest.
+"""Near-duplicate texts: a Jaccard self-join on word shingles through MinHash banding.
 
-Every distinct text gets one MinHash label per tree; texts are sorted into the trees'
-prefix tries, and texts that share a long enough prefix in any tree are candidates.
+Every distinct text gets a few MinHash values for each band, and texts that agree in all
+values of any band are candidates. The number of values a band follows from the target recall.
 Candidates that hang together form a group, whose pairs are then verified on the exact
 shingle sets. Copies of a text are folded into one entry before the search, so a text
-repeated a million times costs one entry; a crowded trie node or group is worked on in
+repeated a million times costs one entry; a crowded node (a band with its values) or group is worked on in
 blocks by many tasks, which report counts and connections rather than pairs.
 """
 
@@ -27,15 +27,15 @@ NODE_BLOCK = 2048
 SET_BLOCK = 256
 
 
-def prefix_length(threshold: float, trees: int, target_recall: float) -> int:
-    """How many leading hashes two texts must share in some tree.
+def prefix_length(threshold: float, bands: int, target_recall: float) -> int:
+    """How many leading hashes two texts must share in some band.
 
     Starts from the longest prefix, which matches near-identical texts only, and
-    shortens it until a pair at the threshold meets in at least one tree with the
+    shortens it until a pair at the threshold meets in at least one band with the
     target probability. Pairs above the threshold are found more surely still.
     """
     for length in range(LONGEST_PREFIX, 1, -1):
-        if 1 - (1 - threshold**length) ** trees >= target_recall:
+        if 1 - (1 - threshold**length) ** bands >= target_recall:
             return length
     return 1
 
@@ -59,11 +59,11 @@ def _minhash(texts: list[str | None], words: int, size: int) -> np.ndarray:
     return out
 
 
-def _signer(words: int, trees: int, depth: int):
+def _signer(words: int, bands: int, depth: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            signatures = _minhash(texts, words, trees * depth)
+            signatures = _minhash(texts, words, bands * depth)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_key"), batch.column("id"), pa.array([row.tobytes() for row in signatures], pa.binary())],
                 ["text_key", "id", "signature"],
@@ -72,15 +72,15 @@ def _signer(words: int, trees: int, depth: int):
     return sign
 
 
-def _node_maker(trees: int, depth: int):
+def _node_maker(bands: int, depth: int):
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8)
-            labels = signatures.reshape(-1, trees, depth).astype(np.uint64)
-            node = np.broadcast_to(np.arange(trees, dtype=np.uint64), labels.shape[:2]).copy()
+            labels = signatures.reshape(-1, bands, depth).astype(np.uint64)
+            node = np.broadcast_to(np.arange(bands, dtype=np.uint64), labels.shape[:2]).copy()
             for level in range(depth):
                 node = mix(node * np.uint64(0x100000001B3) + labels[:, :, level])
-            keys = batch.column("text_key").take(pa.array(np.repeat(np.arange(len(labels)), trees)))
+            keys = batch.column("text_key").take(pa.array(np.repeat(np.arange(len(labels)), bands)))
             yield pa.RecordBatch.from_arrays([keys, pa.array(node.view(np.int64).ravel())], ["text_key", "node"])
 
     return nodes
@@ -137,7 +137,7 @@ def _alike(signatures: np.ndarray, side: np.ndarray, across: bool, least_agreeme
 
 
 def _grouper(size: int, least_agreement: float):
-    """Ties the texts of a trie node that may be similar to the first of them."""
+    """Ties the texts of a node that may be similar to the first of them."""
 
     def group(table: pa.Table) -> pa.Table:
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, size)
@@ -214,7 +214,7 @@ def linked_texts(
     texts: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
-    trees: int = 20,
+    bands: int = 20,
     target_recall: float = 0.9995,
 ) -> tuple[DataFrame, DataFrame]:
     """Distinct texts, and which of them are linked: whose word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -227,11 +227,11 @@ def linked_texts(
     written out, so a thousand texts that are all alike cost a thousand rows. Texts
     without words have no links.
     """
-    depth = prefix_length(threshold, trees, target_recall)
-    size = trees * depth
+    depth = prefix_length(threshold, bands, target_recall)
+    size = bands * depth
     keyed = texts.select("id", _text_key(F.col("text")).alias("text_key"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = keyed.mapInArrow(_signer(words, trees, depth), f"text_key binary, id {id_type}, signature binary")
+    signed = keyed.mapInArrow(_signer(words, bands, depth), f"text_key binary, id {id_type}, signature binary")
     distinct = stored(
         signed.groupBy("text_key").agg(
             F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")
@@ -240,7 +240,7 @@ def linked_texts(
     )
 
     searched = distinct.where(F.col("signature") != F.lit(bytes([255]) * size)).select("text_key", "signature", "copies")
-    nodes = searched.mapInArrow(_node_maker(trees, depth), "text_key binary, node bigint")
+    nodes = searched.mapInArrow(_node_maker(bands, depth), "text_key binary, node bigint")
     shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     # Four standard errors below the threshold, so that the estimate loses no pair that counts.
     least_agreement = threshold - 4 * (threshold * (1 - threshold) / size) ** 0.5
