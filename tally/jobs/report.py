@@ -34,9 +34,9 @@ def stickiness(spark: SparkSession, tables_dir: str, report_day=REPORT_DAY) -> D
     return plan.stickiness(feed, report_day)
 
 
-def top_posts(spark: SparkSession, tables_dir: str, report_day=REPORT_DAY, k: int = 20) -> DataFrame:
+def top_posts(spark: SparkSession, tables_dir: str, report_day=REPORT_DAY, k: int = 20, order_by: str = "views") -> DataFrame:
     (feed,) = tables(spark, tables_dir, "feed_actions")
-    return plan.top_posts(feed, report_day, k)
+    return plan.top_posts(feed, report_day, k, order_by)
 
 
 def top_senders(spark: SparkSession, tables_dir: str, report_day=REPORT_DAY, k: int = 20) -> DataFrame:

@@ -81,13 +81,16 @@ def _week_rows(df: DataFrame, report_day) -> DataFrame:
     return df.where((F.col("time") > day_start(d - dt.timedelta(days=6))) & (F.col("time") < day_end(d)))
 
 
-def top_posts(feed: DataFrame, report_day, k: int = 20) -> DataFrame:
-    """The k most viewed posts of the week having at least one like and one view.
+def top_posts(feed: DataFrame, report_day, k: int = 20, order_by: str = "views") -> DataFrame:
+    """The k top posts of the week having at least one like and one view.
 
-    Ordered by views descending, then post_id; ctr is rounded to two decimals,
+    Ordered by ``order_by`` (views, likes or the unrounded ctr) descending, then post_id; ctr is rounded to two decimals,
     halves to even. A viral post does not skew the aggregate: it is combined
     map-side before the shuffle.
     """
+    orders = {"views": F.col("views"), "likes": F.col("likes"), "ctr": F.col("likes") / F.col("views")}
+    if order_by not in orders:
+        raise ValueError(f"order_by must be one of {', '.join(orders)}, not {order_by!r}")
     per_post = (
         _week_rows(feed, report_day)
         .groupBy("post_id")
@@ -97,7 +100,7 @@ def top_posts(feed: DataFrame, report_day, k: int = 20) -> DataFrame:
         )
         .where((F.col("likes") > 0) & (F.col("views") > 0))
     )
-    ranked = top_k(per_post, [F.col("views").desc(), F.col("post_id").asc()], k)
+    ranked = top_k(per_post, [orders[order_by].desc(), F.col("post_id").asc()], k)
     return ranked.select(
         "rank",
         "post_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.ranking import dense_index, exact_median, running_total_before
 from tally.operators.relational import bin_right_closed, equal_width_bin
-from tally.plans import cohorts, etl, experiments, monitoring, orders
+from tally.plans import cohorts, etl, experiments, monitoring, orders, report
 
 
 def _values(spark, a, b):
@@ -288,3 +288,16 @@ def test_exact_median_with_a_hot_value(spark):
     r = exact_median(df, "s", accuracy=50).first()
     assert r.n == 1000
     assert r.median == (ordered[499] + ordered[500]) / 2
+
+
+def test_top_posts_order(spark):
+    at = dt.datetime(2026, 3, 7, 12)
+    counts = {1: (1, 9), 2: (4, 8), 3: (3, 4), 4: (0, 20)}  # post: likes, views
+    rows = [(post, action, at) for post, (likes, views) in counts.items() for action in ["like"] * likes + ["view"] * views]
+    feed = spark.createDataFrame(rows, "post_id long, action string, time timestamp")
+    top = lambda **order: [row.post_id for row in report.top_posts(feed, "2026-03-07", **order).orderBy("rank").collect()]
+    assert top() == top(order_by="views") == [1, 2, 3]
+    assert top(order_by="likes") == [2, 3, 1]
+    assert top(order_by="ctr") == [3, 2, 1]
+    with pytest.raises(ValueError, match="order_by"):
+        top(order_by="shares")
