@@ -50,6 +50,11 @@ def normal_upper_p(z: Column) -> Column:
     return erfc(z / math.sqrt(2.0)) / 2.0
 
 
+def chi_square_upper_p(x: Column, df: Column) -> Column:
+    """P(X > x) for the chi-square distribution with ``df`` degrees of freedom."""
+    return _call("Gamma", "regularizedGammaQ", df / 2.0, x / 2.0)
+
+
 def log_choose(n: Column, k: Column) -> Column:
     """log C(n, k) through log-gamma."""
     return log_gamma(n + 1.0) - log_gamma(k + 1.0) - log_gamma(n - k + 1.0)

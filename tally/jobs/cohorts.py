@@ -99,6 +99,14 @@ def ingest_player_events(spark: SparkSession, tables_dir: str, out_dir: str | No
     ).parquet(path)
 
 
+def game_cohort_report(spark: SparkSession, tables_dir: str, horizons=(1, 7, 30), out_dir: str | None = None) -> DataFrame:
+    """Size, retention, payers and revenue of every install-day cohort, as a stored table."""
+    events, payments = tables(spark, tables_dir, "player_events", "payments")
+    path = output_dir(spark, "game_cohorts", out_dir)
+    report = plan.cohort_report(events, payments, horizons)
+    return spark.read.schema(report.schema).parquet(write_table(report, path))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DAY = "CAST(to_timestamp(event_timestamp) AT TIME ZONE 'UTC' AS DATE)"
@@ -202,7 +210,19 @@ sizes AS (SELECT cohort_day, count(*) AS players FROM reg GROUP BY 1)
 SELECT cohort_day, day_offset, players, cumulative_revenue, CAST(cumulative_revenue AS DOUBLE) / players AS revenue_per_player
 FROM curve JOIN sizes USING (cohort_day)"""
 
+_RETURNED = ",\n       ".join(
+    f"""CASE WHEN cohort_day + {n} <= (SELECT max({_DAY}) FROM player_events) THEN count(*) FILTER (WHERE EXISTS (
+         FROM pd WHERE event_name = 'login' AND pd.player_id = reg.player_id AND pd.day = cohort_day + {n})) END AS returned_{n}"""
+    for n in (1, 7, 30)
+)
+GAME_COHORT_REPORT_SQL = f"""WITH {_REG}, {_PD},
+paid AS (SELECT player_id, sum(inapp_size) AS spent FROM payments JOIN reg USING (player_id) WHERE {_DAY} >= cohort_day GROUP BY 1)
+SELECT cohort_day, count(*) AS players, {_RETURNED}, count(spent) AS payers,
+       CAST(coalesce(sum(spent), 0) AS DECIMAL(28, 2)) AS revenue, CAST(coalesce(sum(spent), 0) AS DOUBLE) / count(*) AS revenue_per_player
+FROM reg LEFT JOIN paid USING (player_id) GROUP BY cohort_day"""
+
 REFERENCE_SQL = {
+    "game_cohort_report": GAME_COHORT_REPORT_SQL,
     "retention_curve": RETENTION_CURVE_SQL,
     "cohort_revenue_per_player": COHORT_REVENUE_PER_PLAYER_SQL,
     "cohort_installs": COHORT_INSTALLS_SQL,

@@ -380,6 +380,20 @@ def bucket_ctr_tests(
     )
 
 
+def cuped_ctr_test(
+    spark: SparkSession, tables_dir: str, start=START, end=END, earlier_start=AA_START, earlier_end=AA_END, a=GROUP_A, b=GROUP_B
+) -> DataFrame:
+    """Tests of user CTR between two groups, plain and less what each user's earlier CTR explains."""
+    (feed,) = tables(spark, tables_dir, "feed_actions")
+    return plan.adjusted_test(plan.ctr_before_and_during(feed, start, end, earlier_start, earlier_end, a, b))
+
+
+def experiment_split_check(spark: SparkSession, tables_dir: str, start=START, end=END, groups=GROUPS) -> DataFrame:
+    """Are the groups equally large, and is every user in one group only?"""
+    (feed,) = tables(spark, tables_dir, "feed_actions")
+    return plan.split_check(feed, start, end, groups)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _UNITS = _sql.user_ctr_cte(START, END, GROUPS)
@@ -531,7 +545,34 @@ SELECT 'welch' AS test, n_a, n_b, mean_a, mean_b, t AS statistic, {_sql.student_
 UNION ALL
 SELECT 'mann_whitney', mwz.n_a, mwz.n_b, tt.mean_a, tt.mean_b, u, {_sql.normal_two_sided_p()} FROM mwz, tt"""
 
+CUPED_CTR_TEST_SQL = f"""WITH {_UNITS_AB},
+before AS (SELECT user_id, CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS x
+           FROM feed_actions
+           WHERE {_sql.utc('time')} >= TIMESTAMP '{AA_START}' AND {_sql.utc('time')} < TIMESTAMP '{_sql.next_day(AA_END)}' GROUP BY 1),
+v AS (SELECT exp_group AS arm, ctr AS y, x FROM units LEFT JOIN before USING (user_id) WHERE ctr IS NOT NULL),
+th AS (SELECT coalesce(CASE WHEN var_samp(x) > 0 THEN covar_samp(y, x) / var_samp(x) END, 0) AS theta, avg(x) AS mean_x FROM v WHERE x IS NOT NULL),
+tested AS (SELECT 'ctr' AS metric, arm, y AS v FROM v
+         UNION ALL SELECT 'adjusted_ctr', arm, coalesce(y - theta * (x - mean_x), y) FROM v, th),
+mom AS (SELECT metric, count(*) FILTER (WHERE arm = {GROUP_A}) AS n_a, count(*) FILTER (WHERE arm = {GROUP_B}) AS n_b,
+               avg(v) FILTER (WHERE arm = {GROUP_A}) AS mean_a, avg(v) FILTER (WHERE arm = {GROUP_B}) AS mean_b,
+               var_samp(v) FILTER (WHERE arm = {GROUP_A}) AS var_a, var_samp(v) FILTER (WHERE arm = {GROUP_B}) AS var_b
+        FROM tested GROUP BY metric),
+tt AS ({_sql.welch_select('metric, ')})
+SELECT metric, n_a, n_b, mean_a, mean_b, t, df, {_sql.student_t_p()} AS p_value FROM tt"""
+# With five groups there are four degrees of freedom, for which the upper tail is exp(-x / 2) (1 + x / 2).
+EXPERIMENT_SPLIT_CHECK_SQL = f"""WITH u AS (
+  SELECT user_id, min(exp_group) AS g, count(DISTINCT exp_group) AS n FROM feed_actions
+  WHERE {_sql.utc('time')} >= TIMESTAMP '{START}' AND {_sql.utc('time')} < TIMESTAMP '{_sql.next_day(END)}' AND exp_group BETWEEN 0 AND 4 GROUP BY 1),
+m AS (SELECT exp_group, count(DISTINCT user_id) AS mixed FROM feed_actions JOIN u USING (user_id)
+      WHERE n > 1 AND {_sql.utc('time')} >= TIMESTAMP '{START}' AND {_sql.utc('time')} < TIMESTAMP '{_sql.next_day(END)}' GROUP BY 1),
+s AS (SELECT CAST(r.g AS INTEGER) AS exp_group, count(u.g) AS users FROM range(0, 5) r(g) LEFT JOIN u ON u.g = r.g AND n = 1 GROUP BY 1),
+e AS (SELECT sum(users) / 5.0 AS expected FROM s), c AS (SELECT sum(pow(users - expected, 2) / expected) AS x FROM s, e)
+SELECT exp_group, users, coalesce(mixed, 0) AS mixed_users, CAST(expected AS DOUBLE) AS expected_users, x AS chi_square, exp(-x / 2) * (1 + x / 2) AS p_value
+FROM s LEFT JOIN m USING (exp_group), e, c"""
+
 REFERENCE_SQL = {
+    "cuped_ctr_test": CUPED_CTR_TEST_SQL,
+    "experiment_split_check": EXPERIMENT_SPLIT_CHECK_SQL,
     "user_ctr": USER_CTR_SQL,
     "group_ctr": GROUP_CTR_SQL,
     "smoothed_ctr": SMOOTHED_CTR_SQL,

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tally.functions.timefuncs import parse_timestamp
 from tally.jobs._common import tables
+from tally.plans import baskets
 from tally.plans import orders as plan
 from tally.session import output_dir
 from tally.sources import EXACT_CSV, SCHEMAS, write_table
@@ -156,6 +157,12 @@ def load_order_csv(spark: SparkSession, csv_path: str, out_dir: str | None = Non
     return spark.read.schema(typed.schema).parquet(write_table(typed, output_dir(spark, "loaded_orders", out_dir)))
 
 
+def basket_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every product, the products to offer with it."""
+    (order_items,) = tables(spark, tables_dir, "order_items")
+    return baskets.basket_suggestions(order_items, k)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ONE_PER_ID = "o AS (SELECT DISTINCT * FROM delivery_orders)"
@@ -271,7 +278,18 @@ SELECT id, user_id, item_total, state, timezone('UTC', created_at) AS created_at
          AS valid
 FROM o"""
 
+BASKET_SUGGESTIONS_SQL = """WITH l AS (SELECT DISTINCT order_id, item_id FROM order_items),
+n AS (SELECT item_id, count(*) AS orders FROM l GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS suggested_id, count(*) AS together
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.item_id <> b.item_id GROUP BY ALL),
+o AS (SELECT p.*, CAST(together AS DOUBLE) / (x.orders + y.orders - together) AS overlap
+      FROM p JOIN n x ON x.item_id = p.item_id JOIN n y ON y.item_id = suggested_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY overlap DESC, together DESC, suggested_id) AS INTEGER) AS rank,
+       suggested_id, together, overlap
+FROM o QUALIFY rank <= 5"""
+
 REFERENCE_SQL = {
+    "basket_suggestions": BASKET_SUGGESTIONS_SQL,
     "unique_customers": UNIQUE_CUSTOMERS_SQL,
     "average_check": AVERAGE_CHECK_SQL,
     "active_customers": ACTIVE_CUSTOMERS_SQL,

@@ -315,3 +315,41 @@ def cohort_revenue_per_player(events: DataFrame, payments: DataFrame) -> DataFra
         "cumulative_revenue",
         ratio("cumulative_revenue", "players").alias("revenue_per_player"),
     )
+
+
+def cohort_report(events: DataFrame, payments: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Size, retention, paying players and revenue of every install-day cohort.
+
+    A player belongs to the UTC date of the first install. One pass over the events gives each
+    player's cohort and login dates, which answer every horizon; a horizon beyond the last date of the
+    events isn't known yet and is null. Payments before the cohort's date don't count.
+    """
+    day = epoch_seconds_date("event_timestamp")
+    players = (
+        events.groupBy("player_id")
+        .agg(
+            F.min(F.when(F.col("event_name") == INSTALL, day)).alias("cohort_day"),
+            F.collect_set(F.when(F.col("event_name") == LOGIN, day)).alias("_logins"),
+        )
+        .where(F.col("cohort_day").isNotNull())
+    )
+    returned = [F.array_contains("_logins", F.date_add("cohort_day", n)).alias(f"returned_{n}") for n in horizons]
+    paid = payments.groupBy("player_id", day.alias("_day")).agg(F.sum("inapp_size").alias("_paid"))
+    counted = F.col("_day") >= F.col("cohort_day")
+    # A player has one row for each day with payments, so the player is counted on the first only.
+    spent = (
+        players.select("player_id", "cohort_day", *returned)
+        .join(paid, "player_id", "left")
+        .groupBy("player_id", "cohort_day", *[f"returned_{n}" for n in horizons])
+        .agg(F.count_if(counted).alias("_payments"), F.sum(F.when(counted, F.col("_paid"))).alias("_paid"))
+    )
+    revenue = F.coalesce(F.sum("_paid"), F.lit(0)).cast("decimal(28,2)")
+    report = spent.groupBy("cohort_day").agg(
+        F.count(F.lit(1)).alias("players"),
+        *[F.count_if(f"returned_{n}").alias(f"returned_{n}") for n in horizons],
+        F.count_if(F.col("_payments") > 0).alias("payers"),
+        revenue.alias("revenue"),
+    )
+    report = with_row(report, events.agg(F.max(day).alias("_last")))
+    known = {f"returned_{n}": F.when(F.date_add("cohort_day", n) <= F.col("_last"), F.col(f"returned_{n}")) for n in horizons}
+    return report.withColumns(known).withColumn("revenue_per_player", ratio("revenue", "players")).drop("_last")

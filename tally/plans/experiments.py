@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.draws import poisson_weight, uniform_index, unit_uniform
 from tally.functions.numeric import ratio
-from tally.functions.stats import normal_two_sided_p, welch_columns, welch_p
+from tally.functions.stats import chi_square_upper_p, normal_two_sided_p, welch_columns, welch_p
 from tally.functions.timefuncs import day_end, day_start
 from tally.operators.ranking import dense_index, running_total_before
 from tally.operators.relational import histogram, with_row
@@ -415,3 +415,97 @@ def per_user_metrics(units: DataFrame, control: int, treatment: int, alpha: floa
         "metric",
         "value",
     )
+
+
+# ---------------------------------------------------------------- adjustment by earlier behaviour
+
+
+def ctr_before_and_during(feed: DataFrame, start, end, earlier_start, earlier_end, a: int, b: int) -> DataFrame:
+    """Users of ``a`` and ``b`` with their CTR during the experiment (y) and before it (x), as arm, x, y.
+
+    One pass over the feed counts both periods. What a user did earlier counts whatever their group was
+    then; x is null without earlier views. A user seen in both groups has a row in each.
+    """
+    within = lambda first, last: (F.col("time") >= day_start(first)) & (F.col("time") < day_end(last))
+    during, before = within(start, end), within(earlier_start, earlier_end)
+    count = lambda rows, action: F.count_if(rows & (F.col("action") == action))
+    arms = {"a": during & (F.col("exp_group") == a), "b": during & (F.col("exp_group") == b)}
+    users = (
+        feed.where((during & F.col("exp_group").isin(a, b)) | before)
+        .groupBy("user_id")
+        .agg(
+            ratio(count(before, LIKE), count(before, VIEW)).alias("x"),
+            *[ratio(count(rows, LIKE), count(rows, VIEW)).alias(f"_{arm}") for arm, rows in arms.items()],
+        )
+    )
+    values = F.array(*[F.struct(F.lit(arm).alias("arm"), F.col(f"_{arm}").alias("y")) for arm in arms])
+    return users.select("x", F.explode(values).alias("_v")).select("_v.arm", "x", "_v.y").where(F.col("y").isNotNull())
+
+
+def adjusted_test(values: DataFrame) -> DataFrame:
+    """Welch's tests of y between the arms 'a' and 'b', plain and less what x explains of it (CUPED).
+
+    adjusted = y - theta * (x - mean x), with theta = covariance(x, y) / variance(x) over both arms; rows without
+    x keep y. Every moment follows from one row of sums for each arm, so ``values`` is read once.
+    """
+    has_x, y = F.col("x").isNotNull(), F.col("y")
+    paired, alone = F.when(has_x, y), F.when(~has_x, y)
+    moments = []
+    for arm in ("a", "b"):
+        of = lambda value, arm=arm: F.when(F.col("arm") == arm, value)
+        moments += [
+            F.count(of(y)).alias(f"n_{arm}"), F.avg(of(y)).alias(f"mean_{arm}"), F.var_samp(of(y)).alias(f"var_{arm}"),
+            F.count(of(paired)).alias(f"pairs_{arm}"), F.avg(of(F.col("x"))).alias(f"x_{arm}"), F.avg(of(paired)).alias(f"y_{arm}"),
+            F.var_pop(of(F.col("x"))).alias(f"xx_{arm}"), F.var_pop(of(paired)).alias(f"yy_{arm}"),
+            F.covar_pop(of(F.col("x")), of(paired)).alias(f"xy_{arm}"),
+            F.count(of(alone)).alias(f"alone_{arm}"), F.avg(of(alone)).alias(f"rest_{arm}"), F.var_pop(of(alone)).alias(f"spread_{arm}"),
+        ]
+    row = values.agg(*moments)
+    zero = F.lit(0.0)
+    c = {name: F.coalesce(F.col(name), zero) for name in row.columns}
+    pairs = c["pairs_a"] + c["pairs_b"]
+    share = F.try_divide(c["pairs_a"] * c["pairs_b"], pairs)
+    dx, dy = c["x_a"] - c["x_b"], c["y_a"] - c["y_b"]
+    # Sums of squares and products about the common means, from those about each arm's own.
+    squares = c["pairs_a"] * c["xx_a"] + c["pairs_b"] * c["xx_b"] + share * dx * dx
+    products = c["pairs_a"] * c["xy_a"] + c["pairs_b"] * c["xy_b"] + share * dx * dy
+    row = row.withColumn("theta", F.coalesce(F.when(squares > 0, products / squares), zero))
+    row = row.withColumn("mean_x", F.coalesce(F.try_divide(c["pairs_a"] * c["x_a"] + c["pairs_b"] * c["x_b"], pairs), zero))
+    tests = {"ctr": {}, "adjusted_ctr": {}}
+    theta = F.col("theta")
+    for arm in ("a", "b"):
+        n, k, m = c[f"n_{arm}"], c[f"pairs_{arm}"], c[f"alone_{arm}"]
+        mean = c[f"y_{arm}"] - theta * (c[f"x_{arm}"] - F.col("mean_x"))
+        spread = k * F.greatest(zero, c[f"yy_{arm}"] - 2 * theta * c[f"xy_{arm}"] + theta * theta * c[f"xx_{arm}"]) + m * c[f"spread_{arm}"]
+        gap = mean - c[f"rest_{arm}"]
+        tests["ctr"] |= {f"mean_{arm}": F.col(f"mean_{arm}"), f"_var_{arm}": F.col(f"var_{arm}")}
+        tests["adjusted_ctr"] |= {
+            f"mean_{arm}": F.try_divide(k * mean + m * c[f"rest_{arm}"], n),
+            f"_var_{arm}": F.when(n > 1, (spread + k * m / n * gap * gap) / (n - 1)),
+        }
+    names = ("mean_a", "mean_b", "_var_a", "_var_b")
+    rows = [F.struct(F.lit(metric).alias("metric"), "n_a", "n_b", *[test[name].alias(name) for name in names]) for metric, test in tests.items()]
+    return with_welch(row.select(F.inline(F.array(*rows))))
+
+
+# ---------------------------------------------------------------- the split into groups
+
+
+def split_check(feed: DataFrame, start, end, groups: Sequence[int]) -> DataFrame:
+    """Users seen in each of ``groups`` alone and in several, with a chi-square test of equal sizes.
+
+    One row per group, with or without users. The test is null when there are no users or one group only.
+    """
+    rows = feed.where((F.col("time") >= day_start(start)) & (F.col("time") < day_end(end)) & F.col("exp_group").isin(list(groups)))
+    # A user has at most as many groups as are listed.
+    users = rows.groupBy("user_id").agg(F.collect_set("exp_group").alias("_groups"))
+    mixed = F.size("_groups") > 1
+    sizes = users.select(F.explode("_groups").alias("exp_group"), mixed.alias("_mixed")).groupBy("exp_group")
+    sizes = sizes.agg(F.count_if(~F.col("_mixed")).alias("users"), F.count_if("_mixed").alias("mixed_users"))
+    listed = feed.sparkSession.createDataFrame([(group,) for group in sorted(set(groups))], "exp_group int")
+    sizes = listed.join(sizes, "exp_group", "left").fillna(0, ["users", "mixed_users"])
+    total, count = F.sum("users"), float(len(set(groups)))
+    expected = total / count
+    chi_square = F.try_divide(F.sum(F.col("users") * F.col("users")), expected) - total
+    test = sizes.agg(expected.alias("expected_users"), F.when(F.lit(count > 1), chi_square).alias("chi_square"))
+    return with_row(sizes, test.withColumn("p_value", chi_square_upper_p(F.col("chi_square"), F.lit(count - 1))))

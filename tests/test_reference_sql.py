@@ -3,9 +3,9 @@
 import pytest
 
 from compare import assert_same, data_dir, duck
-from tally.jobs import cohorts, etl, experiments, monitoring, orders, report
+from tally.jobs import activity, cohorts, etl, experiments, monitoring, orders, report
 
-MODULES = [etl, experiments, cohorts, monitoring, orders, report]
+MODULES = [activity, etl, experiments, cohorts, monitoring, orders, report]
 CASES = [(m, name) for m in MODULES for name in m.REFERENCE_SQL]
 
 
