@@ -15,14 +15,19 @@ BLOCKS = frozenset(
 # A new element of the first kind ends an open one of the second.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+# Elements whose text isn't part of what a page says; they can stand inside a block.
+CONTROLS = frozenset("button noscript object select svg template".split())
+
+# Scripts and the like hold no markup: they run to their own closing tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|iframe|svg|textarea|select|button|object)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|iframe|textarea)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-z][^>]*>?",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NEXT_CONTROL = {tag: re.compile(rf"<(/?){tag}\b", re.IGNORECASE) for tag in CONTROLS}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -46,23 +51,25 @@ def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without scripts, styles, comments and controls.
 
     Character references are decoded and white space becomes one space. Elements that
-    are never closed end with what is around them, as in a browser.
+    are never closed end with what is around them, as in a browser. A control that closes itself, or that isn't
+    closed before the next of its kind, hides nothing.
     """
     blocks: list[Block] = []
     open_elements: list[tuple[str, ...]] = []
     parts: list[str] = []
     links, linked, begin = 0, 0, 0
+    hidden = None  # number of elements around the outermost open control
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(open_elements), min(linked, len(text))))
+            blocks.append(Block(text, tuple(open_elements[:hidden]), min(linked, len(text))))
         parts.clear()
         linked = 0
 
     for found in _MARKUP.finditer(html):
-        if found.start() > begin:
+        if found.start() > begin and hidden is None:
             parts.append(html[begin : found.start()])
             if links:
                 linked += found.start() - begin
@@ -75,6 +82,14 @@ def text_blocks(html: str) -> list[Block]:
             links = 0 if closing else 1
         elif tag == "br":
             parts.append(" ")
+        elif tag in CONTROLS:
+            if closing:
+                if any(entry[0] == tag for entry in open_elements[hidden:] if hidden is not None):
+                    while open_elements.pop()[0] != tag:
+                        pass
+            elif not found[4].endswith("/") and (end := _NEXT_CONTROL[tag].search(html, begin)) and end[1]:
+                hidden = len(open_elements) if hidden is None else hidden
+                open_elements.append(element(tag, ""))
         elif tag in BLOCKS:
             close_block()
             if closing:
@@ -87,6 +102,9 @@ def text_blocks(html: str) -> list[Block]:
                 while open_elements and open_elements[-1][0] in ENDS_OPEN.get(tag, ()):
                     open_elements.pop()
                 open_elements.append(element(tag, found[4]))
-    parts.append(html[begin:])
+        if hidden is not None and len(open_elements) <= hidden:
+            hidden = None
+    if hidden is None:
+        parts.append(html[begin:])
     close_block()
     return blocks

@@ -21,10 +21,11 @@ CHAIN_WORDS = 40
 
 
 def bare(word: str) -> str:
-    """The word in lower case without the marks around it."""
+    """The word in lower case without the marks around it; empty for a word without letters, such as an emoji."""
     if word.isalpha():
         return word
-    return "".join(c for c in word if c.isalpha() or unicodedata.category(c)[0] == "M")
+    kept = "".join(c for c in word if c.isalpha() or unicodedata.category(c)[0] == "M")
+    return kept if any(map(str.isalpha, kept)) else ""
 
 
 def word_features(word: str, lexicons: Sequence[set[str]] = ()) -> list[str]:

@@ -22,7 +22,7 @@ from tally.llm.block_labeller import BlockLabeller, fit_labeller
 from tally.llm.html_blocks import Block, text_blocks
 
 SAMPLE_PAGES = 150
-SAMPLE_BLOCKS = 80
+STRETCH_BLOCKS = 80
 
 # Tags and words of class names for what surrounds an article.
 AROUND = frozenset(
@@ -95,9 +95,12 @@ def _nameless(block: Block) -> Block:
 
 
 def _lessons(pages: Sequence[list[Block]], seed: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, labels and lengths of the pages' block sequences, each once as it is, once with blocks put in, once without names."""
+    """Features, labels and lengths of the pages' block sequences, each once as it is, once with blocks put in, once without names.
+
+    Long pages are learned from in stretches of ``STRETCH_BLOCKS`` blocks, to their end.
+    """
     random = np.random.Generator(np.random.PCG64(seed))
-    pages = [blocks[:SAMPLE_BLOCKS] for blocks in pages if blocks]
+    pages = [blocks[begin : begin + STRETCH_BLOCKS] for blocks in pages for begin in range(0, len(blocks), STRETCH_BLOCKS)]
     texts = [block for blocks in pages for block in blocks]
     names = sorted(AROUND)
     features, truth, lengths = [np.zeros((0, _WIDTH), np.float32)], [np.zeros(0)], []
@@ -121,9 +124,15 @@ def _lessons(pages: Sequence[list[Block]], seed: int = 5) -> tuple[np.ndarray, n
 
 
 def fit_pages(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", sample: int = SAMPLE_PAGES) -> BlockLabeller:
-    """Fit the network to ``sample`` pages, chosen by a hash of their id, at any size of the table."""
+    """Fit the network to ``sample`` pages, chosen by a hash of their id, at any size of the table.
+
+    Only pages with a low hash are put in order, about three times as many as the sample needs,
+    so tasks don't each send a sample of their own.
+    """
     chosen = pages.where(F.col(html_column).isNotNull()).select(F.xxhash64(id_column).alias("draw"), F.col(html_column).alias("html"))
-    rows = chosen.orderBy("draw", "html").limit(sample).collect()
+    share = min(1.0, 3 * sample / max(1, chosen.count()))
+    low = chosen.where(F.col("draw") <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    rows = low.orderBy("draw", "html").limit(sample).collect()
     return fit_labeller(*_lessons([text_blocks(row.html) for row in rows]))
 
 

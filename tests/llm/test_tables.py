@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from tally.llm import chat, fingerprints, languages, ngram_join, packing, page_text, pieces, quality, shards, token_matrix
+from tally.llm import chat, fingerprints, html_blocks, languages, ngram_join, packing, page_text, pieces, quality, shards, token_matrix
 from tally.llm._tables import read_text_table
 
 WORDS = [a + b for a in ("ra", "to", "mi", "lu", "ke", "so") for b in ("n", "r", "st", "la", "ve", "po", "di")]
@@ -231,6 +231,28 @@ def test_text_in_a_language_without_labels_goes(documents, foreign):
     assert len(shares) == len(given) - 1 and min(shares.values()) > 0.99
 
 
+@pytest.mark.parametrize(
+    "html, texts",
+    [
+        ('<svg class="i"/><p>Article text</p>', ["Article text"]),
+        ("<div><button>Menu</div><p>Article text</p>", ["Menu", "Article text"]),
+        ("<p>One <button>Click <b>me</b></button> two</p><p>Three</p>", ["One two", "Three"]),
+        ("<div><select><option>A<option>B</div><p>Article</p></select><p>More</p>", ["Article", "More"]),
+        ("<button><div>Label</div></button><p>x<svg><text>y</text></svg></p>", ["x"]),
+        ("<p>a<script>if (a < b) '<p>'</script>b</p><noscript>No script</noscript>", ["ab"]),
+        ("<button>One<p>Article</p><button>Two</button>", ["One", "Article"]),
+    ],
+)
+def test_controls_hide_only_their_own_text(html, texts):
+    assert [block.text for block in html_blocks.text_blocks(html)] == texts
+
+
+def test_words_without_letters_have_no_language(spark, documents):
+    model = languages.fit_languages(documents)
+    marks = spark.createDataFrame([("\u2764\ufe0f \u2764\ufe0f",), ("1\ufe0f\u20e3",), ("12 % !",)], "text string")
+    assert {tuple(row[0])[:2] for row in marks.select(languages.predicted_language(F.col("text"), model)).collect()} == {("und", 0.0)}
+
+
 def test_main_text_leaves_out_what_is_around_it(spark):
     pages = read_text_table(spark, data_dir("odd"), "pages")
     article = "<h1>A title</h1><p>First words of the text, enough of them to be a paragraph of its own.</p><p>Second.</p>"
