@@ -11,7 +11,7 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tally.llm._tables import read_text_table
+from tally.llm.shingles import in_chunks, mix
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 600_000
+WORDS_AT_ONCE = 20_000
+MOST_AT_ONCE = 48  # characters of a word that is searched together with others
 
 
 def piece_file(path: str | None = None) -> str:
@@ -61,6 +64,7 @@ class PieceCoder:
         for value, k in enumerate(self.bytes):
             self.texts[k] = bytes([value])
         self.known: dict[str, bytes] = {}
+        self.search = _WordSearch(self.pieces, self.byte_score, self.longest)
 
     def segment(self, text: str) -> Iterator[int]:
         """Ids of the likeliest segmentation of ``text``, in which spaces are ``SPACE``, as the stream decides them."""
@@ -102,39 +106,135 @@ class PieceCoder:
 
     def _stretch(self, text: str) -> bytes:
         """Packed ids of a stretch with its spaces before it. A typed ``SPACE`` becomes bytes, so that it isn't read as a space."""
-        ids = self.known.get(text)
-        if ids is None:
-            parts = [part.replace(" ", SPACE) for part in text.split(SPACE)]
-            typed = [self.bytes[value] for value in SPACE.encode()]
-            found = list(self.segment(parts[0]))
-            for part in parts[1:]:
-                found += typed
-                found += self.segment(part)
-            ids = array("i", found).tobytes()
-            if len(self.known) >= WORDS_KEPT:
-                self.known.clear()
-            self.known[text] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as packed 32-bit integers; none for an empty text.
+        parts = [part.replace(" ", SPACE) for part in text.split(SPACE)]
+        typed = [self.bytes[value] for value in SPACE.encode()]
+        found = list(self.segment(parts[0]))
+        for part in parts[1:]:
+            found += typed
+            found += self.segment(part)
+        return array("i", found).tobytes()
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Find the ids of new stretches: short ones of known letters all at once, others one by one."""
+        plain = [text.replace(" ", SPACE) for text in stretches]
+        short = [len(text) <= MOST_AT_ONCE and SPACE not in stretch for stretch, text in zip(stretches, plain)]
+        for begin in range(0, len(stretches), WORDS_AT_ONCE):
+            chosen = [k for k in range(begin, min(begin + WORDS_AT_ONCE, len(stretches))) if short[k]]
+            for k, ids in zip(chosen, self.search.ids([plain[k] for k in chosen])):
+                if ids is None:
+                    short[k] = False
+                else:
+                    self.known[stretches[k]] = ids
+        for stretch, found in zip(stretches, short):
+            if not found:
+                self.known[stretch] = self._stretch(stretch)
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text as packed 32-bit integers; none for an empty text or a null.
 
         Where no piece goes on beyond a word, all paths meet between words, and a word's
         ids are found once. The same holds around line ends that no piece has.
         """
-        if not text:
-            return b""
         if not self.words_apart:
-            return array("i", self.segment(f" {text}".replace(" ", SPACE))).tobytes() if SPACE not in text else self._stretch(f" {text}")
-        known, stretch = self.known, self._stretch
-        parts = re.findall(r"\n| *[^ \n]+| +", f" {text}") if "\n" not in self.letters else re.findall(r" *[^ ]+| +", f" {text}")
-        return b"".join([known.get(part) or stretch(part) for part in parts])
+            return [self._stretch(f" {text}") if text else b"" for text in texts]
+        split = re.compile(r"\n| *[^ \n]+| +" if "\n" not in self.letters else r" *[^ ]+| +").findall
+        parts = [split(f" {text}") if text else [] for text in texts]
+        stretches = set().union(*parts)
+        if len(self.known) + len(stretches) > WORDS_KEPT:
+            self.known.clear()
+        self._learn([stretch for stretch in stretches if stretch not in self.known])
+        return [b"".join(map(self.known.__getitem__, row)) for row in parts]
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+class _WordSearch:
+    """The same search for many short words at once, one column of all words after the other.
+
+    A column looks back no further than the longest piece. Pieces are found by a 64-bit hash of their characters.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[float, int]], byte_score: float, longest: int):
+        self.byte_score, self.longest = byte_score, longest
+        text = _Hashed(list(pieces))
+        hashes = text.between(text.starts, text.starts + text.sizes)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        if (self.hashes[1:] == self.hashes[:-1]).any():
+            raise ValueError("two pieces have the same hash")
+        self.scores, self.numbers = (np.array(values)[order] for values in zip(*pieces.values()))
+        self.likely = np.zeros(1 << 22, bool)  # whether any piece's hash begins like this
+        self.likely[hashes >> np.uint64(42)] = True
+
+    def ids(self, words: list[str]) -> Iterator[bytes | None]:
+        """Packed ids of each word; None where the likeliest path needs bytes."""
+        if not words:
+            return
+        order = np.argsort([-len(word) for word in words], kind="stable")
+        text = _Hashed([words[k] for k in order])
+        starts, sizes, longest, width = text.starts, text.sizes, self.longest, int(text.sizes[0])
+        # For every character, the pieces that end with it, longest first.
+        places = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+        scores = np.full((len(places), longest), -np.inf)
+        numbers = np.full((len(places), longest), -1, np.int32)
+        for size in range(1, min(longest, width) + 1):
+            ends = np.flatnonzero(places >= size - 1) + 1
+            hashes = text.between(ends - size, ends)
+            some = self.likely[hashes >> np.uint64(42)]
+            ends, hashes = ends[some], hashes[some]
+            found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            same = self.hashes[found] == hashes
+            scores[ends[same] - 1, longest - size] = self.scores[found[same]]
+            numbers[ends[same] - 1, longest - size] = self.numbers[found[same]]
+
+        best = np.full((len(words), longest + width + 1), -np.inf)  # nothing can start before a word
+        best[:, longest] = 0
+        came, chosen = np.zeros((len(words), width + 1), np.int64), np.zeros((len(words), width + 1), np.int32)
+        for end in range(1, width + 1):
+            rows = np.arange(np.searchsorted(-sizes, -end, "right"))
+            at = starts[rows] + end - 1
+            totals = best[rows, end : end + longest] + scores[at]
+            top = totals.argmax(1)
+            total, by_bytes = totals[rows, top], best[rows, end + longest - 1] + self.byte_score
+            best[rows, end + longest] = np.maximum(total, by_bytes)
+            came[rows, end] = np.where(total > by_bytes, longest - top, 1)
+            chosen[rows, end] = np.where(total > by_bytes, numbers[at, top], -1)
+
+        # Back from each word's end, the last id first, so that a row's ids stand at its right edge.
+        path, counts = np.zeros((len(words), width), np.int32), np.zeros(len(words), np.int64)
+        rows, at = np.arange(len(words)), sizes.copy()
+        while len(rows):
+            counts[rows] += 1
+            path[rows, width - counts[rows]] = chosen[rows, at[rows]]
+            at[rows] -= came[rows, at[rows]]
+            rows = rows[at[rows] > 0]
+        exact, packed = (path >= 0).all(1).tolist(), path.tobytes()
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        for row, count in zip(place.tolist(), counts[place].tolist()):
+            yield packed[4 * ((row + 1) * width - count) : 4 * (row + 1) * width] if exact[row] else None
+
+
+class _Hashed:
+    """Words end to end, with the hash of any range of characters (a polynomial modulo 2^64)."""
+
+    _factor = np.uint64(0x9E3779B97F4A7C15)
+    _inverse = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+    def __init__(self, words: list[str]):
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        self.sizes = np.array([len(word) for word in words])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        powers, inverses = (np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(codes), base)))) for base in (self._factor, self._inverse))
+        self.running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(codes + np.uint64(1)) * powers[:-1])))
+        self.inverses = inverses
+
+    def between(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.running[ends] - self.running[begins]) * self.inverses[begins])
+
+
 @lru_cache(1)
 def piece_coder(path: str) -> PieceCoder:
     """One coder per process and file."""
@@ -147,7 +247,9 @@ def encode_pieces(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = piece_coder(vocabulary)
-        found = [None if value is None else coder.encode(value) for value in texts.to_pylist()]
+        values, found = texts.to_pylist(), []
+        for begin, end in in_chunks(values, 1 << 22):
+            found += [None if value is None else ids for value, ids in zip(values[begin:end], coder.encode(values[begin:end]))]
         lengths = np.array([0, *(len(ids or b"") // 4 for ids in found)])
         ids = pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), np.int32))
         missing = pa.array([ids is None for ids in found], pa.bool_())

@@ -84,6 +84,20 @@ def test_piece_columns_round_trip(documents):
     assert coded.where("text IS NULL AND ids IS NOT NULL").count() == 0
 
 
+def test_words_searched_together_have_the_ids_of_the_stream(documents):
+    coder = pieces.piece_coder(pieces.piece_file())
+    texts = [row.text or "" for row in documents.limit(200).collect()] + ["", "a", "  a  b ", "▁a b", "x" * 500, "日本 🎉🎉", "é\x00"]
+    for text, ids in zip(texts, coder.encode(texts)):
+        typed = f" {text}".replace(" ", pieces.SPACE) if text and pieces.SPACE not in text else ""
+        if typed:
+            assert np.frombuffer(ids, np.int32).tolist() == list(coder.segment(typed))
+
+
+def test_piece_queries_without_documents(documents):
+    path = pieces.piece_file()
+    assert documents.limit(0).select(pieces.decode_pieces(pieces.encode_pieces(F.col("text"), path), path)).count() == 0
+
+
 def test_packed_pieces_lie_end_to_end(docs):
     rows = packing.pack_documents(docs).orderBy("sequence_id", "offset").collect()
     for _, sequence in itertools.groupby(rows, lambda row: row.sequence_id):
