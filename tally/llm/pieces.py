@@ -142,7 +142,9 @@ class PieceCoder:
         stretches = set().union(*parts)
         if len(self.known) + len(stretches) > WORDS_KEPT:
             self.known.clear()
-        self._learn([stretch for stretch in stretches if stretch not in self.known])
+        fresh = [stretch for stretch in stretches if stretch not in self.known]
+        del stretches
+        self._learn(fresh)
         return [b"".join(map(self.known.__getitem__, row)) for row in parts]
 
     def decode(self, ids: list[int]) -> str:
@@ -248,7 +250,7 @@ def encode_pieces(text: Column, vocabulary: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         coder = piece_coder(vocabulary)
         values, found = texts.to_pylist(), []
-        for begin, end in in_chunks(values, 1 << 22):
+        for begin, end in in_chunks(values, 1 << 21):
             found += [None if value is None else ids for value, ids in zip(values[begin:end], coder.encode(values[begin:end]))]
         lengths = np.array([0, *(len(ids or b"") // 4 for ids in found)])
         ids = pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), np.int32))
@@ -264,7 +266,9 @@ def decode_pieces(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         coder = piece_coder(vocabulary)
-        return pa.array([None if row is None else coder.decode(row) for row in rows.to_pylist()], pa.string())
+        ids, offsets = rows.values.to_numpy(), rows.offsets.to_numpy()
+        present = zip(rows.is_valid().to_pylist(), offsets, offsets[1:])
+        return pa.array([coder.decode(ids[begin:end].tolist()) if valid else None for valid, begin, end in present], pa.string())
 
     return decode(ids)
 

@@ -1,6 +1,7 @@
 """The text operators on small tables with odd rows: nulls, empty and repeated texts, clashing columns."""
 
 import itertools
+import re
 import zlib
 
 import numpy as np
@@ -88,9 +89,9 @@ def test_words_searched_together_have_the_ids_of_the_stream(documents):
     coder = pieces.piece_coder(pieces.piece_file())
     texts = [row.text or "" for row in documents.limit(200).collect()] + ["", "a", "  a  b ", "▁a b", "x" * 500, "日本 🎉🎉", "é\x00"]
     for text, ids in zip(texts, coder.encode(texts)):
-        typed = f" {text}".replace(" ", pieces.SPACE) if text and pieces.SPACE not in text else ""
-        if typed:
-            assert np.frombuffer(ids, np.int32).tolist() == list(coder.segment(typed))
+        if pieces.SPACE not in text:
+            words = re.findall(r"\n| *[^ \n]+| +", f" {text}") if text else []
+            assert np.frombuffer(ids, np.int32).tolist() == [k for word in words for k in coder.segment(word.replace(" ", pieces.SPACE))]
 
 
 def test_piece_queries_without_documents(documents):
@@ -163,8 +164,6 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
 
 
 def test_quality_counts_equal_plain_counts(documents):
-    import re
-
     texts = {row.doc_id: row.text or "" for row in documents.collect()}
     for row in quality.judge_documents(documents).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id])
