@@ -25,7 +25,7 @@ from tally.llm.shingles import in_chunks, mix
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-WORDS_KEPT = 600_000
+WORDS_KEPT = 400_000
 WORDS_AT_ONCE = 20_000
 MOST_AT_ONCE = 48  # characters of a word that is searched together with others
 
@@ -64,6 +64,7 @@ class PieceCoder:
         for value, k in enumerate(self.bytes):
             self.texts[k] = bytes([value])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.search = _WordSearch(self.pieces, self.byte_score, self.longest)
 
     def segment(self, text: str) -> Iterator[int]:
@@ -141,10 +142,11 @@ class PieceCoder:
         parts = [split(f" {text}") if text else [] for text in texts]
         stretches = set().union(*parts)
         if len(self.known) + len(stretches) > WORDS_KEPT:
-            self.known.clear()
+            self.older, self.known = self.known, {}  # what is met again moves on, rare words go
         fresh = [stretch for stretch in stretches if stretch not in self.known]
         del stretches
-        self._learn(fresh)
+        self.known.update((stretch, self.older[stretch]) for stretch in fresh if stretch in self.older)
+        self._learn([stretch for stretch in fresh if stretch not in self.older])
         return [b"".join(map(self.known.__getitem__, row)) for row in parts]
 
     def decode(self, ids: list[int]) -> str:
