@@ -84,13 +84,15 @@ def date_grid(start: str | dt.date, end: str | dt.date, name: str = "day") -> Co
 def parse_timestamp(text: Column | str, pattern: str | None = None, strict: bool = True) -> Column:
     """Parse timestamp text (ISO by default, else ``pattern``).
 
-    ``strict`` raises on malformed text under ANSI mode, as an export loader
-    should; ``strict=False`` turns malformed text into null instead.
+    ``strict`` raises on malformed text, as an export loader should; ``strict=False``
+    turns malformed text into null instead. Without a pattern, the text must begin
+    with a date: a time of day alone isn't a moment.
     """
     col = _col(text)
-    if strict:
-        return F.to_timestamp(col, pattern) if pattern else F.to_timestamp(col)
-    return F.try_to_timestamp(col, F.lit(pattern)) if pattern else F.try_to_timestamp(col)
+    parsed = F.try_to_timestamp(col, F.lit(pattern)) if pattern else F.when(col.rlike(r"^\s*\d{4,}-\d"), F.try_to_timestamp(col))
+    if not strict:
+        return parsed
+    return F.when(col.isNull() | parsed.isNotNull(), parsed).otherwise(F.raise_error(F.concat(F.lit("not a timestamp: "), col)))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

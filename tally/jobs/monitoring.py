@@ -9,7 +9,7 @@ from tally.jobs import _sql
 from tally.jobs._common import tables
 from tally.plans import monitoring as plan
 from tally.session import output_dir
-from tally.sources import overwrite_partitions
+from tally.sources import empty_partitions, overwrite_partitions
 
 # The moment an alert run looks at: the last evening of the sample month.
 AS_OF = "2026-03-30 23:00:00"
@@ -45,9 +45,12 @@ def metric_alerts(
     wide = plan.interval_metrics(feed, messages, as_of)
     rows = plan.latest_alerts(plan.iqr_bands(plan.metrics_long(wide), a, n))
     path = output_dir(spark, "metric_alerts", out_dir)
-    overwrite_partitions(rows.withColumn("as_of", F.lit(str(as_of))), path, ["as_of"])
+    rows = rows.withColumn("as_of", F.lit(str(as_of)))
+    # Partitions without new rows aren't replaced, so what a former run for this moment stored goes first.
+    empty_partitions(rows, path, "as_of", [as_of])
+    overwrite_partitions(rows, path, ["as_of"])
     return (
-        spark.read.schema(rows.withColumn("as_of", F.lit("")).schema)
+        spark.read.schema(rows.schema)
         .parquet(path)
         .where(F.col("as_of") == str(as_of))
         .select("metric", "bucket_start", "value", "previous_value", "change", "low", "up", "is_alert", "message")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tally.functions.timefuncs import parse_timestamp
+from tally.functions.text import exact_value
 from tally.jobs._common import tables
 from tally.plans import baskets
 from tally.plans import orders as plan
@@ -145,15 +145,19 @@ NOTHING = "\uffff"
 def load_order_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Load an order export from CSV text with a header into a typed table, and return the table.
 
-    Types are declared. Timestamps are ISO text with their offset. A value that doesn't
-    fit its column makes the load fail. Unquoted nothing is null and quoted nothing is
+    Columns are found by the names in the header, in any order, which every file must share. Types are
+    declared. Timestamps are ISO text with their offset. A value that doesn't fit its column, such as a
+    third decimal of an amount, makes the load fail. Unquoted nothing is null and quoted nothing is
     empty text; white space, quotes, backslashes and line breaks stay as they are.
     """
-    fields = SCHEMAS["delivery_orders"].fields
-    times = [field.name for field in fields if field.dataType.typeName() == "timestamp"]
-    text = StructType([StructField(f.name, StringType()) if f.name in times else f for f in fields])
-    rows = spark.read.schema(text).options(**EXACT_CSV).options(mode="FAILFAST", nullValue=NOTHING).csv(csv_path)
-    typed = rows.withColumns({name: parse_timestamp(name) for name in times})
+    schema = SCHEMAS["delivery_orders"]
+    header = spark.read.options(**EXACT_CSV).csv(csv_path).columns
+    if sorted(header) != sorted(schema.names):
+        raise ValueError(f"the export's columns are {', '.join(header)}; expected {', '.join(schema.names)}")
+    text = StructType([StructField(name, StringType()) for name in header])
+    options = {"mode": "FAILFAST", "nullValue": NOTHING, "enforceSchema": False}
+    rows = spark.read.schema(text).options(**EXACT_CSV).options(**options).csv(csv_path)
+    typed = rows.select(*[exact_value(field.name, field.dataType).alias(field.name) for field in schema])
     return spark.read.schema(typed.schema).parquet(write_table(typed, output_dir(spark, "loaded_orders", out_dir)))
 
 

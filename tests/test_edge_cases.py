@@ -8,6 +8,7 @@ import subprocess
 import sys
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -157,6 +158,27 @@ def test_event_load_writes_few_files_a_date(spark, scratch):
         assert len([name for name in os.listdir(f"{scratch}/{folder}") if name.endswith(".parquet")]) <= cohorts.FILES_PER_DATE
 
 
+@pytest.mark.parametrize(
+    "column, value", [("item_total", "1.239"), ("item_total", "12345678901234567.00"), ("created_at", "12:30"), ("created_at", "soon"), ("id", "1.5"), ("rating", "3000000000"), ("total_weight", "1,5")]
+)
+def test_order_csv_load_refuses_values_that_don_t_fit(spark, scratch, column, value):
+    table = read_table(spark, data_dir("odd"), "delivery_orders").limit(5)
+    table.withColumns({name: F.col(name).cast("string") for name in table.columns}).withColumn(column, F.lit(value)).write.options(**EXACT_CSV).csv(f"{scratch}/csv")
+    with pytest.raises(Exception, match="is no|not a timestamp"):
+        orders.load_order_csv(spark, f"{scratch}/csv", out_dir=f"{scratch}/table")
+
+
+def test_order_csv_load_finds_columns_by_name(spark, scratch):
+    table = read_table(spark, data_dir("odd"), "delivery_orders").limit(50)
+    text = table.withColumns({name: F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") for name, kind in table.dtypes if kind == "timestamp"})
+    text.select(*sorted(table.columns, reverse=True)).write.options(**EXACT_CSV).csv(f"{scratch}/csv")
+    loaded = orders.load_order_csv(spark, f"{scratch}/csv", out_dir=f"{scratch}/table")
+    assert loaded.dtypes == table.dtypes and sorted(map(repr, loaded.collect())) == sorted(map(repr, table.collect()))
+    with pytest.raises(ValueError, match="expected"):
+        text.drop("city").write.options(**EXACT_CSV).csv(f"{scratch}/less")
+        orders.load_order_csv(spark, f"{scratch}/less")
+
+
 def test_order_csv_load_changes_no_value(spark, scratch):
     orders_table = read_table(spark, data_dir("odd"), "delivery_orders")
     # Made-up city names with everything that CSV treats specially.

@@ -64,6 +64,16 @@ def test_metric_alerts_appends_one_run(spark, scratch):
     assert spark.read.parquet(out).count() == 12
 
 
+def test_repeated_alert_run_without_data_leaves_no_rows(spark, scratch):
+    out, empty = os.path.join(scratch, "alerts"), os.path.join(scratch, "empty")
+    for name in ("feed_actions", "message_actions"):
+        read_table(spark, data_dir(), name).limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert monitoring.metric_alerts(spark, data_dir(), out_dir=out).count() == 6
+    monitoring.metric_alerts(spark, data_dir(), as_of="2026-03-29 12:00:00", out_dir=out)
+    assert monitoring.metric_alerts(spark, empty, out_dir=out).count() == 0
+    assert spark.read.parquet(out).count() == 6
+
+
 def test_stream_metrics_equal_batch_buckets(spark, scratch):
     d = data_dir()
     out = os.path.join(scratch, "stream")
