@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.session import output_dir, prepare
-from tally.streaming.alerts import JUDGED_COLUMNS, run_alert_stream
+from tally.streaming.alerts import JUDGED_COLUMNS, METRICS_SCHEMA, run_alert_stream
+from tally.streaming.gap_filled import run_gap_filled_stream
 from tally.streaming.metrics import DEFAULT_DELAY, run_metrics_stream
 
 JUDGED_SCHEMA = "metric string, bucket_start timestamp, value double, low double, up double, is_alert boolean"
@@ -30,6 +31,23 @@ def stream_interval_metrics(
     return spark.read.parquet(f"{root}/metrics")
 
 
+def stream_interval_metrics_gap_filled(
+    spark: SparkSession, tables_dir: str, delay: str = DEFAULT_DELAY, out_dir: str | None = None
+) -> DataFrame:
+    """Stream both tables into a metrics table in which closed buckets without events have zeros.
+
+    Re-running with the same ``out_dir`` resumes from the checkpoint.
+    """
+    prepare(spark)
+    root = output_dir(spark, "stream_metrics_gap_filled", out_dir)
+    _finish(run_gap_filled_stream(spark, tables_dir, root, f"{root}/checkpoint", delay))
+    try:
+        return spark.read.parquet(f"{root}/metrics").drop("batch_id")
+    except AnalysisException:
+        # No bucket has closed yet.
+        return spark.createDataFrame([], METRICS_SCHEMA)
+
+
 def stream_alerts(
     spark: SparkSession,
     tables_dir: str,

@@ -35,10 +35,12 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def stream_bucket_metrics(
-    feed: DataFrame, messages: DataFrame, delay: str = DEFAULT_DELAY, minutes: int = 15
-) -> DataFrame:
-    """Streaming buckets with at least one feed row and one message row, emitted once closed."""
+def closed_buckets(feed: DataFrame, messages: DataFrame, delay: str, minutes: int, ticks: bool = False) -> DataFrame:
+    """Counters of every bucket with rows in either stream, once it is closed.
+
+    With ``ticks``, every row also marks the last bucket that closes because of it. So the newest closed
+    bucket is always given out, even if nothing happened in it.
+    """
     tagged = feed.select(
         "time",
         "user_id",
@@ -54,6 +56,11 @@ def stream_bucket_metrics(
             F.lit(False).alias("_feed"),
         )
     )
+    if ticks:
+        closes = F.col("time") - F.expr(f"INTERVAL {delay}") - F.expr(f"INTERVAL {minutes} MINUTES")
+        marks = {"time": closes, "_feed": F.lit(None).cast("boolean")}
+        tick = F.struct(*[marks.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in tagged.dtypes])
+        tagged = tagged.select(F.inline(F.array(F.struct(*tagged.columns), tick)))
     is_feed, is_msg = F.col("_feed"), ~F.col("_feed")
     width = f"{minutes} minutes"
     # one row per (window, source, user); rows without a user form their own row
@@ -68,7 +75,7 @@ def stream_bucket_metrics(
         )
     )
     # the same window again, from the first window's event time; users counted once each
-    agg = per_user.groupBy(F.window(F.window_time("_w"), width).alias("_w")).agg(
+    return per_user.groupBy(F.window(F.window_time("_w"), width).alias("_w")).agg(
         F.count(F.when(is_feed, F.col("user_id"))).alias("uniq_users"),
         F.coalesce(F.sum(F.when(is_feed, F.col("_likes"))), F.lit(0)).alias("likes"),
         F.coalesce(F.sum(F.when(is_feed, F.col("_views"))), F.lit(0)).alias("views"),
@@ -77,10 +84,14 @@ def stream_bucket_metrics(
         F.coalesce(F.sum(F.when(is_msg, F.col("_receivers"))), F.lit(0)).alias("messages_amount"),
         F.coalesce(F.sum(F.when(is_msg, F.col("_rows"))), F.lit(0)).alias("_message_rows"),
     )
-    return agg.where((F.col("_feed_rows") > 0) & (F.col("_message_rows") > 0)).select(
-        F.col("_w.start").alias("bucket_start"),
-        F.to_date(F.col("_w.start")).alias("date"),
-        hour_minute(F.col("_w.start")).alias("hm"),
+
+
+def as_metrics(buckets: DataFrame, start: str) -> DataFrame:
+    """The columns of the metrics table from counters and the column that holds their bucket's start."""
+    return buckets.select(
+        F.col(start).alias("bucket_start"),
+        F.to_date(F.col(start)).alias("date"),
+        hour_minute(F.col(start)).alias("hm"),
         F.col("uniq_users").cast("long"),
         F.col("likes").cast("long"),
         F.col("views").cast("long"),
@@ -90,6 +101,14 @@ def stream_bucket_metrics(
     )
 
 
+def stream_bucket_metrics(
+    feed: DataFrame, messages: DataFrame, delay: str = DEFAULT_DELAY, minutes: int = 15
+) -> DataFrame:
+    """Streaming buckets with at least one feed row and one message row, emitted once closed."""
+    buckets = closed_buckets(feed, messages, delay, minutes)
+    return as_metrics(buckets.where((F.col("_feed_rows") > 0) & (F.col("_message_rows") > 0)), "_w.start")
+
+
 def run_metrics_stream(
     spark: SparkSession,
     tables_dir: str,
