@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm._tables import read_text_table, stored
+from tally.llm._tables import free_name, read_text_table, stored
 from tally.llm.packing_plan import Filling, plan_sequences
 from tally.llm.word_tokens import vocabulary_path, word_tokenizer
 
@@ -100,12 +100,15 @@ class _Places:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    Pieces of a sequence lie end to end from offset 0. Other columns stay as they are.
+    Pieces of a sequence lie end to end from offset 0. Columns that have these two names are
+    replaced, all others stay as they are.
     Pieces of one length are numbered within each stored part, and parts are shifted by
     the counts before them, so a length that most pieces share is no bottleneck.
     """
-    rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces").withColumn("_part", F.shiftright("_row", 33))
-    counts = rows.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_count"))
+    row = free_name(pieces, "_row")
+    rows = stored(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
+    keys = rows.select(F.col(row).alias("_row"), F.shiftright(row, 33).alias("_part"), "length")
+    counts = keys.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_count"))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in counts.groupBy("length").agg(F.sum("_count")).collect():
         histogram[length] = count
@@ -115,8 +118,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     shifts = counts.select("length", "_part", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before"))
     in_part = Window.partitionBy("length", "_part").orderBy("_row")
     numbered = (
-        rows.select("_row", "_part", "length")
-        .withColumn("_number", F.row_number().over(in_part) - 1)
+        keys.withColumn("_number", F.row_number().over(in_part) - 1)
         .join(shifts, ["length", "_part"])
         .select("_row", "length", (F.col("_number") + F.col("_before")).alias("_number"))
     )
@@ -127,7 +129,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(sequence), pa.array(offset)], ["_row", "sequence_id", "offset"])
 
     placed = numbered.mapInArrow(place, "_row bigint, sequence_id bigint, offset bigint")
-    return rows.drop("_part").join(placed, "_row").drop("_row")
+    return rows.join(placed.withColumnRenamed("_row", row), row).drop(row)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, with_ids: bool = True, **columns) -> DataFrame:

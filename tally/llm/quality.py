@@ -35,7 +35,7 @@ def text_counts(docs: DataFrame, text_column: str, name: str) -> DataFrame:
     ``n_repeat_words`` counts the words inside windows of eight words that occur at
     least twice in the text. The other columns are kept.
     """
-    text, words, windows, places = (free_name(docs, f"{name}_{part}") for part in ("text", "words", "windows", "places"))
+    text, words, windows, places, lines = (free_name(docs, f"{name}_{part}") for part in ("text", "words", "windows", "places", "lines"))
     has_word = F.trim(F.col(text), F.lit(SPACE_CHARACTERS)) != ""
     split_words = F.split(F.trim(F.col(text), F.lit(SPACE_CHARACTERS)), f"[{SPACE}]+")
     df = docs.withColumn(text, F.coalesce(F.col(text_column), F.lit("")))
@@ -63,14 +63,14 @@ def text_counts(docs: DataFrame, text_column: str, name: str) -> DataFrame:
         lambda state: state["total"],
     )
 
-    lines = F.filter(F.split(F.col(text), "\n"), lambda line: F.trim(line, F.lit(SPACE_CHARACTERS)) != "")
-    df = df.withColumn(f"{text}_lines", lines)
+    with_words = F.filter(F.split(F.col(text), "\n"), lambda line: F.trim(line, F.lit(SPACE_CHARACTERS)) != "")
+    df = df.withColumn(lines, with_words)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.char_length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(F.col(text), F.lit("[#*$%&|<>]")),
-        "n_lines": F.size(f"{text}_lines"),
-        "n_dup_lines": F.size(f"{text}_lines") - F.size(F.array_distinct(f"{text}_lines")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_distinct": F.size(F.array_distinct(words)),
         "n_short": F.size(F.filter(F.col(words), lambda word: F.char_length(word) <= 3)),

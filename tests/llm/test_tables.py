@@ -112,6 +112,16 @@ def test_packed_pieces_lie_end_to_end(docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_columns_with_the_operators_own_names_stay(spark, documents):
+    lengths = spark.createDataFrame([(k % 7 + 1, k, "x", -1) for k in range(50)], "length int, _row int, _part string, offset int")
+    packed = packing.pack_pieces(lengths, 10)
+    assert packed.columns == ["length", "_row", "_part", "sequence_id", "offset"]
+    assert sorted(row._row for row in packed.collect()) == list(range(50)) and packed.where("offset < 0 OR _part != 'x'").count() == 0
+    named = documents.withColumns({name: F.lit("mine") for name in ("judged_text_lines", "judged_lines", "judged_words", "judged_text")})
+    kept = quality.keep_good_documents(named)
+    assert kept.dtypes == named.dtypes and kept.where("judged_text_lines != 'mine' OR judged_lines != 'mine'").count() == 0
+
+
 def test_token_rows_hold_the_documents(docs):
     rows = token_matrix.token_rows(docs, block_rows=3).collect()
     matrix = token_matrix.id_matrix([row.ids for row in rows])
