@@ -15,7 +15,7 @@ from tally.llm.language_crf import LanguageModel, bare, fit, word_probabilities
 from tally.llm.shingles import in_chunks
 
 UNKNOWN = "und"
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 SAMPLE_TEXTS = 300
 SAMPLE_CHARACTERS = 600
 
