@@ -1,11 +1,14 @@
-"""Near-duplicate texts: a Jaccard self-join on word shingles through MinHash banding.
-
-Every distinct text gets a few MinHash values for each band, and texts that agree in all
-values of any band are candidates. The number of values a band follows from the target recall.
-Candidates that hang together form a group, whose pairs are then verified on the exact
-shingle sets. Copies of a text are folded into one entry before the search, so a text
-repeated a million times costs one entry; a crowded node (a band with its values) or group is worked on in
-blocks by many tasks, which report counts and connections rather than pairs.
+"""Near-duplicate texts: a Jaccard self-join on word shingles through a MinHash LSH forest.
+
+Every distinct text has a label in each of several prefix trees: a row of MinHash values.
+Texts are brought together by the shortest prefix that the target recall calls for. There they
+are sorted by their labels, and the search starts with the texts that share the longest prefix.
+It shortens the prefix step by step, comparing only texts that no longer prefix has tied
+together yet, and ends early once all are tied. Texts that hang together form a group, whose
+pairs are then verified on the exact shingle sets. Copies of a text are folded into one
+entry before the search, so a text repeated a million times costs one entry; a crowded node
+(a tree with a prefix) or group is worked on in blocks by many tasks, which report counts and
+connections rather than pairs.
 """
 
 from __future__ import annotations
@@ -22,22 +25,22 @@ from tally.llm._tables import free_name, read_text_table, stored
 from tally.llm.components import connected_components
 from tally.llm.shingles import hash_shingles, in_chunks, mix
 
-LONGEST_PREFIX = 8
+LABEL = 8
+MOST_TREES = 256
 NODE_BLOCK = 2048
 SET_BLOCK = 256
 
 
-def prefix_length(threshold: float, bands: int, target_recall: float) -> int:
-    """How many leading hashes two texts must share in some band.
+def shortest_prefix(threshold: float, trees: int, target_recall: float) -> int:
+    """How far a matched prefix may have to be shortened, in values of a label.
 
-    Starts from the longest prefix, which matches near-identical texts only, and
-    shortens it until a pair at the threshold meets in at least one band with the
-    target probability. Pairs above the threshold are found more surely still.
+    Pairs with a similarity of ``threshold`` share that many values in at least one tree with the
+    target probability; more similar pairs are found more surely still.
     """
-    for length in range(LONGEST_PREFIX, 1, -1):
-        if 1 - (1 - threshold**length) ** bands >= target_recall:
+    for length in range(LABEL, 0, -1):
+        if 1 - (1 - threshold**length) ** trees >= target_recall:
             return length
-    return 1
+    raise ValueError(f"{trees} trees can't reach a recall of {target_recall} at a similarity of {threshold}")
 
 
 def _minhash(texts: list[str | None], words: int, size: int) -> np.ndarray:
@@ -59,11 +62,11 @@ def _minhash(texts: list[str | None], words: int, size: int) -> np.ndarray:
     return out
 
 
-def _signer(words: int, bands: int, depth: int):
+def _signer(words: int, trees: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            signatures = _minhash(texts, words, bands * depth)
+            signatures = _minhash(texts, words, trees * LABEL)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_key"), batch.column("id"), pa.array([row.tobytes() for row in signatures], pa.binary())],
                 ["text_key", "id", "signature"],
@@ -72,15 +75,19 @@ def _signer(words: int, bands: int, depth: int):
     return sign
 
 
-def _node_maker(bands: int, depth: int):
+def _node_maker(trees: int, length: int):
+    """The node of each text in each tree after ``length`` values of its label; a node's last byte is its tree."""
+
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8)
-            labels = signatures.reshape(-1, bands, depth).astype(np.uint64)
-            node = np.broadcast_to(np.arange(bands, dtype=np.uint64), labels.shape[:2]).copy()
-            for level in range(depth):
-                node = mix(node * np.uint64(0x100000001B3) + labels[:, :, level])
-            keys = batch.column("text_key").take(pa.array(np.repeat(np.arange(len(labels)), bands)))
+            labels = signatures.reshape(-1, trees, LABEL).astype(np.uint64)
+            tree = np.arange(trees, dtype=np.uint64)
+            node = np.broadcast_to(tree, labels.shape[:2])
+            for place in range(length):
+                node = mix(node * np.uint64(0x100000001B3) + labels[:, :, place])
+            node = (node << np.uint64(8)) | tree
+            keys = batch.column("text_key").take(pa.array(np.repeat(np.arange(len(labels)), trees)))
             yield pa.RecordBatch.from_arrays([keys, pa.array(node.view(np.int64).ravel())], ["text_key", "node"])
 
     return nodes
@@ -136,18 +143,54 @@ def _alike(signatures: np.ndarray, side: np.ndarray, across: bool, least_agreeme
             yield np.full(len(other), row), other
 
 
-def _grouper(size: int, least_agreement: float):
+def tied_by_prefixes(signatures: np.ndarray, tree: int, shortest: int, side: np.ndarray, least_agreement: float) -> np.ndarray:
+    """For each text of a node the first text that it is tied to, directly or through others.
+
+    Texts are tied if their signatures agree enough. Sorted labels are the tree in order:
+    texts that share a prefix are neighbours. Beginning with the longest prefix, the texts of each
+    subtree are compared across its branches unless they are tied already, so near-copies cost one
+    comparison each.
+    With two sides, pairs within a side are left to the node's other blocks, but
+    for those of a subtree's first text.
+    """
+    labels = signatures[:, tree * LABEL : (tree + 1) * LABEL]
+    order = np.lexsort(labels.T[::-1])
+    differ = labels[order[1:]] != labels[order[:-1]]
+    shared = np.where(differ.any(1), differ.argmax(1), LABEL)
+    across = side.min() != side.max()
+    first = branch = np.arange(len(labels))
+    for length in sorted(set(np.maximum(shared, shortest).tolist()), reverse=True):
+        cuts = [0, *(np.flatnonzero(shared < length) + 1).tolist(), len(order)]
+        joined = np.empty_like(branch)
+        for begin, end in zip(cuts, cuts[1:]):
+            subtree = order[begin:end]
+            joined[subtree] = begin
+            for place, text in enumerate(subtree[:-1]):
+                others = subtree[place + 1 :]
+                others = others[first[others] != first[text]]
+                if not len(others):  # the rest is tied together
+                    break
+                others = others[branch[others] != branch[text]]
+                if across and place:
+                    others = others[side[others] != side[text]]
+                others = others[(signatures[others] == signatures[text]).mean(1) >= least_agreement]
+                if len(others):
+                    together = np.unique(first[np.append(others, text)])
+                    first = np.where(np.isin(first, together), together[0], first)
+        branch = joined
+    return first
+
+
+def _grouper(size: int, shortest: int, least_agreement: float):
     """Ties the texts of a node that may be similar to the first of them."""
 
     def group(table: pa.Table) -> pa.Table:
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, size)
-        across = table.column("low")[0] != table.column("high")[0]
-        pairs = list(_alike(signatures, table.column("side").to_numpy(), across, least_agreement))
-        left, right = (np.concatenate([pair[k] for pair in pairs] or [np.empty(0, np.int64)]) for k in (0, 1))
-        root = _components(table.num_rows, left, right)
-        tied = np.flatnonzero(root != np.arange(len(root)))
+        tree = table.column("node")[0].as_py() & 0xFF
+        first = tied_by_prefixes(signatures, tree, shortest, table.column("side").to_numpy(), least_agreement)
+        tied = np.flatnonzero(first != np.arange(len(first)))
         keys = table.column("text_key")
-        return pa.table([keys.take(pa.array(tied)), keys.take(pa.array(root[tied]))], ["a", "b"])
+        return pa.table([keys.take(pa.array(tied)), keys.take(pa.array(first[tied]))], ["a", "b"])
 
     return group
 
@@ -214,7 +257,7 @@ def linked_texts(
     texts: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
-    bands: int = 20,
+    trees: int = 20,
     target_recall: float = 0.9995,
 ) -> tuple[DataFrame, DataFrame]:
     """Distinct texts, and which of them are linked: whose word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -227,11 +270,13 @@ def linked_texts(
     written out, so a thousand texts that are all alike cost a thousand rows. Texts
     without words have no links.
     """
-    depth = prefix_length(threshold, bands, target_recall)
-    size = bands * depth
+    if trees > MOST_TREES:
+        raise ValueError(f"at most {MOST_TREES} trees")
+    shortest = shortest_prefix(threshold, trees, target_recall)
+    size = trees * LABEL
     keyed = texts.select("id", _text_key(F.col("text")).alias("text_key"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = keyed.mapInArrow(_signer(words, bands, depth), f"text_key binary, id {id_type}, signature binary")
+    signed = keyed.mapInArrow(_signer(words, trees), f"text_key binary, id {id_type}, signature binary")
     distinct = stored(
         signed.groupBy("text_key").agg(
             F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")
@@ -240,13 +285,13 @@ def linked_texts(
     )
 
     searched = distinct.where(F.col("signature") != F.lit(bytes([255]) * size)).select("text_key", "signature", "copies")
-    nodes = searched.mapInArrow(_node_maker(bands, depth), "text_key binary, node bigint")
+    nodes = searched.mapInArrow(_node_maker(trees, shortest), "text_key binary, node bigint")
     shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     # Four standard errors below the threshold, so that the estimate loses no pair that counts.
     least_agreement = threshold - 4 * (threshold * (1 - threshold) / size) ** 0.5
     in_nodes = nodes.join(shared, "node").join(searched.drop("copies"), "text_key")
     ties = _in_blocks(in_nodes, "node", NODE_BLOCK).mapInArrow(
-        _in_units(_grouper(size, least_agreement), ["node", "low", "high"]), "a binary, b binary"
+        _in_units(_grouper(size, shortest, least_agreement), ["node", "low", "high"]), "a binary, b binary"
     )
     groups = stored(connected_components(ties).withColumnsRenamed({"node": "text_key", "root": "group"}), "candidate-groups")
 
