@@ -7,18 +7,18 @@ and its pieces say where they belong, so every document can be put together agai
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tally.llm._tables import read_text_table
 from tally.llm.word_tokens import vocabulary_path, word_tokenizer
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 BLOCK_ROWS = 4096
+BATCH_ROWS = 512
 
 
 class FreeRoom:
@@ -68,29 +68,16 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]
     return rows
 
 
-def token_rows(
-    docs: DataFrame, vocabulary: str | None = None, id_column: str = "doc_id", text_column: str = "text",
-    capacity: int = CAPACITY, block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """All documents' token ids, each document followed by id 0, as rows of ``capacity`` ids.
-
-    Columns: ``ids`` and ``positions`` (``capacity`` little-endian integers each, ids of 32
-    and positions of 16 bits; positions start at 0 in every segment; the free end of a row is 0),
-    ``segment_ends`` (cumulative lengths from 0, so that the last is the row's filling),
-    and for each segment ``documents`` (the id) and ``starts`` (its document's ids before
-    it). A null text is an empty one. Documents are packed within blocks of about
-    ``block_rows`` rows as they are read, without a shuffle; a worker holds one block.
-    """
-    path = vocabulary_path(vocabulary)
-    id_type = docs.schema[id_column].dataType.simpleString()
+def row_packer(path: str, capacity: int, block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of ids and texts into batches of packed rows, at most ``BATCH_ROWS`` each; see ``token_rows``."""
     if capacity > 1 << 16:
         raise ValueError("positions have 16 bits")
 
     def pack(pieces: list[tuple[object, int, bytes]], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
         rows = best_fit_decreasing([len(ids) // 4 for _, _, ids in pieces], capacity)
-        for begin in range(0, len(rows), 512):
+        for begin in range(0, len(rows), BATCH_ROWS):
             columns: list[list] = [[], [], [], [], []]
-            for row in rows[begin : begin + 512]:
+            for row in rows[begin : begin + BATCH_ROWS]:
                 lengths = [len(pieces[k][2]) // 4 for k in row]
                 positions = np.concatenate([np.arange(n, dtype="<u2") for n in lengths]).tobytes()
                 values = (
@@ -120,8 +107,29 @@ def token_rows(
         if pieces:
             yield from pack(pieces, kind)
 
-    schema = f"ids binary, positions binary, segment_ends array<int>, documents array<{id_type}>, starts array<bigint>"
-    return docs.select(id_column, text_column).mapInArrow(convert, schema)
+    return convert
+
+
+def rows_schema(id_type: str) -> str:
+    """Columns of packed rows for documents whose ids have this type."""
+    return f"ids binary, positions binary, segment_ends array<int>, documents array<{id_type}>, starts array<bigint>"
+
+
+def token_rows(
+    docs: DataFrame, vocabulary: str | None = None, id_column: str = "doc_id", text_column: str = "text",
+    capacity: int = CAPACITY, block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """All documents' token ids, each document followed by id 0, as rows of ``capacity`` ids.
+
+    Columns: ``ids`` and ``positions`` (``capacity`` little-endian integers each, ids of 32
+    and positions of 16 bits; positions start at 0 in every segment; the free end of a row is 0),
+    ``segment_ends`` (cumulative lengths from 0, so that the last is the row's filling),
+    and for each segment ``documents`` (the id) and ``starts`` (its document's ids before
+    it). A null text is an empty one. Documents are packed within blocks of about
+    ``block_rows`` rows as they are read, without a shuffle; a worker holds one block.
+    """
+    pack = row_packer(vocabulary_path(vocabulary), capacity, block_rows)
+    return docs.select(id_column, text_column).mapInArrow(pack, rows_schema(docs.schema[id_column].dataType.simpleString()))
 
 
 NAMES = ["ids", "positions", "segment_ends", "documents", "starts"]
@@ -131,7 +139,3 @@ def id_matrix(rows: Sequence[bytes]) -> np.ndarray:
     """Values of ``ids`` as one matrix, a row each."""
     return np.frombuffer(b"".join(rows), "<u4").reshape(len(rows), -1)
 
-
-def document_token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as packed rows of 2,048 token ids."""
-    return token_rows(read_text_table(spark, tables_dir, "documents"))
