@@ -12,8 +12,6 @@ from tally.plans import cohorts as plan
 from tally.session import output_dir
 from tally.sources import overwrite_partitions, write_table
 
-FILES_PER_DATE = 4
-
 # Install days of a typical run, and two fortnights to compare.
 START, END = "2026-02-01", "2026-02-07"
 PERIODS = (("first_half", "2026-02-01", "2026-02-14"), ("second_half", "2026-02-15", "2026-02-28"))
@@ -91,9 +89,8 @@ def ingest_player_events(spark: SparkSession, tables_dir: str, out_dir: str | No
     events = _events(spark, tables_dir).dropDuplicates(["player_id", "event_timestamp", "event_name"])
     dated = events.withColumn("event_date", epoch_seconds_date("event_timestamp"))
     path = output_dir(spark, "player_events", out_dir)
-    # A few files a date: each date's rows go to FILES_PER_DATE tasks, so a large date is no bottleneck.
-    part = F.pmod(F.xxhash64("player_id"), F.lit(FILES_PER_DATE))
-    overwrite_partitions(dated.repartition("event_date", part), path, ["event_date"])
+    # One task a date; adaptive execution splits the dates that are too large for one.
+    overwrite_partitions(dated.hint("rebalance", F.col("event_date")), path, ["event_date"])
     return spark.read.schema(
         "player_id bigint, event_timestamp bigint, event_name string, event_date date"
     ).parquet(path)

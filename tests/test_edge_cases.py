@@ -155,7 +155,7 @@ def test_repeated_alert_run_replaces_its_rows(spark, scratch):
 def test_event_load_writes_few_files_a_date(spark, scratch):
     cohorts.ingest_player_events(spark, data_dir(), out_dir=scratch)
     for folder in (name for name in os.listdir(scratch) if name.startswith("event_date=")):
-        assert len([name for name in os.listdir(f"{scratch}/{folder}") if name.endswith(".parquet")]) <= cohorts.FILES_PER_DATE
+        assert len([name for name in os.listdir(f"{scratch}/{folder}") if name.endswith(".parquet")]) == 1
 
 
 @pytest.mark.parametrize(
