@@ -18,6 +18,14 @@ def _finish(query) -> None:
     query.awaitTermination()
 
 
+def _closed_buckets(spark: SparkSession, metrics_dir: str) -> DataFrame:
+    try:
+        return spark.read.parquet(metrics_dir).drop("batch_id")
+    except AnalysisException:
+        # No bucket has closed yet.
+        return spark.createDataFrame([], METRICS_SCHEMA)
+
+
 def stream_interval_metrics(
     spark: SparkSession, tables_dir: str, delay: str = DEFAULT_DELAY, out_dir: str | None = None
 ) -> DataFrame:
@@ -28,7 +36,7 @@ def stream_interval_metrics(
     prepare(spark)
     root = output_dir(spark, "stream_metrics", out_dir)
     _finish(run_metrics_stream(spark, tables_dir, f"{root}/metrics", f"{root}/checkpoint", delay))
-    return spark.read.parquet(f"{root}/metrics")
+    return _closed_buckets(spark, f"{root}/metrics")
 
 
 def stream_interval_metrics_gap_filled(
@@ -41,11 +49,7 @@ def stream_interval_metrics_gap_filled(
     prepare(spark)
     root = output_dir(spark, "stream_metrics_gap_filled", out_dir)
     _finish(run_gap_filled_stream(spark, tables_dir, root, f"{root}/checkpoint", delay))
-    try:
-        return spark.read.parquet(f"{root}/metrics").drop("batch_id")
-    except AnalysisException:
-        # No bucket has closed yet.
-        return spark.createDataFrame([], METRICS_SCHEMA)
+    return _closed_buckets(spark, f"{root}/metrics")
 
 
 def stream_alerts(

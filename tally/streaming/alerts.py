@@ -30,6 +30,8 @@ def judge_batch(
         f"{root}/history/batch_id={batch_id}"
     )
     history = spark.read.schema(METRICS_SCHEMA + ", batch_id bigint").parquet(f"{root}/history")
+    # A bucket that the metrics stream wrote again after a failure belongs to the batch that had it first.
+    history = history.groupBy(*(name for name in history.columns if name != "batch_id")).agg(F.min("batch_id").alias("batch_id"))
     bands = flag_all(iqr_bands(metrics_long(history.drop("batch_id", "date", "hm")), a, n, causal=True))
     new = bands.join(
         history.where(F.col("batch_id") == batch_id).select("bucket_start"), on="bucket_start", how="left_semi"
@@ -49,7 +51,8 @@ def run_alert_stream(
     available_now: bool = True,
 ):
     """Start the alert stream over the metrics table; results go under ``root``."""
-    source = spark.readStream.schema(METRICS_SCHEMA).parquet(metrics_dir)
+    # Files go missing when the metrics stream repeats a batch; its new files are read instead.
+    source = spark.readStream.schema(METRICS_SCHEMA + ", batch_id bigint").option("ignoreMissingFiles", True).parquet(metrics_dir)
     writer = source.writeStream.foreachBatch(
         lambda batch, batch_id: judge_batch(spark, batch, batch_id, root, a, n)
     ).option("checkpointLocation", checkpoint_dir)

@@ -1,7 +1,6 @@
 """Streamed interval metrics with a row for every closed bucket, so that a full outage can alert.
 
-Aggregates give out only buckets that have rows. Here each arriving row also marks the last bucket that it
-closes. Between that one and the last stored bucket, all are closed too, and those without rows get zeros.
+Each micro-batch closes all buckets up to its watermark. Those without rows get zeros.
 """
 
 from __future__ import annotations
@@ -10,45 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.timefuncs import MICROS_PER_MINUTE
-from tally.streaming.metrics import DEFAULT_DELAY, as_metrics, closed_buckets, read_stream
+from tally.streaming.metrics import DEFAULT_DELAY, as_metrics, bucket_counters, close_buckets, start_batches
 
 COUNTERS = ("uniq_users", "likes", "views", "uniq_message_users", "messages_amount")
-CLOSED_SCHEMA = ", ".join(f"{name} bigint" for name in ("start", "rows", *COUNTERS, "batch_id"))
 
 
-def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, minutes: int) -> None:
-    """Store the buckets that a micro-batch closed, and those without events between them and earlier ones.
+def store_batch(batch: DataFrame, batch_id: int, root: str, state_dir: str, delay: str, minutes: int) -> None:
+    """Store the buckets that a micro-batch closes, and those without events between them and earlier ones.
 
-    Both tables are written by batch id, so a repeated batch replaces itself. Only whole numbers
-    that say where the table ends are read from earlier batches.
+    The table is written by batch id, so a repeated batch replaces itself.
     """
-    width = minutes * MICROS_PER_MINUTE
-    counts = [F.col(name).cast("long").alias(name) for name in COUNTERS]
-    rows = (F.col("_feed_rows") + F.col("_message_rows")).alias("rows")
-    batch.select(F.unix_micros("_w.start").alias("start"), rows, *counts).write.mode("overwrite").parquet(f"{root}/closed/batch_id={batch_id}")
-    closed = spark.read.schema(CLOSED_SCHEMA).parquet(f"{root}/closed")
-    earlier, new = F.col("batch_id") < batch_id, F.col("batch_id") == batch_id
-    # Marks before the first event of all don't count; after it, every bucket does.
-    first, stored, last = closed.agg(
-        F.min(F.when((earlier | new) & (F.col("rows") > 0), F.col("start"))), F.max(F.when(earlier, F.col("start"))), F.max(F.when(new, F.col("start")))
-    ).first()
-    if first is None or last is None:
+    closing = close_buckets(batch, batch_id, state_dir, delay, minutes)
+    if not closing or closing.begin >= closing.end:
         return
-    begin = first if stored is None else max(first, stored + width)
-    grid = spark.range(begin, last + 1, width).withColumnRenamed("id", "start")
-    filled = grid.join(closed.where(new), "start", "left").fillna(0, list(COUNTERS))
+    counted = bucket_counters(closing.rows, minutes).select(F.unix_micros("start").alias("start"), *COUNTERS)
+    grid = batch.sparkSession.range(closing.begin, closing.end, minutes * MICROS_PER_MINUTE).withColumnRenamed("id", "start")
+    filled = grid.join(counted, "start", "left").fillna(0, list(COUNTERS))
     metrics = as_metrics(filled.withColumn("start", F.timestamp_micros("start")), "start")
-    metrics.coalesce(1).write.mode("overwrite").parquet(f"{root}/metrics/batch_id={batch_id}")
+    metrics.repartition(1).write.mode("overwrite").parquet(f"{root}/metrics/batch_id={batch_id}")
 
 
 def run_gap_filled_stream(
     spark: SparkSession, tables_dir: str, root: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, minutes: int = 15, available_now: bool = True
 ):
     """Start the stream; buckets go to ``<root>/metrics``, and a stopped stream goes on where it was."""
-    feed, messages = (read_stream(spark, tables_dir, name) for name in ("feed_actions", "message_actions"))
-    writer = closed_buckets(feed, messages, delay, minutes, ticks=True).writeStream.foreachBatch(
-        lambda batch, batch_id: store_batch(spark, batch, batch_id, root, minutes)
-    )
-    writer = writer.option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    store = lambda batch, batch_id: store_batch(batch, batch_id, root, f"{checkpoint_dir}/buckets", delay, minutes)
+    return start_batches(spark, tables_dir, store, checkpoint_dir, available_now)

@@ -1,28 +1,32 @@
 """Interval metrics on streams.
 
-The feed and the messenger are read as two streams, tagged and unioned, and
-aggregated into tumbling 15-minute windows under one event-time watermark
-(the largest time read across both streams minus the allowed delay). A
-window is emitted once, in append mode, after the watermark passes its end;
-rows older than the watermark may be dropped. Streams do not support
-distinct aggregates, so exact distinct users come from two chained
-aggregations: first one row per (window, source, user) with its counters,
-then per window the number of those rows and the sums. The first state is
-keyed by user and spread over all tasks, so a busy window never puts its
-whole user set into one state row.
+The feed and the messenger are read as two streams, tagged and unioned. Each
+micro-batch moves one event-time watermark: the largest time read across both
+streams minus the allowed delay. Buckets that end before it are closed: they
+are counted once, with an ordinary aggregation that can spill to disk, and
+stored under the batch's id. Rows of buckets that are still open are kept as
+files by date, and only those of the closing buckets are read again. Rows of
+buckets closed by earlier batches are late and ignored. No state is held in
+memory between batches, so the first batch can be a table's whole history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.numeric import ratio
-from tally.functions.timefuncs import hour_minute
+from tally.functions.timefuncs import MICROS_PER_MINUTE, bucket_start, hour_minute
 from tally.sources.schemas import SCHEMAS
 from tally.sources.tables import table_path
 
 DEFAULT_DELAY = "4 days"
+ROWS_SCHEMA = "time timestamp, user_id bigint, _feed boolean, _hit boolean, _view boolean"
+PROGRESS_SCHEMA = "first bigint, latest bigint, closed bigint"
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,55 +39,50 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def closed_buckets(feed: DataFrame, messages: DataFrame, delay: str, minutes: int, ticks: bool = False) -> DataFrame:
-    """Counters of every bucket with rows in either stream, once it is closed.
-
-    With ``ticks``, every row also marks the last bucket that closes because of it. So the newest closed
-    bucket is always given out, even if nothing happened in it.
-    """
-    tagged = feed.select(
+def tagged_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """What the metrics need of both tables: ``_feed`` tells them apart, ``_hit`` marks likes and messages with a receiver."""
+    return feed.select(
         "time",
         "user_id",
-        "action",
-        F.lit(None).cast("long").alias("receiver_id"),
         F.lit(True).alias("_feed"),
+        F.coalesce(F.col("action") == "like", F.lit(False)).alias("_hit"),
+        F.coalesce(F.col("action") == "view", F.lit(False)).alias("_view"),
     ).unionByName(
         messages.select(
             "time",
             "user_id",
-            F.lit(None).cast("string").alias("action"),
-            "receiver_id",
             F.lit(False).alias("_feed"),
+            F.col("receiver_id").isNotNull().alias("_hit"),
+            F.lit(False).alias("_view"),
         )
     )
-    if ticks:
-        closes = F.col("time") - F.expr(f"INTERVAL {delay}") - F.expr(f"INTERVAL {minutes} MINUTES")
-        marks = {"time": closes, "_feed": F.lit(None).cast("boolean")}
-        tick = F.struct(*[marks.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in tagged.dtypes])
-        tagged = tagged.select(F.inline(F.array(F.struct(*tagged.columns), tick)))
-    is_feed, is_msg = F.col("_feed"), ~F.col("_feed")
+
+
+def bucket_counters(rows: DataFrame, minutes: int) -> DataFrame:
+    """Counters of every bucket with tagged rows of either table.
+
+    Distinct users come from two chained aggregations, so no row ever holds a bucket's set of users.
+    """
+    # Only a window tells a streaming query when its buckets end; elsewhere the start alone is a much smaller key.
     width = f"{minutes} minutes"
-    # one row per (window, source, user); rows without a user form their own row
+    bucket = F.window("time", width) if rows.isStreaming else bucket_start("time", minutes)
+    again = F.window(F.window_time("_bucket"), width) if rows.isStreaming else F.col("_bucket")
+    # one row per (bucket, source, user); rows without a user form their own row
     per_user = (
-        tagged.withWatermark("time", delay)
-        .groupBy(F.window("time", width).alias("_w"), "_feed", "user_id")
-        .agg(
-            F.count_if(F.col("action") == "like").alias("_likes"),
-            F.count_if(F.col("action") == "view").alias("_views"),
-            F.count("receiver_id").alias("_receivers"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
+        rows.where(F.col("time").isNotNull())
+        .groupBy(bucket.alias("_bucket"), "_feed", "user_id")
+        .agg(F.count_if("_hit").alias("_hits"), F.count_if("_view").alias("_views"))
     )
-    # the same window again, from the first window's event time; users counted once each
-    return per_user.groupBy(F.window(F.window_time("_w"), width).alias("_w")).agg(
+    is_feed, is_msg = F.col("_feed"), ~F.col("_feed")
+    counted = per_user.groupBy(again.alias("_bucket")).agg(
         F.count(F.when(is_feed, F.col("user_id"))).alias("uniq_users"),
-        F.coalesce(F.sum(F.when(is_feed, F.col("_likes"))), F.lit(0)).alias("likes"),
-        F.coalesce(F.sum(F.when(is_feed, F.col("_views"))), F.lit(0)).alias("views"),
-        F.coalesce(F.sum(F.when(is_feed, F.col("_rows"))), F.lit(0)).alias("_feed_rows"),
+        F.coalesce(F.sum(F.when(is_feed, F.col("_hits"))), F.lit(0)).alias("likes"),
+        F.sum("_views").alias("views"),
         F.count(F.when(is_msg, F.col("user_id"))).alias("uniq_message_users"),
-        F.coalesce(F.sum(F.when(is_msg, F.col("_receivers"))), F.lit(0)).alias("messages_amount"),
-        F.coalesce(F.sum(F.when(is_msg, F.col("_rows"))), F.lit(0)).alias("_message_rows"),
+        F.coalesce(F.sum(F.when(is_msg, F.col("_hits"))), F.lit(0)).alias("messages_amount"),
+        (F.bool_or(is_feed) & F.bool_or(is_msg)).alias("_both"),
     )
+    return counted.withColumn("start", F.col("_bucket.start" if rows.isStreaming else "_bucket")).drop("_bucket")
 
 
 def as_metrics(buckets: DataFrame, start: str) -> DataFrame:
@@ -101,12 +100,67 @@ def as_metrics(buckets: DataFrame, start: str) -> DataFrame:
     )
 
 
+def bucket_metrics(rows: DataFrame, minutes: int = 15) -> DataFrame:
+    """Metrics of the buckets with at least one feed row and one message row."""
+    return as_metrics(bucket_counters(rows, minutes).where("_both"), "start")
+
+
 def stream_bucket_metrics(
     feed: DataFrame, messages: DataFrame, delay: str = DEFAULT_DELAY, minutes: int = 15
 ) -> DataFrame:
-    """Streaming buckets with at least one feed row and one message row, emitted once closed."""
-    buckets = closed_buckets(feed, messages, delay, minutes)
-    return as_metrics(buckets.where((F.col("_feed_rows") > 0) & (F.col("_message_rows") > 0)), "_w.start")
+    """The same metrics as one streaming query for any sink; Spark's state store then holds each open bucket's users."""
+    return bucket_metrics(tagged_rows(feed, messages).withWatermark("time", delay), minutes)
+
+
+class Closing(NamedTuple):
+    """What a micro-batch closes: the rows of these buckets, and the range of their starts in microseconds."""
+
+    rows: DataFrame
+    begin: int
+    end: int
+
+
+def _day(micros: int) -> dt.date:
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
+
+
+def close_buckets(batch: DataFrame, batch_id: int, state_dir: str, delay: str, minutes: int) -> Closing | None:
+    """Take in a micro-batch of tagged rows and return the buckets that it closes, if any.
+
+    Progress and the rows of open buckets are written to ``state_dir`` by batch id, so a repeated batch
+    replaces its own and closes the same buckets again.
+    """
+    spark = batch.sparkSession
+    progress = lambda k: spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state_dir}/progress/batch_id={k}").first()
+    first, latest, closed = progress(batch_id - 1) if batch_id else (None, None, None)
+    long = lambda value: F.lit(value).cast("long")
+    micros = F.unix_micros("time")
+    kept = F.lit(True) if closed is None else micros >= closed
+
+    # The first and the latest kept time, and where closed buckets end. Of a null and a value, least and greatest take the value.
+    mark = F.unix_micros(F.timestamp_micros("latest") - F.expr(f"INTERVAL {delay}"))
+    width = minutes * MICROS_PER_MINUTE
+    reached = batch.agg(F.min(F.when(kept, micros)).alias("first"), F.max(micros).alias("latest"))
+    reached = reached.select(F.least("first", long(first)).alias("first"), F.greatest("latest", long(latest)).alias("latest"))
+    reached = reached.select("first", "latest", F.greatest(mark - F.pmod(mark, F.lit(width)), long(closed)).alias("closed"))
+    reached.write.mode("overwrite").parquet(f"{state_dir}/progress/batch_id={batch_id}")
+    begin, (first, _, end) = closed, progress(batch_id)
+    if end is None:
+        return None
+
+    is_open = batch.where(micros >= end).withColumns({"day": F.to_date("time"), "batch_id": F.lit(batch_id)})
+    is_open.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(f"{state_dir}/open")
+    rows = batch.where(kept & (micros < end))
+    if begin is not None:
+        if begin == end:
+            return None
+        # The latest row so far was in an open bucket when it came, so its date is there.
+        days = ",".join(str(_day(begin) + dt.timedelta(days=k)) for k in range((_day(latest) - _day(begin)).days + 1))
+        earlier = spark.read.schema(f"{ROWS_SCHEMA}, day date, batch_id bigint").option("basePath", f"{state_dir}/open").parquet(f"{state_dir}/open/day={{{days}}}")
+        closing = (F.col("day") <= F.lit(_day(end))) & (F.col("batch_id") < batch_id) & (micros >= begin) & (micros < end)
+        rows = rows.unionByName(earlier.where(closing).drop("day", "batch_id"))
+    first -= first % width
+    return Closing(rows, first if begin is None else max(first, begin), end)
 
 
 def run_metrics_stream(
@@ -117,21 +171,25 @@ def run_metrics_stream(
     delay: str = DEFAULT_DELAY,
     available_now: bool = True,
 ):
-    """Start the metrics stream appending closed buckets to the Parquet table ``metrics_dir``.
+    """Start the metrics stream, which adds closed buckets to the Parquet table ``metrics_dir``.
 
-    The file sink and the checkpoint together give exactly-once output: a
-    restarted query resumes from its last committed batch, with no lost or
+    Buckets are written by batch id, and the checkpoint folder holds the progress and the rows of
+    open buckets. So a restarted query resumes from its last committed batch, with no lost or
     repeated buckets. With ``available_now`` the query processes what is
     there and stops; otherwise it keeps running.
     """
-    metrics = stream_bucket_metrics(
-        read_stream(spark, tables_dir, "feed_actions"), read_stream(spark, tables_dir, "message_actions"), delay
-    )
-    writer = (
-        metrics.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", metrics_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        closing = close_buckets(batch, batch_id, f"{checkpoint_dir}/buckets", delay, 15)
+        if closing:
+            bucket_metrics(closing.rows).repartition(1).write.mode("overwrite").parquet(f"{metrics_dir}/batch_id={batch_id}")
+
+    return start_batches(spark, tables_dir, store, checkpoint_dir, available_now)
+
+
+def start_batches(spark: SparkSession, tables_dir: str, store: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool):
+    """Read both tables as streams and hand each micro-batch of tagged rows to ``store``."""
+    rows = tagged_rows(*(read_stream(spark, tables_dir, name) for name in ("feed_actions", "message_actions")))
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
