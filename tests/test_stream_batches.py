@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from tally.jobs import streaming
+from tally.streaming.alerts import METRICS_SCHEMA, judge_batch
 from tally.streaming.metrics import run_metrics_stream
 from test_gap_filled_stream import _arrive, _hours
 
@@ -26,3 +27,12 @@ def test_open_bucket_counts_users_of_several_batches_once(spark, scratch):
     assert run() == {}
     _arrive(spark, source, feed=[(0.05, 5, "view")], messages=[(40, 3)])
     assert run() == {0: (2, 1, 2, 0.5, 2, 2)}
+
+
+def test_bucket_written_again_is_judged_once(spark, scratch):
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(minutes=15 * k), start.date(), "00:00", 5, 1, 2, 0.5, 3, 4) for k in range(3)]
+    for batch_id, part in enumerate((rows[:2], rows[1:])):
+        judge_batch(spark, spark.createDataFrame(part, METRICS_SCHEMA), batch_id, scratch)
+    judged = spark.read.parquet(f"{scratch}/judged")
+    assert judged.count() == judged.select("metric", "bucket_start").distinct().count() == 3 * 6
