@@ -5,6 +5,7 @@ import os
 
 from tally.jobs import streaming
 from tally.streaming.alerts import METRICS_SCHEMA, judge_batch
+from tally.streaming.gap_filled import run_gap_filled_stream
 from tally.streaming.metrics import run_metrics_stream
 from test_gap_filled_stream import _arrive, _hours
 
@@ -36,3 +37,12 @@ def test_bucket_written_again_is_judged_once(spark, scratch):
         judge_batch(spark, spark.createDataFrame(part, METRICS_SCHEMA), batch_id, scratch)
     judged = spark.read.parquet(f"{scratch}/judged")
     assert judged.count() == judged.select("metric", "bucket_start").distinct().count() == 3 * 6
+
+
+def test_gap_filled_stream_keeps_no_state_per_user(spark, scratch):
+    source = os.path.join(scratch, "source")
+    _arrive(spark, source, feed=[(0, 1, "view"), (3, 2, "view")], messages=[(0, 1)])
+    query = run_gap_filled_stream(spark, source, scratch, f"{scratch}/checkpoint", "1 hour")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert len(_hours(spark.read.parquet(f"{scratch}/metrics").drop("batch_id"))) == 2 * 4
