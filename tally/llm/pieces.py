@@ -130,12 +130,14 @@ class PieceCoder:
             if not found:
                 self.known[stretch] = self._stretch(stretch)
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text as packed 32-bit integers; none for an empty text or a null.
+    def encode(self, texts: str | Sequence[str | None]) -> bytes | list[bytes]:
+        """The ids of a text, or of each text in a list, as packed 32-bit integers; none for an empty text or a null.
 
         Where no piece goes on beyond a word, all paths meet between words, and a word's
         ids are found once. The same holds around line ends that no piece has.
         """
+        if isinstance(texts, str):
+            return self.encode([texts])[0]
         if not self.words_apart:
             return [self._stretch(f" {text}") if text else b"" for text in texts]
         split = re.compile(r"\n| *[^ \n]+| +" if "\n" not in self.letters else r" *[^ ]+| +").findall
