@@ -26,7 +26,8 @@ from tally.sources.tables import table_path
 
 DEFAULT_DELAY = "4 days"
 ROWS_SCHEMA = "time timestamp, user_id bigint, _feed boolean, _hit boolean, _view boolean"
-PROGRESS_SCHEMA = "first bigint, latest bigint, closed bigint"
+PROGRESS_SCHEMA = "first bigint, latest bigint, closed bigint, kept bigint"
+ROWS_PER_TASK = 500_000  # so few that a task counts its users in memory
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,21 +59,22 @@ def tagged_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def bucket_counters(rows: DataFrame, minutes: int) -> DataFrame:
+def bucket_counters(rows: DataFrame, minutes: int, n_rows: int | None = None) -> DataFrame:
     """Counters of every bucket with tagged rows of either table.
 
     Distinct users come from two chained aggregations, so no row ever holds a bucket's set of users.
+    Few users have several rows in a bucket, so aggregating before the shuffle saves little. Where the
+    number of rows is known, they are dealt out first, over as many tasks as can count them without spilling.
     """
     # Only a window tells a streaming query when its buckets end; elsewhere the start alone is a much smaller key.
     width = f"{minutes} minutes"
     bucket = F.window("time", width) if rows.isStreaming else bucket_start("time", minutes)
     again = F.window(F.window_time("_bucket"), width) if rows.isStreaming else F.col("_bucket")
+    keyed = rows.where(F.col("time").isNotNull()).select(bucket.alias("_bucket"), "_feed", "user_id", "_hit", "_view")
+    if n_rows is not None:
+        keyed = keyed.repartition(n_rows // ROWS_PER_TASK + 1, "_bucket", "user_id")
     # one row per (bucket, source, user); rows without a user form their own row
-    per_user = (
-        rows.where(F.col("time").isNotNull())
-        .groupBy(bucket.alias("_bucket"), "_feed", "user_id")
-        .agg(F.count_if("_hit").alias("_hits"), F.count_if("_view").alias("_views"))
-    )
+    per_user = keyed.groupBy("_bucket", "_feed", "user_id").agg(F.count_if("_hit").alias("_hits"), F.count_if("_view").alias("_views"))
     is_feed, is_msg = F.col("_feed"), ~F.col("_feed")
     counted = per_user.groupBy(again.alias("_bucket")).agg(
         F.count(F.when(is_feed, F.col("user_id"))).alias("uniq_users"),
@@ -100,9 +102,9 @@ def as_metrics(buckets: DataFrame, start: str) -> DataFrame:
     )
 
 
-def bucket_metrics(rows: DataFrame, minutes: int = 15) -> DataFrame:
+def bucket_metrics(rows: DataFrame, minutes: int = 15, n_rows: int | None = None) -> DataFrame:
     """Metrics of the buckets with at least one feed row and one message row."""
-    return as_metrics(bucket_counters(rows, minutes).where("_both"), "start")
+    return as_metrics(bucket_counters(rows, minutes, n_rows).where("_both"), "start")
 
 
 def stream_bucket_metrics(
@@ -113,9 +115,10 @@ def stream_bucket_metrics(
 
 
 class Closing(NamedTuple):
-    """What a micro-batch closes: the rows of these buckets, and the range of their starts in microseconds."""
+    """What a micro-batch closes: the rows of these buckets, at most how many, and the range of their starts in microseconds."""
 
     rows: DataFrame
+    n_rows: int
     begin: int
     end: int
 
@@ -132,35 +135,38 @@ def close_buckets(batch: DataFrame, batch_id: int, state_dir: str, delay: str, m
     """
     spark = batch.sparkSession
     progress = lambda k: spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state_dir}/progress/batch_id={k}").first()
-    first, latest, closed = progress(batch_id - 1) if batch_id else (None, None, None)
+    first, latest, closed, _ = progress(batch_id - 1) if batch_id else (None, None, None, None)
     long = lambda value: F.lit(value).cast("long")
     micros = F.unix_micros("time")
-    kept = F.lit(True) if closed is None else micros >= closed
+    since = lambda value: F.col("time") >= F.timestamp_micros(long(value))  # a plain comparison, with which files can be skipped
+    before = lambda value: F.col("time") < F.timestamp_micros(long(value))
+    kept = F.lit(True) if closed is None else since(closed)
 
     # The first and the latest kept time, and where closed buckets end. Of a null and a value, least and greatest take the value.
     mark = F.unix_micros(F.timestamp_micros("latest") - F.expr(f"INTERVAL {delay}"))
     width = minutes * MICROS_PER_MINUTE
-    reached = batch.agg(F.min(F.when(kept, micros)).alias("first"), F.max(micros).alias("latest"))
-    reached = reached.select(F.least("first", long(first)).alias("first"), F.greatest("latest", long(latest)).alias("latest"))
-    reached = reached.select("first", "latest", F.greatest(mark - F.pmod(mark, F.lit(width)), long(closed)).alias("closed"))
+    reached = batch.agg(F.min(F.when(kept, micros)).alias("first"), F.max(micros).alias("latest"), F.count_if(kept).alias("kept"))
+    reached = reached.select(F.least("first", long(first)).alias("first"), F.greatest("latest", long(latest)).alias("latest"), "kept")
+    reached = reached.select("first", "latest", F.greatest(mark - F.pmod(mark, F.lit(width)), long(closed)).alias("closed"), "kept")
     reached.write.mode("overwrite").parquet(f"{state_dir}/progress/batch_id={batch_id}")
-    begin, (first, _, end) = closed, progress(batch_id)
+    begin, (first, _, end, n_rows) = closed, progress(batch_id)
     if end is None:
         return None
 
-    is_open = batch.where(micros >= end).withColumns({"day": F.to_date("time"), "batch_id": F.lit(batch_id)})
+    is_open = batch.where(since(end)).withColumns({"day": F.to_date("time"), "batch_id": F.lit(batch_id)})
     is_open.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(f"{state_dir}/open")
-    rows = batch.where(kept & (micros < end))
+    rows = batch.where(kept & before(end))
     if begin is not None:
         if begin == end:
             return None
         # The latest row so far was in an open bucket when it came, so its date is there.
         days = ",".join(str(_day(begin) + dt.timedelta(days=k)) for k in range((_day(latest) - _day(begin)).days + 1))
         earlier = spark.read.schema(f"{ROWS_SCHEMA}, day date, batch_id bigint").option("basePath", f"{state_dir}/open").parquet(f"{state_dir}/open/day={{{days}}}")
-        closing = (F.col("day") <= F.lit(_day(end))) & (F.col("batch_id") < batch_id) & (micros >= begin) & (micros < end)
-        rows = rows.unionByName(earlier.where(closing).drop("day", "batch_id"))
+        earlier = earlier.where((F.col("day") <= F.lit(_day(end))) & (F.col("batch_id") < batch_id) & since(begin) & before(end))
+        n_rows += earlier.count()
+        rows = rows.unionByName(earlier.drop("day", "batch_id"))
     first -= first % width
-    return Closing(rows, first if begin is None else max(first, begin), end)
+    return Closing(rows, n_rows, first if begin is None else max(first, begin), end)
 
 
 def run_metrics_stream(
@@ -182,7 +188,7 @@ def run_metrics_stream(
     def store(batch: DataFrame, batch_id: int) -> None:
         closing = close_buckets(batch, batch_id, f"{checkpoint_dir}/buckets", delay, 15)
         if closing:
-            bucket_metrics(closing.rows).repartition(1).write.mode("overwrite").parquet(f"{metrics_dir}/batch_id={batch_id}")
+            bucket_metrics(closing.rows, n_rows=closing.n_rows).repartition(1).write.mode("overwrite").parquet(f"{metrics_dir}/batch_id={batch_id}")
 
     return start_batches(spark, tables_dir, store, checkpoint_dir, available_now)
 
