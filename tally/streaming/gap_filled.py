@@ -22,7 +22,7 @@ def store_batch(batch: DataFrame, batch_id: int, root: str, state_dir: str, dela
     closing = close_buckets(batch, batch_id, state_dir, delay, minutes)
     if not closing or closing.begin >= closing.end:
         return
-    counted = bucket_counters(closing.rows, minutes).select(F.unix_micros("start").alias("start"), *COUNTERS)
+    counted = bucket_counters(closing.rows, minutes, closing.n_rows).select(F.unix_micros("start").alias("start"), *COUNTERS)
     grid = batch.sparkSession.range(closing.begin, closing.end, minutes * MICROS_PER_MINUTE).withColumnRenamed("id", "start")
     filled = grid.join(counted, "start", "left").fillna(0, list(COUNTERS))
     metrics = as_metrics(filled.withColumn("start", F.timestamp_micros("start")), "start")

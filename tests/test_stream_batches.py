@@ -5,7 +5,7 @@ import os
 
 from tally.jobs import streaming
 from tally.streaming.alerts import METRICS_SCHEMA, judge_batch
-from tally.streaming import metrics
+from tally.streaming import gap_filled, metrics
 from tally.streaming.gap_filled import run_gap_filled_stream
 from tally.streaming.metrics import run_metrics_stream
 from test_gap_filled_stream import _arrive, _hours
@@ -75,3 +75,13 @@ def test_gap_filled_stream_keeps_no_state_per_user(spark, scratch):
     query.awaitTermination()
     assert query.lastProgress.stateOperators == []
     assert len(_hours(spark.read.parquet(f"{scratch}/metrics").drop("batch_id"))) == 2 * 4
+
+
+def test_gap_filled_stream_deals_out_its_rows_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(metrics, "ROWS_PER_TASK", 2)
+    sizes = _record_sizes(monkeypatch, gap_filled)
+    source = os.path.join(scratch, "source")
+    _arrive(spark, source, feed=[(0, user, "view") for user in (1, 2, 2, 3)] + [(2, 1, "view")], messages=[(0, 1)])
+    found = _hours(streaming.stream_interval_metrics_gap_filled(spark, source, "1 hour", scratch))
+    assert found[0] == (3, 0, 4, 0.0, 1, 1) and len(found) == 4
+    assert sizes == [6]
