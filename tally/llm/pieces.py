@@ -159,7 +159,9 @@ class PieceCoder:
 class _WordSearch:
     """The same search for many short words at once, one column of all words after the other.
 
-    A column looks back no further than the longest piece. Pieces are found by a 64-bit hash of their characters.
+    A column looks back no further than the longest piece or the words' start. Words stand in order of length, the
+    longest first, so the words that reach a column are the first ones, and what belongs to a column lies side by side.
+    Pieces are found by a 64-bit hash of their characters.
     """
 
     def __init__(self, pieces: dict[str, tuple[float, int]], byte_score: float, longest: int):
@@ -171,8 +173,10 @@ class _WordSearch:
         if (self.hashes[1:] == self.hashes[:-1]).any():
             raise ValueError("two pieces have the same hash")
         self.scores, self.numbers = (np.array(values)[order] for values in zip(*pieces.values()))
-        self.likely = np.zeros(1 << 22, bool)  # whether any piece's hash begins like this
-        self.likely[hashes >> np.uint64(42)] = True
+        beginnings, first, counts = np.unique(self.hashes >> np.uint64(42), return_index=True, return_counts=True)
+        self.first = np.full(1 << 22, -1, np.int32)  # the first piece whose hash begins like this
+        self.first[beginnings] = first
+        self.most_alike = int(counts.max())
 
     def ids(self, words: list[str]) -> Iterator[bytes | None]:
         """Packed ids of each word; None where the likeliest path needs bytes."""
@@ -181,40 +185,47 @@ class _WordSearch:
         order = np.argsort([-len(word) for word in words], kind="stable")
         text = _Hashed([words[k] for k in order])
         starts, sizes, longest, width = text.starts, text.sizes, self.longest, int(text.sizes[0])
-        # For every character, the pieces that end with it, longest first.
+        # For every size and character, the piece of that size that ends with the character.
         places = np.arange(sizes.sum()) - np.repeat(starts, sizes)
-        scores = np.full((len(places), longest), -np.inf)
-        numbers = np.full((len(places), longest), -1, np.int32)
-        for size in range(1, min(longest, width) + 1):
+        reaching = np.searchsorted(-sizes, -np.arange(1, width + 1), "right")  # how many words have a first, second, ... character
+        columns = np.concatenate(([0], np.cumsum(reaching)))
+        slots = columns[places] + np.repeat(np.arange(len(words)), sizes)
+        most = min(longest, width)
+        scores = np.full((most + 1, len(places)), -np.inf)
+        numbers = np.full((most + 1, len(places)), -1, np.int32)
+        for size in range(1, most + 1):
             ends = np.flatnonzero(places >= size - 1) + 1
             hashes = text.between(ends - size, ends)
-            some = self.likely[hashes >> np.uint64(42)]
-            ends, hashes = ends[some], hashes[some]
-            found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            same = self.hashes[found] == hashes
-            scores[ends[same] - 1, longest - size] = self.scores[found[same]]
-            numbers[ends[same] - 1, longest - size] = self.numbers[found[same]]
-
-        best = np.full((len(words), longest + width + 1), -np.inf)  # nothing can start before a word
-        best[:, longest] = 0
-        came, chosen = np.zeros((len(words), width + 1), np.int64), np.zeros((len(words), width + 1), np.int32)
+            found = self.first[hashes >> np.uint64(42)]
+            some = np.flatnonzero(found >= 0)
+            ends, hashes, found = ends[some], hashes[some], found[some]
+            for _ in range(self.most_alike):
+                same = self.hashes[found] == hashes
+                at = slots[ends[same] - 1]
+                scores[size, at], numbers[size, at] = self.scores[found[same]], self.numbers[found[same]]
+                found = np.minimum(found + 1, len(self.hashes) - 1)
+
+        best = np.full((width + 1, len(words)), -np.inf)
+        best[0] = 0
+        came, chosen = np.zeros((width + 1, len(words)), np.int64), np.full((width + 1, len(words)), -1, np.int32)
         for end in range(1, width + 1):
-            rows = np.arange(np.searchsorted(-sizes, -end, "right"))
-            at = starts[rows] + end - 1
-            totals = best[rows, end : end + longest] + scores[at]
-            top = totals.argmax(1)
-            total, by_bytes = totals[rows, top], best[rows, end + longest - 1] + self.byte_score
-            best[rows, end + longest] = np.maximum(total, by_bytes)
-            came[rows, end] = np.where(total > by_bytes, longest - top, 1)
-            chosen[rows, end] = np.where(total > by_bytes, numbers[at, top], -1)
+            count, column = reaching[end - 1], slice(columns[end - 1], columns[end])
+            top, back, piece = best[end - 1, :count] + self.byte_score, np.ones(count, np.int64), np.full(count, -1, np.int32)
+            for size in range(min(longest, end), 0, -1):
+                total = best[end - size, :count] + scores[size, column]
+                better = total > top
+                np.copyto(top, total, where=better)
+                np.copyto(back, size, where=better)
+                np.copyto(piece, numbers[size, column], where=better)
+            best[end, :count], came[end, :count], chosen[end, :count] = top, back, piece
 
         # Back from each word's end, the last id first, so that a row's ids stand at its right edge.
         path, counts = np.zeros((len(words), width), np.int32), np.zeros(len(words), np.int64)
         rows, at = np.arange(len(words)), sizes.copy()
         while len(rows):
             counts[rows] += 1
-            path[rows, width - counts[rows]] = chosen[rows, at[rows]]
-            at[rows] -= came[rows, at[rows]]
+            path[rows, width - counts[rows]] = chosen[at[rows], rows]
+            at[rows] -= came[at[rows], rows]
             rows = rows[at[rows] > 0]
         exact, packed = (path >= 0).all(1).tolist(), path.tobytes()
         place = np.empty(len(words), np.int64)

@@ -1,6 +1,9 @@
 """Reversible formats, coders and searches, against plain versions of the same rules; no tables needed."""
 
 import os
+import tracemalloc
+from array import array
+from itertools import product
 
 import numpy as np
 import pytest
@@ -73,6 +76,25 @@ def test_long_word_is_coded_in_a_bounded_window(coder):
     assert coder.decode(np.frombuffer(coder.encode(text), np.int32).tolist()) == text
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.text(alphabet="theraonig▁ñ", min_size=1, max_size=40), max_size=40))
+def test_words_searched_together_get_the_ids_of_a_search_alone(coder, words):
+    for word, ids in zip(words, coder.search.ids(words), strict=True):
+        alone = array("i", coder.segment(word)).tobytes()
+        assert ids == alone or (ids is None and set(np.frombuffer(alone, np.int32)) & set(coder.bytes))
+
+
+def test_short_words_are_not_searched_for_long_pieces(coder):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvwxyz", repeat=3)]
+    tracemalloc.start()
+    try:
+        assert all(coder.search.ids(words))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * 3 * len(words)
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.text())
 def test_words_give_the_ids_of_the_whole_text(text):
